@@ -57,12 +57,15 @@ class ColumnRule:
             return to_decimal(text, self.precision, self.scale)
         return F.when(F.char_length(text) <= F.lit(self.max_chars), text)
 
-    def typed_and_failed(self, text: Column) -> tuple[Column, Column]:
-        """Return (typed value, failed flag) for the field ``text``.
+    def parse(self, text: Column) -> Column:
+        """The typed value of present, non-blank text; NULL when it breaks the rule."""
+        return self._parse(text)
+
+    def outcome(self, text: Column, parsed: Column) -> tuple[Column, Column]:
+        """(typed value, failed flag) from the field's text and its :meth:`parse` result.
 
         Text columns keep '' as it is; numeric columns follow ``if_blank``.
         """
-        parsed = self._parse(text)
         value = F.when(text.isNull(), self._policy_value(self.if_absent))
         failed = F.when(text.isNull(), F.lit(self.if_absent == FAIL))
         if self.kind != "text":
@@ -86,14 +89,23 @@ def apply_rules(
 
     ``source`` maps a rule name to the text expression it reads; by default the
     column of the same name. Typed columns replace the text columns they read.
+    The work is split into three projections (text, parsed value, outcome) so
+    that each field is split, matched and cast once per row however often the
+    outcome refers to it; Catalyst keeps such projections apart rather than
+    inlining an expensive expression several times.
     """
     source = source or {}
-    typed: dict[str, Column] = {}
-    first_failure = None
-    for rule in reversed(rules):
-        value, failed = rule.typed_and_failed(source.get(rule.name, F.col(rule.name)))
-        typed[rule.name] = value
-        first_failure = F.when(failed, F.lit(rule.name)).otherwise(
-            first_failure if first_failure is not None else F.lit(None).cast("string")
-        )
-    return df.withColumns({failure_column: first_failure, **{r.name: typed[r.name] for r in rules}})
+    text = {r.name: f"_text_{r.name}" for r in rules}
+    parsed = {r.name: f"_parsed_{r.name}" for r in rules}
+    failed = {r.name: f"_failed_{r.name}" for r in rules}
+    staged = df.withColumns({text[r.name]: source.get(r.name, F.col(r.name)) for r in rules})
+    staged = staged.withColumns({parsed[r.name]: r.parse(F.col(text[r.name])) for r in rules})
+    outcomes = {}
+    for r in rules:
+        value, bad = r.outcome(F.col(text[r.name]), F.col(parsed[r.name]))
+        outcomes[r.name] = value
+        outcomes[failed[r.name]] = bad
+    staged = staged.withColumns(outcomes)
+    first_failure = F.coalesce(*[F.when(F.col(failed[r.name]), F.lit(r.name)) for r in rules])
+    staged = staged.withColumn(failure_column, first_failure)
+    return staged.drop(*text.values(), *parsed.values(), *failed.values())

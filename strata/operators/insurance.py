@@ -72,6 +72,7 @@ def stage_rows(lines: DataFrame, loaded_versions: DataFrame) -> DataFrame:
     versions = broadcast_if_small(loaded_versions.select("file_path", "generation", "landed_at"))
     return (
         record_lines(lines)
+        .select("file_path", "generation", "line_no", "line")
         .join(versions, on=["file_path", "generation"], how="inner")
         .select("file_path", "generation", "line_no", staged_value(F.col("line")).alias("value"), "landed_at")
     )
@@ -88,9 +89,10 @@ def type_insurance(staged: DataFrame, load_date: Column) -> DataFrame:
     ``bad_field`` is ``'fields'`` when the value does not have exactly seven
     comma-separated fields, else the first failing field, else NULL.
     """
-    parts = F.split(F.col("value"), ",", -1)
-    source = {name: F.nullif(parts.getItem(i), F.lit("")) for i, name in enumerate(INSURANCE_FIELDS)}
-    typed = apply_rules(staged.withColumn("_parts", parts), INSURANCE_RULES, source=source, failure_column="bad_field")
+    parts = F.col("_parts")
+    source = {name: F.nullif(F.get(parts, i), F.lit("")) for i, name in enumerate(INSURANCE_FIELDS)}
+    with_parts = staged.withColumn("_parts", F.split(F.col("value"), ",", -1))
+    typed = apply_rules(with_parts, INSURANCE_RULES, source=source, failure_column="bad_field")
     wrong_count = F.size(F.col("_parts")) != F.lit(len(INSURANCE_FIELDS))
     return typed.withColumns(
         {

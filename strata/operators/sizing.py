@@ -2,7 +2,7 @@
 
 A side that comes from an aggregate (one row per file, per export, per id)
 usually is small, but nothing bounds it in general. :func:`broadcast_if_small`
-materialises such a side to the shared checkpoint folder, counts it there, and
+writes such a side once to the shared folder, counts it there, and
 marks it for broadcast only under a row limit; above the limit the join stays a
 shuffle join, where adaptive execution can still split skewed partitions.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import shared_dir
+from strata.sources.scratch import materialize
 
 # Rows of a metadata side (file versions, exports) that may be broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -20,8 +20,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` materialised once; wrapped in ``broadcast`` when it has at most ``max_rows`` rows."""
-    shared_dir(small.sparkSession)
-    materialised = small.checkpoint(eager=True)
+    materialised = materialize(small, "join-side")
     if materialised.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(materialised)
     return materialised

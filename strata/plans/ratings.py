@@ -29,6 +29,7 @@ from strata.functions.variant import object_field, record_object
 from strata.operators import ratings as R
 from strata.plans import ratings_replay as RR
 from strata.session import new_run_folder
+from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
 from strata.sources.warehouse import Warehouse
 
@@ -92,13 +93,13 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     3. Quarantine the invalid new records, then append the valid ones to core.
     4. Rewrite the yearly report from the whole core, also when it is empty.
 
-    The new records are checkpointed before core changes, so steps 3 and 4 see
+    The new records are written once before core changes, so steps 3 and 4 see
     the core as it was when the run started. Core and report each change in
     one committed write; a run that fails before them leaves both as they were.
     """
     wh.replace(STAGE, stage_records(export_records))
     typed = typed_from_stage(wh.read(STAGE))
-    fresh = R.new_records(typed, wh.read(CORE)).checkpoint(eager=True)
+    fresh = materialize(R.new_records(typed, wh.read(CORE)), "new-ratings")
     wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(fresh))
     new_rows = R.valid_ratings(fresh).select("row_no", *R.CORE_RATING_COLUMNS)
     wh.append(CORE, new_rows)
@@ -111,12 +112,12 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
 
     Leaves the tables as consecutive runs would: the stage holds the last
     export, core gains every appended record, the quarantine every invalid new
-    record, and both reports are rewritten. The classification is checkpointed
+    record, and both reports are rewritten. The classification is written
     once so every write sees the core as it was before the replay.
     """
     stage = stage_records(latest_export(rating_rows))
     result = RR.replay(rating_rows, wh.read(CORE))
-    records = result.records.checkpoint(eager=True)
+    records = materialize(result.records, "ratings-replay")
     result = RR.Replay(records, wh.read(CORE))
     wh.replace(STAGE, stage)
     wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(result.quarantined))

@@ -17,10 +17,10 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
 ``anlz.report_checks``
     Row counts of the three reports from the last check.
 
-Every load writes its rows into partitions named by its ``load_id`` with
-dynamic partition overwrite, so repeating a load with the same id (a retried
-micro-batch, a retried run over the same files) rewrites the same rows rather
-than adding copies.
+Every load writes its rows into partitions named by its ``load_id`` and skips
+a write whose partition already has rows, so repeating a load with the same id
+(a retried micro-batch, a retried run over the same files) adds no copies, and
+committed files are never rewritten, which lets a file stream follow core.
 """
 
 from __future__ import annotations
@@ -94,28 +94,31 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
                 *I.CORE_INSURANCE_COLUMNS,
                 F.lit(SEED_LOAD_ID).alias("load_id"),
             )
-            wh.overwrite_partitions(CORE, seed)
+            wh.append(CORE, seed)
 
 
-def versions_to_load(wh: Warehouse, lines: DataFrame, load_id: str) -> DataFrame:
-    """First version of every path in ``lines`` whose path no earlier load has staged.
+def versions_to_load(wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None) -> DataFrame:
+    """Versions to stage: ``candidates`` (default: each path's first version in ``lines``)
+    whose path no earlier load has staged.
 
     Loads recorded under ``load_id`` itself are not counted, so a retried load
     selects the same versions again.
     """
     loaded = wh.read(LOADED_FILES).where(F.col("load_id") != F.lit(load_id)).select("file_path")
-    candidates = I.first_versions(I.file_versions(lines))
+    if candidates is None:
+        candidates = I.first_versions(I.file_versions(lines))
     return candidates.join(loaded, on="file_path", how="left_anti")
 
 
-def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str) -> int:
-    """Stage the lines of every not yet loaded path's first version; return the versions staged.
+def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None) -> int:
+    """Stage the lines of every version :func:`versions_to_load` selects; return how many versions.
 
-    The version list is written once (it is one row per file), the lines are
-    joined to it with a size-checked broadcast, and both the stage rows and
-    the loaded-file records are written under ``load_id``.
+    The version list (one row per file) is written once and broadcast when
+    its checked size allows, so the lines are never shuffled. Stage rows and
+    the loaded-file records are appended under ``load_id``, each only if that
+    load has not written them already, so a retried load adds no copies.
     """
-    todo = broadcast_if_small(versions_to_load(wh, lines, load_id))
+    todo = broadcast_if_small(versions_to_load(wh, lines, load_id, candidates))
     count = todo.count()
     if count == 0:
         return 0
@@ -127,7 +130,7 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str) -> int:
         scalar_text(F.col("value")).alias("all_data"),
         F.lit(load_id).alias("load_id"),
     )
-    wh.overwrite_partitions(STAGE, rows)
+    wh.append_once(STAGE, rows, "load_id", load_id)
     staged = wh.read(STAGE).where(F.col("load_id") == F.lit(load_id))
     per_version = staged.groupBy("file_path", "generation").agg(F.count(F.lit(1)).alias("lines"))
     record = (
@@ -135,7 +138,7 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str) -> int:
         .select("file_path", "generation", "landed_at", F.coalesce("lines", F.lit(0)).alias("lines"))
         .withColumn("load_id", F.lit(load_id))
     )
-    wh.overwrite_partitions(LOADED_FILES, record)
+    wh.append_once(LOADED_FILES, record, "load_id", load_id)
     return count
 
 
@@ -149,9 +152,11 @@ def staged_lines(wh: Warehouse, load_id: str | None = None) -> DataFrame:
 
 def load_core(wh: Warehouse, load_id: str) -> None:
     """Type the lines staged under ``load_id``; append valid rows to core, the rest to the quarantine."""
+    if wh.has_partition(CORE, "load_id", load_id):
+        return
     typed = materialize(I.type_staged(staged_lines(wh, load_id)), "typed-lines")
-    wh.overwrite_partitions(QUARANTINE, I.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)))
-    wh.overwrite_partitions(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)))
+    wh.append_once(QUARANTINE, I.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
+    wh.append(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)))
 
 
 def refresh_reports(wh: Warehouse) -> None:
@@ -330,6 +335,33 @@ def report_freshness(wh: Warehouse) -> DataFrame:
     )
 
 
+def unannounced_versions(lines: DataFrame, notices: DataFrame) -> DataFrame:
+    """First versions of paths that no finalize notice announced (same path and generation)."""
+    from strata.operators import notices as N
+
+    announced = N.finalize_notices(notices).select(
+        F.col("object_name").alias("file_path"), "generation"
+    ).distinct()
+    first = I.first_versions(I.file_versions(lines))
+    return first.join(announced, on=["file_path", "generation"], how="left_anti")
+
+
+def backfill(wh: Warehouse, lines: DataFrame, notices: DataFrame, load_id: str) -> DataFrame:
+    """Stage the files only a listing finds: first versions that no notice announced.
+
+    Returns the loaded-file records of this load: file_path, generation, lines.
+    """
+    stage_new_files(wh, lines, load_id, candidates=unannounced_versions(lines, notices))
+    return wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)).select("file_path", "generation", "lines")
+
+
+def insurance_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that no change notice announced, staged by a listing of the landing folder."""
+    wh = _warehouse(spark, "insurance-backfill")
+    lines = read_input(spark, folder, "insurance_lines")
+    return backfill(wh, lines, read_input(spark, folder, "file_notices"), "backfill")
+
+
 def insurance_report_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files into the given core, refresh the reports, then check their freshness.
 

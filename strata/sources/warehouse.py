@@ -60,6 +60,10 @@ class Warehouse:
             f"{partitioned} LOCATION '{self.location(table)}/{uuid.uuid4().hex[:8]}'"
         )
 
+    def table_location(self, table: str) -> str:
+        """The folder the table currently reads from."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()[1]
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -80,6 +84,24 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.name(table))
 
+    def has_partition(self, table: str, column: str, value: str) -> bool:
+        """Whether ``table`` holds any row with ``column = value`` (a pruned partition read)."""
+        from pyspark.sql import functions as F
+
+        return bool(self.read(table).where(F.col(column) == F.lit(value)).limit(1).count())
+
+    def append_once(self, table: str, df: DataFrame, column: str, value: str) -> bool:
+        """Append ``df`` (every row has ``column = value``) unless that partition already has rows.
+
+        Files of a committed append are never rewritten, so a file stream
+        reading the table sees each row once even when a load is retried.
+        Returns whether it wrote.
+        """
+        if self.has_partition(table, column, value):
+            return False
+        self.append(table, df)
+        return True
+
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions of a partitioned ``table`` that ``df`` holds.
 

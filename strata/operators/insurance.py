@@ -63,24 +63,24 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > F.lit(1)) & (F.col("line") != F.lit("")))
 
 
-def stage_rows(lines: DataFrame, loaded_versions: DataFrame) -> DataFrame:
-    """Stage rows of the ``loaded_versions`` (file_path, generation, landed_at).
+def stage_rows(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Stage rows of the ``versions`` (file_path, generation, landed_at) to load.
 
-    The versions side is one row per file; it is broadcast when its checked
-    size allows, so the lines are never shuffled. Repeated lines all stay.
+    ``versions`` is one row per file; callers pass it through
+    :func:`~strata.operators.sizing.checked_side` so that, when small enough,
+    it is broadcast and the lines are never shuffled. Repeated lines all stay.
     """
-    versions = broadcast_if_small(loaded_versions.select("file_path", "generation", "landed_at"))
     return (
         record_lines(lines)
         .select("file_path", "generation", "line_no", "line")
-        .join(versions, on=["file_path", "generation"], how="inner")
+        .join(versions.select("file_path", "generation", "landed_at"), on=["file_path", "generation"], how="inner")
         .select("file_path", "generation", "line_no", staged_value(F.col("line")).alias("value"), "landed_at")
     )
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Stage rows for every path's first version, with the version's landed_at."""
-    return stage_rows(lines, first_versions(file_versions(lines)))
+    return stage_rows(lines, broadcast_if_small(first_versions(file_versions(lines))))
 
 
 def type_insurance(staged: DataFrame, load_date: Column) -> DataFrame:

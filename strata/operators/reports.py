@@ -96,3 +96,69 @@ def combined_reports(smokers: DataFrame, obesity: DataFrame, payments: DataFrame
             )
         )
     )
+
+
+# Names of the three insurance reports in the combined layout.
+SMOKERS = "smokers_people"
+OBESITY = "obesity_people"
+PAYMENTS = "ins_pays"
+
+
+def report_contributions(core: DataFrame) -> DataFrame:
+    """One row per (core row, report it counts in): report, group_key, charges, insert_date.
+
+    A row counts in the smokers report under its region when smoker is
+    exactly 'yes', in the obesity report under its region when bmi is above
+    30, and always in the payments report under its age (as text).
+    """
+    no_charges = F.lit(None).cast("decimal(17,7)")
+    entries = F.array(
+        F.struct(
+            F.lit(SMOKERS).alias("report"),
+            F.col("region").alias("group_key"),
+            no_charges.alias("charges"),
+            F.col("insert_date"),
+            (F.col("smoker") == F.lit(SMOKER_VALUE)).alias("counts"),
+        ),
+        F.struct(
+            F.lit(OBESITY).alias("report"),
+            F.col("region").alias("group_key"),
+            no_charges.alias("charges"),
+            F.col("insert_date"),
+            (F.col("bmi") > F.lit(OBESITY_BMI)).alias("counts"),
+        ),
+        F.struct(
+            F.lit(PAYMENTS).alias("report"),
+            F.col("age").cast("string").alias("group_key"),
+            F.col("charges"),
+            F.col("insert_date"),
+            F.lit(True).alias("counts"),
+        ),
+    )
+    kept = F.filter(entries, lambda e: F.coalesce(e["counts"], F.lit(False)))
+    return core.select(F.inline(kept)).drop("counts")
+
+
+def report_totals(core: DataFrame) -> DataFrame:
+    """All three reports from one pass over core: report, group_key, people, ins_pays, newest_insert_date.
+
+    Partial aggregation leaves at most one row per group and task before the
+    shuffle, so the single scan of core is the only large read.
+    """
+    return report_contributions(core).groupBy("report", "group_key").agg(
+        F.count(F.lit(1)).alias("people"),
+        exact_sum("charges").alias("ins_pays"),
+        F.max("insert_date").alias("newest_insert_date"),
+    )
+
+
+def split_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The smokers, obesity and payments reports from :func:`report_totals` rows."""
+
+    def part(name: str) -> DataFrame:
+        return totals.where(F.col("report") == F.lit(name))
+
+    smokers = part(SMOKERS).select(F.col("group_key").alias("region"), F.col("people").alias("smokers_people"))
+    obesity = part(OBESITY).select(F.col("group_key").alias("region"), F.col("people").alias("obesity_people"))
+    payments = part(PAYMENTS).select(F.col("group_key").cast("bigint").alias("age"), "ins_pays")
+    return smokers, obesity, payments

@@ -18,9 +18,13 @@ from strata.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` materialised once; wrapped in ``broadcast`` when it has at most ``max_rows`` rows."""
+def checked_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """``small`` written once, wrapped in ``broadcast`` when it has at most ``max_rows`` rows; and its row count."""
     materialised = materialize(small, "join-side")
-    if materialised.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+    rows = materialised.count()
+    return (F.broadcast(materialised) if rows <= max_rows else materialised), rows
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` written once; wrapped in ``broadcast`` when it has at most ``max_rows`` rows."""
+    return checked_side(small, max_rows)[0]

@@ -166,7 +166,7 @@ def insurance_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _per_version_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_input(spark, folder, "insurance_lines")
     versions = I.first_versions(I.file_versions(lines))
-    typed = I.type_staged(I.stage_rows(lines, versions))
+    typed = I.type_staged(I.stage_rows(lines, broadcast_if_small(versions)))
     counts = typed.groupBy("file_path", "generation").agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(F.col("bad_field").isNull()).alias("loaded"),

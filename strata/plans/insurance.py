@@ -32,7 +32,7 @@ from strata.functions.schemas import layout
 from strata.functions.variant import scalar_text, scalar_value
 from strata.operators import insurance as I
 from strata.operators import reports as REP
-from strata.operators.sizing import broadcast_if_small
+from strata.operators.sizing import checked_side
 from strata.session import new_run_folder
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
@@ -118,8 +118,7 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: D
     the loaded-file records are appended under ``load_id``, each only if that
     load has not written them already, so a retried load adds no copies.
     """
-    todo = broadcast_if_small(versions_to_load(wh, lines, load_id, candidates))
-    count = todo.count()
+    todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates))
     if count == 0:
         return 0
     rows = I.stage_rows(lines, todo).select(
@@ -160,25 +159,38 @@ def load_core(wh: Warehouse, load_id: str) -> None:
 
 
 def refresh_reports(wh: Warehouse) -> None:
-    """Rewrite the three reports from the whole core and log what each refresh covered."""
-    core = wh.read(CORE)
-    wh.replace(REP.SMOKERS_REPORT, REP.smokers_by_region(core))
-    wh.replace(REP.OBESITY_REPORT, REP.obesity_by_region(core))
-    wh.replace(REP.PAYMENTS_REPORT, REP.charges_by_age(core))
-    coverage = core.agg(F.count(F.lit(1)).alias("core_rows"), F.max("insert_date").alias("newest"))
+    """Rewrite the three reports from the whole core and log what each refresh covered.
+
+    One aggregation over core yields every group of all three reports; that
+    small result is written once and split into the three tables and the log.
+    """
+    totals = materialize(REP.report_totals(wh.read(CORE)), "report-totals")
+    smokers, obesity, payments = REP.split_totals(totals)
+    wh.replace(REP.SMOKERS_REPORT, smokers)
+    wh.replace(REP.OBESITY_REPORT, obesity)
+    wh.replace(REP.PAYMENTS_REPORT, payments)
+    # Every core row is counted once in the payments report, so its groups give core's size and newest date.
+    payments_groups = totals.where(F.col("report") == F.lit(REP.PAYMENTS))
+    coverage = payments_groups.agg(
+        F.sum("people").alias("core_rows"), F.max("newest_insert_date").alias("core_newest_insert_date")
+    )
     log = None
-    for table in REPORT_TABLES:
+    for report, table in _REPORT_NAMES.items():
+        report_rows = totals.where(F.col("report") == F.lit(report)).agg(F.count(F.lit(1))).scalar()
         one = coverage.select(
             F.lit(table).alias("report_name"),
             F.current_timestamp().alias("refreshed_at"),
-            wh.read(table).agg(F.count(F.lit(1))).scalar().alias("report_rows"),
-            "core_rows",
-            F.col("newest").alias("core_newest_insert_date"),
+            report_rows.alias("report_rows"),
+            F.coalesce("core_rows", F.lit(0)).cast("bigint").alias("core_rows"),
+            "core_newest_insert_date",
         )
         log = one if log is None else log.unionByName(one)
     wh.replace(REFRESHES, log)
 
 
+_REPORT_NAMES = {REP.SMOKERS: REP.SMOKERS_REPORT, REP.OBESITY: REP.OBESITY_REPORT, REP.PAYMENTS: REP.PAYMENTS_REPORT}
+
+
 def check_reports(wh: Warehouse, tables: tuple[str, ...] = tuple(REPORT_TABLES)) -> DataFrame:
     """Count each report's rows, record the counts, and fail naming every empty report."""
     counts = None

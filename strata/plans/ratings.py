@@ -222,9 +222,14 @@ def ratings_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_ignored_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid records of already loaded games whose values differ from every core row of the id."""
-    result = RR.replay(read_input(spark, folder, "rating_rows"), read_input(spark, folder, "rating_core"))
-    return RR.ignored_edits(result)
+    """Valid records of already loaded games whose values differ from every core row of the id.
+
+    The classification is read twice (the edits and the final core), so it is
+    written once rather than computed twice.
+    """
+    core = read_input(spark, folder, "rating_core")
+    result = RR.replay(read_input(spark, folder, "rating_rows"), core)
+    return RR.ignored_edits(RR.Replay(materialize(result.records, "ratings-replay"), core))
 
 
 # Calendar span the ratings source is said to cover without gaps.

@@ -20,14 +20,21 @@ LAYERS = ("stage", "core", "anlz", "quarantine")
 
 
 class Warehouse:
-    """Catalog databases ``<prefix><layer>`` whose tables live under ``root``."""
+    """Catalog databases ``<prefix><layer>`` whose tables live under ``root``.
+
+    A layer's database is created when the first table of that layer is declared.
+    """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        for layer in LAYERS:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+        self._databases: set[str] = set()
+
+    def _ensure_database(self, layer: str) -> None:
+        if layer not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+            self._databases.add(layer)
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -47,10 +54,14 @@ class Warehouse:
         return f"{self.root}/{layer}/{short}"
 
     def exists(self, table: str) -> bool:
+        layer = table.partition(".")[0]
+        if layer not in self._databases and not self.spark.catalog.databaseExists(self.database(layer)):
+            return False
         return self.spark.catalog.tableExists(self.name(table))
 
     def create_if_absent(self, table: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         """Declare ``table`` with ``schema``, keeping existing data."""
+        self._ensure_database(table.partition(".")[0])
         if self.exists(table):
             return
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

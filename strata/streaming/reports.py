@@ -18,52 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators import reports as REP
 from strata.sources.warehouse import Warehouse
 
-SMOKERS = "smokers_people"
-OBESITY = "obesity_people"
-PAYMENTS = "ins_pays"
-
-
-def contributions(core_rows: DataFrame) -> DataFrame:
-    """One row per (core row, report it counts in): report, group_key, charges."""
-    entries = F.array(
-        F.struct(
-            F.lit(SMOKERS).alias("report"),
-            F.col("region").alias("group_key"),
-            F.lit(None).cast("decimal(17,7)").alias("charges"),
-            (F.col("smoker") == F.lit(REP.SMOKER_VALUE)).alias("counts"),
-        ),
-        F.struct(
-            F.lit(OBESITY).alias("report"),
-            F.col("region").alias("group_key"),
-            F.lit(None).cast("decimal(17,7)").alias("charges"),
-            (F.col("bmi") > F.lit(REP.OBESITY_BMI)).alias("counts"),
-        ),
-        F.struct(
-            F.lit(PAYMENTS).alias("report"),
-            F.col("age").cast("string").alias("group_key"),
-            F.col("charges"),
-            F.lit(True).alias("counts"),
-        ),
-    )
-    kept = F.filter(entries, lambda e: F.coalesce(e["counts"], F.lit(False)))
-    return core_rows.select(F.inline(kept)).drop("counts")
-
-
 def report_totals(core_rows: DataFrame) -> DataFrame:
-    """Count and exact sum per (report, group_key); partial sums are combined before the shuffle."""
-    return contributions(core_rows).groupBy("report", "group_key").agg(
+    """Count and exact sum per (report, group_key), as kept in the state store."""
+    return REP.report_contributions(core_rows).groupBy("report", "group_key").agg(
         F.count(F.lit(1)).alias("people"), REP.exact_sum("charges").alias("ins_pays")
     )
 
 
 def publish(wh: Warehouse, totals: DataFrame) -> None:
     """Replace the three report tables with complete totals."""
-    def part(name: str) -> DataFrame:
-        return totals.where(F.col("report") == F.lit(name))
-
-    wh.replace(REP.SMOKERS_REPORT, part(SMOKERS).select(F.col("group_key").alias("region"), F.col("people").alias("smokers_people")))
-    wh.replace(REP.OBESITY_REPORT, part(OBESITY).select(F.col("group_key").alias("region"), F.col("people").alias("obesity_people")))
-    wh.replace(REP.PAYMENTS_REPORT, part(PAYMENTS).select(F.col("group_key").cast("bigint").alias("age"), "ins_pays"))
+    smokers, obesity, payments = REP.split_totals(totals)
+    wh.replace(REP.SMOKERS_REPORT, smokers)
+    wh.replace(REP.OBESITY_REPORT, obesity)
+    wh.replace(REP.PAYMENTS_REPORT, payments)
 
 
 def core_stream(wh: Warehouse, table: str, schema) -> DataFrame:

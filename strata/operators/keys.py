@@ -34,5 +34,7 @@ def join_on_nullable_key(
     """
     salt = "_null_key_salt"
     salted_left = spread_null_keys(left, key, salt, spread_by)
-    salted_right = right.withColumn(salt, F.lit(0))
+    # Zero computed from the key rather than a literal: a literal would let the
+    # optimizer turn the salt into a filter and drop it from the join keys.
+    salted_right = right.withColumn(salt, F.col(key) * F.lit(0))
     return salted_left.join(salted_right, on=[key, salt], how=how).drop(salt)

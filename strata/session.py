@@ -14,12 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for: UTC dates, adaptive execution that
-# re-plans joins from measured sizes and splits skewed partitions, and ANSI
-# casts so malformed text fails loudly unless a rule handles it.
+# Settings the jobs are designed for: UTC dates; ANSI casts so malformed text
+# fails loudly unless a rule handles it; no broadcast planned from estimated
+# sizes (an estimate of an aggregate is no bound on it), while adaptive
+# execution may still broadcast a side after measuring its shuffle output, and
+# splits skewed partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -209,3 +209,17 @@ def insurance_value_profile(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def insurance_quarantine_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines per UTC landing day and failing field, to follow the feed's quality.
+
+    Over the lines of every path's first version; bad_field is 'fields' for a
+    wrong field count, else the first field that breaks its rule.
+    """
+    typed = I.type_staged(I.ingest_lines(read_input(spark, folder, "insurance_lines")))
+    return (
+        typed.groupBy(utc_date(F.col("landed_at")).alias("landed_date"), "bad_field")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .where(F.col("bad_field").isNotNull())
+    )

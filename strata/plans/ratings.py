@@ -232,6 +232,18 @@ def ratings_ignored_edits(spark: SparkSession, folder: str) -> DataFrame:
     return RR.ignored_edits(RR.Replay(materialize(result.records, "ratings-replay"), core))
 
 
+def ratings_quarantine_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export and failing column, the new records the replay of every export quarantined.
+
+    Records of ids already in core are never typed into core, so their
+    failures do not count here.
+    """
+    result = RR.replay(read_input(spark, folder, "rating_rows"), read_input(spark, folder, "rating_core"))
+    return result.records.groupBy("file_name", "bad_column").agg(
+        F.count_if(F.col("status") == F.lit(RR.QUARANTINED)).alias("records")
+    ).where(F.col("records") > F.lit(0))
+
+
 # Calendar span the ratings source is said to cover without gaps.
 FIRST_REPORT_YEAR = 1997
 LAST_REPORT_YEAR = 2023

@@ -46,6 +46,8 @@ REPORTS = {
     "insurance_file_reconcile": audits.insurance_file_reconcile,
     "insurance_daily_volume": audits.insurance_daily_volume,
     "insurance_value_profile": audits.insurance_value_profile,
+    "insurance_quarantine_by_field": audits.insurance_quarantine_by_field,
+    "ratings_quarantine_by_column": ratings.ratings_quarantine_by_column,
 }
 
 

@@ -23,11 +23,15 @@ def is_numeric_text(text: Column) -> Column:
 def to_long(text: Column) -> Column:
     """Round numeric text half away from zero to BIGINT; NULL if malformed or too large.
 
-    String-to-decimal casts round half up (away from zero), and going through
-    DECIMAL(38,0) also accepts decimal text such as ``2015.0`` that a direct
-    integer cast would reject.
+    Whole numbers take the direct integer cast. Text with a fraction (such as
+    ``2015.0`` or ``6.5``), which that cast rejects, goes through DECIMAL(38,0):
+    string-to-decimal casts round half up (away from zero). The numeric-text
+    check comes first, so the casts never see spaces, signs or exponents they
+    would otherwise accept.
     """
-    return F.when(is_numeric_text(text), text.try_cast("decimal(38,0)").try_cast("bigint"))
+    whole = text.try_cast("bigint")
+    rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(is_numeric_text(text), F.coalesce(whole, rounded))
 
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:

@@ -25,6 +25,9 @@ committed files are never rewritten, which lets a file stream follow core.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,42 +153,67 @@ def staged_lines(wh: Warehouse, load_id: str | None = None) -> DataFrame:
 
 
 def load_core(wh: Warehouse, load_id: str) -> None:
-    """Type the lines staged under ``load_id``; append valid rows to core, the rest to the quarantine."""
+    """Type the lines staged under ``load_id``; append valid rows to core, the rest to the quarantine.
+
+    The typed lines are cached for the two writes: they depend only on the
+    stage partition of this load, which does not change, so a lost cached
+    block is recomputed to the same rows. Reading a cached result also keeps
+    the valid/invalid filters from being pushed into the typing and repeated.
+    """
     if wh.has_partition(CORE, "load_id", load_id):
         return
-    typed = materialize(I.type_staged(staged_lines(wh, load_id)), "typed-lines")
-    wh.append_once(QUARANTINE, I.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
-    wh.append(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)))
+    typed = I.type_staged(staged_lines(wh, load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.append_once(QUARANTINE, I.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
+        wh.append(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)))
+    finally:
+        typed.unpersist()
 
 
 def refresh_reports(wh: Warehouse) -> None:
     """Rewrite the three reports from the whole core and log what each refresh covered.
 
-    One aggregation over core yields every group of all three reports; that
-    small result is written once and split into the three tables and the log.
+    One aggregation over core yields every group of all three reports. That
+    small result is cached, and the three tables are replaced concurrently
+    from it; core does not change meanwhile, so a lost cached block is
+    recomputed to the same totals.
     """
-    totals = materialize(REP.report_totals(wh.read(CORE)), "report-totals")
-    smokers, obesity, payments = REP.split_totals(totals)
-    wh.replace(REP.SMOKERS_REPORT, smokers)
-    wh.replace(REP.OBESITY_REPORT, obesity)
-    wh.replace(REP.PAYMENTS_REPORT, payments)
-    # Every core row is counted once in the payments report, so its groups give core's size and newest date.
-    payments_groups = totals.where(F.col("report") == F.lit(REP.PAYMENTS))
-    coverage = payments_groups.agg(
-        F.sum("people").alias("core_rows"), F.max("newest_insert_date").alias("core_newest_insert_date")
+    totals = REP.report_totals(wh.read(CORE)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        smokers, obesity, payments = REP.split_totals(totals)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            done = [
+                pool.submit(wh.replace, REP.SMOKERS_REPORT, smokers),
+                pool.submit(wh.replace, REP.OBESITY_REPORT, obesity),
+                pool.submit(wh.replace, REP.PAYMENTS_REPORT, payments),
+            ]
+            for future in done:
+                future.result()
+        # One row per report: its group count, rows counted and newest date covered.
+        summary = {
+            r.report: r
+            for r in totals.groupBy("report")
+            .agg(
+                F.count(F.lit(1)).alias("groups"),
+                F.sum("people").alias("people"),
+                F.max("newest_insert_date").alias("newest"),
+            )
+            .collect()
+        }
+    finally:
+        totals.unpersist()
+    # Every core row counts once in the payments report, so its figures describe the whole core.
+    payments_summary = summary.get(REP.PAYMENTS)
+    core_rows = int(payments_summary.people) if payments_summary else 0
+    newest = payments_summary.newest if payments_summary else None
+    log = [
+        (table, summary[report].groups if report in summary else 0, core_rows, newest)
+        for report, table in _REPORT_NAMES.items()
+    ]
+    rows = wh.spark.createDataFrame(
+        log, "report_name string, report_rows bigint, core_rows bigint, core_newest_insert_date date"
     )
-    log = None
-    for report, table in _REPORT_NAMES.items():
-        report_rows = totals.where(F.col("report") == F.lit(report)).agg(F.count(F.lit(1))).scalar()
-        one = coverage.select(
-            F.lit(table).alias("report_name"),
-            F.current_timestamp().alias("refreshed_at"),
-            report_rows.alias("report_rows"),
-            F.coalesce("core_rows", F.lit(0)).cast("bigint").alias("core_rows"),
-            "core_newest_insert_date",
-        )
-        log = one if log is None else log.unionByName(one)
-    wh.replace(REFRESHES, log)
+    wh.replace(REFRESHES, rows.withColumn("refreshed_at", F.current_timestamp()))
 
 
 _REPORT_NAMES = {REP.SMOKERS: REP.SMOKERS_REPORT, REP.OBESITY: REP.OBESITY_REPORT, REP.PAYMENTS: REP.PAYMENTS_REPORT}
@@ -220,8 +248,13 @@ def run_job(wh: Warehouse, lines: DataFrame, load_id: str | None = None) -> Data
 
     Returns the three reports in one layout (report, group_key, people, ins_pays).
     """
-    load_id = load_id or load_id_for(versions_to_load(wh, lines, "-"))
-    if stage_new_files(wh, lines, load_id):
+    if load_id is None:
+        todo = materialize(versions_to_load(wh, lines, "-"), "versions")
+        load_id = load_id_for(todo)
+        staged = stage_new_files(wh, lines, load_id, candidates=todo)
+    else:
+        staged = stage_new_files(wh, lines, load_id)
+    if staged:
         load_core(wh, load_id)
     refresh_reports(wh)
     check_reports(wh)

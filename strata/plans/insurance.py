@@ -89,7 +89,7 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     wh.create_if_absent(CHECKS, CHECKS_SCHEMA)
     wh.create_if_absent(REFRESHES, REFRESHES_SCHEMA)
     if not wh.exists(CORE):
-        wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"])
+        wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"], defaults={"insert_date": "current_date()"})
         if starting_core is not None:
             seed = starting_core.select(
                 F.lit(None).cast("string").alias("file_path"),

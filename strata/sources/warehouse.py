@@ -59,12 +59,27 @@ class Warehouse:
             return False
         return self.spark.catalog.tableExists(self.name(table))
 
-    def create_if_absent(self, table: str, schema: StructType, partition_by: list[str] | None = None) -> None:
-        """Declare ``table`` with ``schema``, keeping existing data."""
+    def create_if_absent(
+        self,
+        table: str,
+        schema: StructType,
+        partition_by: list[str] | None = None,
+        defaults: dict[str, str] | None = None,
+    ) -> None:
+        """Declare ``table`` with ``schema``, keeping existing data.
+
+        ``defaults`` maps a column to a SQL expression that fills it when an
+        ``INSERT`` with a column list leaves it out, such as
+        ``{"insert_date": "current_date()"}``.
+        """
         self._ensure_database(table.partition(".")[0])
         if self.exists(table):
             return
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        defaults = defaults or {}
+        columns = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
+            for f in schema.fields
+        )
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"

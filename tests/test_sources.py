@@ -65,3 +65,16 @@ def test_append_once_adds_a_load_only_once(spark, scratch):
     assert wh.append_once("core.t", rows, "load_id", "b1")
     assert not wh.append_once("core.t", rows, "load_id", "b1")
     assert wh.read("core.t").count() == 2
+
+
+def test_core_insert_date_defaults_to_today(spark, scratch):
+    from strata.plans import insurance as P
+
+    wh = Warehouse.fresh(spark, scratch)
+    P.prepare(wh)
+    spark.sql(
+        f"INSERT INTO {wh.name(P.CORE)} (age, sex, smoker, region, source_table, load_id) "
+        "VALUES (30, 'male', 'no', 'southwest', 'stage.insurance', 'manual')"
+    )
+    row = wh.read(P.CORE).first()
+    assert row.insert_date == spark.sql("SELECT current_date() AS d").first().d

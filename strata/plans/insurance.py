@@ -6,8 +6,12 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     One row per staged line: the line's text as a scalar VARIANT plus its file
     path, generation, line number and landing time. Partitioned by ``load_id``.
 ``stage.loaded_files``
-    One row per file version staged, with its line count; a path found here
-    is never loaded again, whatever later versions of it contain.
+    One row per file version taken by a load, recorded before its lines are
+    staged; a path found here is never loaded again, whatever later versions
+    of it contain.
+``stage.load_log``
+    One row per finished step of a load (staged, loaded into core); a run
+    first completes every load whose log is incomplete.
 ``core.insurance``
     Typed rows with ``source_table`` and ``insert_date``; appended per load.
 ``quarantine.insurance``
@@ -35,7 +39,7 @@ from strata.functions.schemas import layout
 from strata.functions.variant import scalar_text, scalar_value
 from strata.operators import insurance as I
 from strata.operators import reports as REP
-from strata.operators.sizing import checked_side
+from strata.operators.sizing import broadcast_if_small, checked_side
 from strata.session import new_run_folder
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
@@ -46,13 +50,17 @@ LOADED_FILES = "stage.loaded_files"
 CORE = "core.insurance"
 QUARANTINE = "quarantine.insurance"
 CHECKS = "anlz.report_checks"
+LOAD_LOG = "stage.load_log"
+STAGED = "staged"
+LOADED = "loaded"
 REFRESHES = "anlz.report_refreshes"
 SEED_LOAD_ID = "seed"
 
 STAGE_SCHEMA = layout(
     "file_path string, generation bigint, line_no bigint, landed_at timestamp, all_data variant, load_id string"
 )
-LOADED_FILES_SCHEMA = layout("file_path string, generation bigint, landed_at timestamp, lines bigint, load_id string")
+LOADED_FILES_SCHEMA = layout("file_path string, generation bigint, landed_at timestamp, load_id string")
+LOAD_LOG_SCHEMA = layout("load_id string, step string, logged_at timestamp")
 CORE_SCHEMA = layout(
     "file_path string, line_no bigint, age bigint, sex string, bmi decimal(9,4), children bigint, "
     "smoker string, region string, charges decimal(17,7), source_table string, insert_date date, load_id string"
@@ -83,6 +91,7 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     """Declare the insurance tables; seed an empty core with ``starting_core`` (typed core columns)."""
     wh.create_if_absent(STAGE, STAGE_SCHEMA, partition_by=["load_id"])
     wh.create_if_absent(LOADED_FILES, LOADED_FILES_SCHEMA, partition_by=["load_id"])
+    wh.create_if_absent(LOAD_LOG, LOAD_LOG_SCHEMA)
     wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["load_id"])
     for table, schema in REPORT_TABLES.items():
         wh.create_if_absent(table, schema)
@@ -117,14 +126,28 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: D
     """Stage the lines of every version :func:`versions_to_load` selects; return how many versions.
 
     The version list (one row per file) is written once and broadcast when
-    its checked size allows, so the lines are never shuffled. Stage rows and
-    the loaded-file records are appended under ``load_id``, each only if that
-    load has not written them already, so a retried load adds no copies.
+    its checked size allows, so the lines are never shuffled. It is recorded
+    in ``stage.loaded_files`` before any line is staged: from then on no other
+    load takes these paths, and :func:`finish_interrupted_loads` can complete
+    the load from the record if the run stops before the stage is written.
     """
+    if _logged(wh, load_id, STAGED):
+        return wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)).count()
     todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates))
     if count == 0:
         return 0
-    rows = I.stage_rows(lines, todo).select(
+    record = todo.select("file_path", "generation", "landed_at", F.lit(load_id).alias("load_id"))
+    wh.append_once(LOADED_FILES, record, "load_id", load_id)
+    stage_recorded(wh, lines, load_id)
+    return count
+
+
+def stage_recorded(wh: Warehouse, lines: DataFrame, load_id: str) -> None:
+    """Stage the lines of the versions recorded under ``load_id``, then log the step."""
+    if _logged(wh, load_id, STAGED):
+        return
+    versions = broadcast_if_small(wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)))
+    rows = I.stage_rows(lines, versions).select(
         "file_path",
         "generation",
         "line_no",
@@ -133,15 +156,37 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: D
         F.lit(load_id).alias("load_id"),
     )
     wh.append_once(STAGE, rows, "load_id", load_id)
-    staged = wh.read(STAGE).where(F.col("load_id") == F.lit(load_id))
-    per_version = staged.groupBy("file_path", "generation").agg(F.count(F.lit(1)).alias("lines"))
-    record = (
-        todo.join(per_version, on=["file_path", "generation"], how="left")
-        .select("file_path", "generation", "landed_at", F.coalesce("lines", F.lit(0)).alias("lines"))
-        .withColumn("load_id", F.lit(load_id))
-    )
-    wh.append_once(LOADED_FILES, record, "load_id", load_id)
-    return count
+    _log(wh, load_id, STAGED)
+
+
+def finish_interrupted_loads(wh: Warehouse, lines: DataFrame) -> list[str]:
+    """Complete every load a stopped run left unfinished; return their ids.
+
+    A load whose versions are recorded but not logged as staged is staged from
+    its record; a staged load not logged as loaded is typed into core. Every
+    step skips writes that already committed, so this is safe to repeat. The
+    record and the log hold one row per load, so this reads only metadata
+    unless there is work left.
+    """
+    recorded = {r.load_id for r in wh.read(LOADED_FILES).select("load_id").distinct().collect()}
+    steps: dict[str, set[str]] = {}
+    for r in wh.read(LOAD_LOG).select("load_id", "step").distinct().collect():
+        steps.setdefault(r.load_id, set()).add(r.step)
+    unfinished = sorted(load for load in recorded if LOADED not in steps.get(load, set()))
+    for load in unfinished:
+        stage_recorded(wh, lines, load)
+        load_core(wh, load)
+    return unfinished
+
+
+def _logged(wh: Warehouse, load_id: str, step: str) -> bool:
+    log = wh.read(LOAD_LOG)
+    return bool(log.where((F.col("load_id") == F.lit(load_id)) & (F.col("step") == F.lit(step))).limit(1).count())
+
+
+def _log(wh: Warehouse, load_id: str, step: str) -> None:
+    row = wh.spark.createDataFrame([(load_id, step)], "load_id string, step string")
+    wh.append(LOAD_LOG, row.withColumn("logged_at", F.current_timestamp()))
 
 
 def staged_lines(wh: Warehouse, load_id: str | None = None) -> DataFrame:
@@ -160,14 +205,15 @@ def load_core(wh: Warehouse, load_id: str) -> None:
     block is recomputed to the same rows. Reading a cached result also keeps
     the valid/invalid filters from being pushed into the typing and repeated.
     """
-    if wh.has_partition(CORE, "load_id", load_id):
+    if _logged(wh, load_id, LOADED):
         return
     typed = I.type_staged(staged_lines(wh, load_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.append_once(QUARANTINE, I.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
-        wh.append(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)))
+        wh.append_once(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
     finally:
         typed.unpersist()
+    _log(wh, load_id, LOADED)
 
 
 def refresh_reports(wh: Warehouse) -> None:
@@ -244,10 +290,12 @@ def load_id_for(versions: DataFrame) -> str:
 
 
 def run_job(wh: Warehouse, lines: DataFrame, load_id: str | None = None) -> DataFrame:
-    """The whole insurance job: stage new files, load core, refresh and check the reports.
+    """The whole insurance job: finish any interrupted load, stage new files, load core,
+    refresh and check the reports.
 
     Returns the three reports in one layout (report, group_key, people, ins_pays).
     """
+    finish_interrupted_loads(wh, lines)
     if load_id is None:
         todo = materialize(versions_to_load(wh, lines, "-"), "versions")
         load_id = load_id_for(todo)
@@ -397,7 +445,21 @@ def backfill(wh: Warehouse, lines: DataFrame, notices: DataFrame, load_id: str)
     Returns the loaded-file records of this load: file_path, generation, lines.
     """
     stage_new_files(wh, lines, load_id, candidates=unannounced_versions(lines, notices))
-    return wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)).select("file_path", "generation", "lines")
+    return staged_versions(wh, load_id)
+
+
+def staged_versions(wh: Warehouse, load_id: str) -> DataFrame:
+    """Versions recorded under ``load_id`` with the number of lines each added to the stage."""
+    recorded = wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id))
+    staged = (
+        wh.read(STAGE)
+        .where(F.col("load_id") == F.lit(load_id))
+        .groupBy("file_path", "generation")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    return recorded.join(staged, on=["file_path", "generation"], how="left").select(
+        "file_path", "generation", F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines")
+    )
 
 
 def insurance_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_rows(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Stage rows of the ``versions`` (file_path, generation, landed_at) to load.
+    """Stage rows of the ``versions`` (file_path, generation) to load, with each line's landed_at.
 
     ``versions`` is one row per file; callers pass it through
     :func:`~strata.operators.sizing.checked_side` so that, when small enough,
@@ -72,8 +72,8 @@ def stage_rows(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """
     return (
         record_lines(lines)
-        .select("file_path", "generation", "line_no", "line")
-        .join(versions.select("file_path", "generation", "landed_at"), on=["file_path", "generation"], how="inner")
+        .select("file_path", "generation", "line_no", "line", "landed_at")
+        .join(versions.select("file_path", "generation"), on=["file_path", "generation"], how="inner")
         .select("file_path", "generation", "line_no", staged_value(F.col("line")).alias("value"), "landed_at")
     )
 

@@ -7,8 +7,8 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     path, generation, line number and landing time. Partitioned by ``load_id``.
 ``stage.loaded_files``
     One row per file version taken by a load, recorded before its lines are
-    staged; a path found here is never loaded again, whatever later versions
-    of it contain.
+    staged (landed_at is NULL when the load was driven by a notice); a path
+    found here is never loaded again, whatever later versions of it contain.
 ``stage.load_log``
     One row per finished step of a load (staged, loaded into core); a run
     first completes every load whose log is incomplete.

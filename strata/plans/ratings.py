@@ -29,6 +29,7 @@ from strata.functions.variant import object_field, record_object
 from strata.operators import ratings as R
 from strata.plans import ratings_replay as RR
 from strata.session import new_run_folder
+from strata.sources.delimited import read_csv_exports
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
 from strata.sources.warehouse import Warehouse
@@ -127,6 +128,19 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     return result
 
 
+def load_csv_exports(wh: Warehouse, folder: str, latest_only: bool = True) -> DataFrame:
+    """Run the ratings load from the CSV exports under ``folder``; return the yearly report.
+
+    With ``latest_only`` this is one scheduled run on the newest export (by
+    file modification time); otherwise every export runs in arrival order.
+    """
+    records = read_csv_exports(wh.spark, folder, R.RATING_FIELDS)
+    if latest_only:
+        return run_load(wh, latest_export(records)).report
+    replay_loads(wh, records)
+    return wh.read(REPORT)
+
+
 def _warehouse(spark: SparkSession, label: str, folder: str) -> Warehouse:
     wh = Warehouse.fresh(spark, new_run_folder(spark, label))
     prepare(wh, read_input(spark, folder, "rating_core"))

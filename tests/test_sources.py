@@ -35,6 +35,25 @@ def test_csv_exports_keep_blanks_and_layouts(spark, scratch):
     zeta = rows[("ratings_2.csv", 1)]
     assert (zeta.id, zeta.name, zeta.year, zeta.tags) == ("6", "Zeta", "2003", "Racing")
     assert zeta.extra_content_length is None
+    assert zeta.received_at is not None
+
+
+def test_ratings_load_from_csv_exports(spark, scratch):
+    from strata.plans import ratings as P
+
+    header = ",".join(R.RATING_FIELDS)
+    write(f"{scratch}/exports/ratings_1.csv", header + "\n1,Alpha,1997,88,8,12.5,10.5,15.25,30,19.5,Action\n,NoId,2003,70,5,1,1,1,1,0,\n")
+    write(f"{scratch}/exports/ratings_2.csv", header + "\n1,Alpha edited,1997,100,10,1,1,1,1,0,Action\n6,Zeta,2003,80,3,1,1,1,1,0,Racing\n")
+    os.utime(f"{scratch}/exports/ratings_1.csv", (1_700_000_000, 1_700_000_000))
+    os.utime(f"{scratch}/exports/ratings_2.csv", (1_700_086_400, 1_700_086_400))
+    wh = Warehouse.fresh(spark, f"{scratch}/wh")
+    P.prepare(wh)
+    report = P.load_csv_exports(wh, f"{scratch}/exports", latest_only=False)
+    # The record with a blank id reads as id '' and is quarantined, not loaded.
+    assert sorted(tuple(r) for r in report.collect()) == [(1997, 88, 8), (2003, 80, 3)]
+    assert [(r.id_text, r.bad_column) for r in wh.read(P.QUARANTINE).collect()] == [("", "id")]
+    core = sorted((r.id, r.name, str(r.insert_date)) for r in wh.read(P.CORE).collect() if r.id is not None)
+    assert core == [(1, "Alpha", "2023-11-14"), (6, "Zeta", "2023-11-15")]
 
 
 def test_landed_files_skip_header_and_cut_at_tab(spark, scratch):

@@ -114,12 +114,13 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     Leaves the tables as consecutive runs would: the stage holds the last
     export, core gains every appended record, the quarantine every invalid new
     record, and both reports are rewritten. The classification is written
-    once so every write sees the core as it was before the replay.
+    once and the starting core is a snapshot of its files, so every write, and
+    the returned result, sees the core as it was before the replay.
     """
     stage = stage_records(latest_export(rating_rows))
-    result = RR.replay(rating_rows, wh.read(CORE))
-    records = materialize(result.records, "ratings-replay")
-    result = RR.Replay(records, wh.read(CORE))
+    core_before = wh.snapshot(CORE)
+    records = materialize(RR.replay(rating_rows, core_before).records, "ratings-replay")
+    result = RR.Replay(records, core_before)
     wh.replace(STAGE, stage)
     wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(result.quarantined))
     wh.replace(REPORT_BY_RUN, RR.reports_by_run(rating_rows, result))

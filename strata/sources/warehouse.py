@@ -93,6 +93,19 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def snapshot(self, table: str) -> DataFrame:
+        """The table's current content, unaffected by later appends.
+
+        Committed files are never rewritten, so the files present now are the
+        content now; reading exactly those files gives a fixed view without
+        copying any data.
+        """
+        current = self.read(table)
+        files = current.inputFiles()
+        if not files:
+            return self.spark.createDataFrame([], current.schema)
+        return self.spark.read.schema(current.schema).parquet(*files)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` (columns matched by name) in one distributed write."""
         target = self.read(table).columns

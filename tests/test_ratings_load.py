@@ -135,3 +135,9 @@ def test_delivery_stats_add_up(spark, small):
     result = RR.replay(read_input(spark, small, "rating_rows"), read_input(spark, small, "rating_core"))
     for r in RR.delivery_stats(result).collect():
         assert r.records == r.appended + r.matched + r.quarantined
+
+
+def test_replay_result_keeps_the_starting_core(spark, scratch, small):
+    wh = warehouse(spark, scratch, read_input(spark, small, "rating_core"))
+    result = P.replay_loads(wh, read_input(spark, small, "rating_rows"))
+    assert result.core_after().count() == wh.read(P.CORE).count()

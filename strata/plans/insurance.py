@@ -20,6 +20,9 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     The three reports, each rewritten in full from the whole core.
 ``anlz.report_checks``
     Row counts of the three reports from the last check.
+``anlz.report_totals``
+    Per-group totals of all three reports and the core loads counted in them,
+    so a refresh aggregates only the rows loaded since the last one.
 
 Every load writes its rows into partitions named by its ``load_id`` and skips
 a write whose partition already has rows, so repeating a load with the same id
@@ -30,6 +33,7 @@ committed files are never rewritten, which lets a file stream follow core.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +58,9 @@ LOAD_LOG = "stage.load_log"
 STAGED = "staged"
 LOADED = "loaded"
 REFRESHES = "anlz.report_refreshes"
+TOTALS = "anlz.report_totals"
+# Marker rows of the totals table: group_key is a core load already counted.
+COUNTED = "_counted_load"
 SEED_LOAD_ID = "seed"
 
 STAGE_SCHEMA = layout(
@@ -70,6 +77,9 @@ SMOKERS_SCHEMA = layout("region string, smokers_people bigint")
 OBESITY_SCHEMA = layout("region string, obesity_people bigint")
 PAYMENTS_SCHEMA = layout("age bigint, ins_pays decimal(38,7)")
 CHECKS_SCHEMA = layout("report_name string, row_count bigint, passed boolean")
+TOTALS_SCHEMA = layout(
+    "report string, group_key string, people bigint, ins_pays decimal(38,7), newest_insert_date date"
+)
 REFRESHES_SCHEMA = layout(
     "report_name string, refreshed_at timestamp, report_rows bigint, core_rows bigint, core_newest_insert_date date"
 )
@@ -97,6 +107,7 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
         wh.create_if_absent(table, schema)
     wh.create_if_absent(CHECKS, CHECKS_SCHEMA)
     wh.create_if_absent(REFRESHES, REFRESHES_SCHEMA)
+    wh.create_if_absent(TOTALS, TOTALS_SCHEMA)
     if not wh.exists(CORE):
         wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"], defaults={"insert_date": "current_date()"})
         if starting_core is not None:
@@ -138,15 +149,20 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: D
         return 0
     record = todo.select("file_path", "generation", "landed_at", F.lit(load_id).alias("load_id"))
     wh.append_once(LOADED_FILES, record, "load_id", load_id)
-    stage_recorded(wh, lines, load_id)
+    stage_recorded(wh, lines, load_id, versions=todo)
     return count
 
 
-def stage_recorded(wh: Warehouse, lines: DataFrame, load_id: str) -> None:
-    """Stage the lines of the versions recorded under ``load_id``, then log the step."""
-    if _logged(wh, load_id, STAGED):
-        return
-    versions = broadcast_if_small(wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)))
+def stage_recorded(wh: Warehouse, lines: DataFrame, load_id: str, versions: DataFrame | None = None) -> None:
+    """Stage the lines of the versions recorded under ``load_id``, then log the step.
+
+    ``versions`` is the recorded list when the caller already holds it (size
+    checked); otherwise the record is read back and checked.
+    """
+    if versions is None:
+        if _logged(wh, load_id, STAGED):
+            return
+        versions = broadcast_if_small(wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)))
     rows = I.stage_rows(lines, versions).select(
         "file_path",
         "generation",
@@ -217,14 +233,39 @@ def load_core(wh: Warehouse, load_id: str) -> None:
 
 
 def refresh_reports(wh: Warehouse) -> None:
-    """Rewrite the three reports from the whole core and log what each refresh covered.
-
-    One aggregation over core yields every group of all three reports. That
-    small result is cached, and the three tables are replaced concurrently
-    from it; core does not change meanwhile, so a lost cached block is
-    recomputed to the same totals.
+    """Bring the three reports up to date with core and log what each refresh covered.
+
+    The per-group totals of all three reports are kept in ``anlz.report_totals``
+    together with the ids of the core loads already counted in them. A refresh
+    aggregates only the core partitions not yet counted (partition pruning
+    skips the rest), adds those totals to the stored ones (counts, exact sums
+    and maxima all combine), and replaces the totals and the loads counted in
+    one write, so a stopped refresh never counts a load twice. The three
+    reports are then rewritten from the small totals, concurrently.
     """
-    totals = REP.report_totals(wh.read(CORE)).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = {r.group_key for r in wh.read(TOTALS).where(F.col("report") == F.lit(COUNTED)).collect()}
+    present = wh.partition_values(CORE, "load_id")
+    pending = sorted(present - counted)
+    if pending or not wh.has_rows(TOTALS):
+        new_rows = wh.read(CORE).where(F.col("load_id").isin(pending))
+        fresh = REP.report_totals(new_rows)
+        stored = wh.read(TOTALS).where(F.col("report") != F.lit(COUNTED)).select(*fresh.columns)
+        combined = fresh.unionByName(stored).groupBy("report", "group_key").agg(
+            F.sum("people").alias("people"),
+            F.sum("ins_pays").cast(REP.SUM_TYPE).alias("ins_pays"),
+            F.max("newest_insert_date").alias("newest_insert_date"),
+        )
+        new_loads = wh.spark.createDataFrame([(COUNTED, load) for load in pending], "report string, group_key string")
+        markers = new_loads.select(
+            "report",
+            "group_key",
+            F.lit(None).cast("bigint").alias("people"),
+            F.lit(None).cast(REP.SUM_TYPE).alias("ins_pays"),
+            F.lit(None).cast("date").alias("newest_insert_date"),
+        )
+        old_markers = wh.read(TOTALS).where(F.col("report") == F.lit(COUNTED))
+        wh.replace(TOTALS, combined.unionByName(markers).unionByName(old_markers))
+    totals = wh.read(TOTALS).where(F.col("report") != F.lit(COUNTED)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         smokers, obesity, payments = REP.split_totals(totals)
         with ThreadPoolExecutor(max_workers=3) as pool:
@@ -289,13 +330,27 @@ def load_id_for(versions: DataFrame) -> str:
     return f"load-{digest.n}-{(digest.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def run_job(wh: Warehouse, lines: DataFrame, load_id: str | None = None) -> DataFrame:
+def run_job(
+    wh: Warehouse,
+    lines: DataFrame,
+    load_id: str | None = None,
+    landed_within: timedelta | None = None,
+) -> DataFrame:
     """The whole insurance job: finish any interrupted load, stage new files, load core,
     refresh and check the reports.
 
+    With ``landed_within``, new files are looked for only among lines that
+    landed at most that long before the newest landing already recorded; the
+    filter reaches the Parquet scan, so a run reads recent data instead of
+    the whole landing history. Paths loaded earlier stay excluded by the
+    loaded-file record either way; the margin only has to cover files whose
+    landing time is recorded out of order.
+
     Returns the three reports in one layout (report, group_key, people, ins_pays).
     """
     finish_interrupted_loads(wh, lines)
+    if landed_within is not None:
+        lines = recent_lines(wh, lines, landed_within)
     if load_id is None:
         todo = materialize(versions_to_load(wh, lines, "-"), "versions")
         load_id = load_id_for(todo)
@@ -309,6 +364,14 @@ def run_job(wh: Warehouse, lines: DataFrame, load_id: str | None = None) -> Data
     return combined_reports(wh)
 
 
+def recent_lines(wh: Warehouse, lines: DataFrame, margin: timedelta) -> DataFrame:
+    """Lines landed no earlier than ``margin`` before the newest recorded landing (all lines if none)."""
+    newest = wh.read(LOADED_FILES).agg(F.max("landed_at")).first()[0]
+    if newest is None:
+        return lines
+    return lines.where(F.col("landed_at") >= F.lit(newest - margin))
+
+
 def combined_reports(wh: Warehouse) -> DataFrame:
     return REP.combined_reports(
         wh.read(REP.SMOKERS_REPORT), wh.read(REP.OBESITY_REPORT), wh.read(REP.PAYMENTS_REPORT)

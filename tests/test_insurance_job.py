@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from strata.plans import insurance as P
 from strata.sources.landing import LANDED_LINES_SCHEMA
 from strata.sources.warehouse import Warehouse
-from tests.helpers import multiset
+from strata.plans import sql_text
+from tests.helpers import duckdb_rows, multiset
 
 HEADER = "age,sex,bmi,children,smoker,region,charges"
 FILE_1 = [
@@ -81,3 +82,21 @@ def test_interrupted_loads_are_finished_by_the_next_run(spark, scratch):
     staged = P.staged_lines(stopped).groupBy("file_path").count().collect()
     assert sorted((r.file_path, r["count"]) for r in staged) == [("insurance_1.csv", 4), ("insurance_2.csv", 2)]
     assert P.finish_interrupted_loads(stopped, both) == []
+
+
+def test_incremental_refresh_equals_a_full_recompute(spark, scratch, small):
+    from strata.operators import reports as REP
+    from strata.sources.tables import read_input
+
+    wh = Warehouse.fresh(spark, os.path.join(scratch, "wh"))
+    P.prepare(wh, read_input(spark, small, "insurance_core"))
+    landed = read_input(spark, small, "insurance_lines").select(*LANDED_LINES_SCHEMA.fieldNames())
+    cutoff = F.lit("2023-12-01T00:00:00Z").cast("timestamp")
+    P.run_job(wh, landed.where(F.col("landed_at") < cutoff))
+    P.run_job(wh, landed, landed_within=dt.timedelta(days=7))
+    full = REP.combined_reports(*REP.split_totals(REP.report_totals(wh.read(P.CORE))))
+    assert multiset(P.combined_reports(wh).collect()) == multiset(full.collect())
+    # Two windowed runs end where one run over everything ends.
+    assert multiset(P.combined_reports(wh).collect()) == multiset(duckdb_rows(small, sql_text("insurance_statistics")))
+    counted = {r.group_key for r in wh.read(P.TOTALS).where(F.col("report") == P.COUNTED).collect()}
+    assert counted == wh.partition_values(P.CORE, "load_id") and len(counted) == 3

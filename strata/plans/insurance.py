@@ -12,6 +12,9 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
 ``stage.load_log``
     One row per finished step of a load (staged, loaded into core); a run
     first completes every load whose log is incomplete.
+
+Both bookkeeping tables gain a small file per load and are compacted into one
+file, by an atomic replacement, once they hold more than a few dozen.
 ``core.insurance``
     Typed rows with ``source_table`` and ``insert_date``; appended per load.
 ``quarantine.insurance``
@@ -55,6 +58,8 @@ CORE = "core.insurance"
 QUARANTINE = "quarantine.insurance"
 CHECKS = "anlz.report_checks"
 LOAD_LOG = "stage.load_log"
+# Files a bookkeeping table may gather before it is rewritten as one.
+BOOKKEEPING_MAX_FILES = 32
 STAGED = "staged"
 LOADED = "loaded"
 REFRESHES = "anlz.report_refreshes"
@@ -100,7 +105,7 @@ class EmptyReportError(RuntimeError):
 def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     """Declare the insurance tables; seed an empty core with ``starting_core`` (typed core columns)."""
     wh.create_if_absent(STAGE, STAGE_SCHEMA, partition_by=["load_id"])
-    wh.create_if_absent(LOADED_FILES, LOADED_FILES_SCHEMA, partition_by=["load_id"])
+    wh.create_if_absent(LOADED_FILES, LOADED_FILES_SCHEMA)
     wh.create_if_absent(LOAD_LOG, LOAD_LOG_SCHEMA)
     wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["load_id"])
     for table, schema in REPORT_TABLES.items():
@@ -147,9 +152,10 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: D
     todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates))
     if count == 0:
         return 0
-    record = todo.select("file_path", "generation", "landed_at", F.lit(load_id).alias("load_id"))
+    record = todo.select("file_path", "generation", "landed_at", F.lit(load_id).alias("load_id")).coalesce(1)
     wh.append_once(LOADED_FILES, record, "load_id", load_id)
     stage_recorded(wh, lines, load_id, versions=todo)
+    wh.compact(LOADED_FILES, BOOKKEEPING_MAX_FILES)
     return count
 
 
@@ -202,7 +208,8 @@ def _logged(wh: Warehouse, load_id: str, step: str) -> bool:
 
 def _log(wh: Warehouse, load_id: str, step: str) -> None:
     row = wh.spark.createDataFrame([(load_id, step)], "load_id string, step string")
-    wh.append(LOAD_LOG, row.withColumn("logged_at", F.current_timestamp()))
+    wh.append(LOAD_LOG, row.withColumn("logged_at", F.current_timestamp()).coalesce(1))
+    wh.compact(LOAD_LOG, BOOKKEEPING_MAX_FILES)
 
 
 def staged_lines(wh: Warehouse, load_id: str | None = None) -> DataFrame:

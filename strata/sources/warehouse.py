@@ -111,6 +111,7 @@ class Warehouse:
         """Append ``df`` (columns matched by name) in one distributed write."""
         target = self.read(table).columns
         df.select(*target).write.insertInto(self.name(table))
+        self._refresh(table)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the whole content of ``table`` with ``df``, even when ``df`` is empty.
@@ -122,7 +123,7 @@ class Warehouse:
         folder = f"{self.location(table)}/{uuid.uuid4().hex[:8]}"
         df.select(*target).write.mode("errorifexists").parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.name(table))
+        self._refresh(table)
 
     def has_partition(self, table: str, column: str, value: str) -> bool:
         """Whether ``table`` holds any row with ``column = value`` (a pruned partition read)."""
@@ -154,6 +155,19 @@ class Warehouse:
         self.append(table, df)
         return True
 
+    def compact(self, table: str, max_files: int) -> bool:
+        """Rewrite an unpartitioned ``table`` as one file once it has more than ``max_files`` files.
+
+        Small bookkeeping tables gain a file per append; compacting through
+        :meth:`replace` keeps reads cheap and is as safe as any replacement.
+        Returns whether it rewrote.
+        """
+        current = self.read(table)
+        if len(current.inputFiles()) <= max_files:
+            return False
+        self.replace(table, current.coalesce(1))
+        return True
+
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions of a partitioned ``table`` that ``df`` holds.
 
@@ -166,3 +180,13 @@ class Warehouse:
             .write.option("partitionOverwriteMode", "dynamic")
             .insertInto(self.name(table), overwrite=True)
         )
+        self._refresh(table)
+
+    def _refresh(self, table: str) -> None:
+        """Drop this session's cached file listing of ``table``.
+
+        A write through another session (a micro-batch runs in a clone of the
+        stream's session) refreshes only that session's cache; without this,
+        reads through the warehouse could miss the new files.
+        """
+        self.spark.catalog.refreshTable(self.name(table))

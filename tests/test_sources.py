@@ -97,3 +97,16 @@ def test_core_insert_date_defaults_to_today(spark, scratch):
     )
     row = wh.read(P.CORE).first()
     assert row.insert_date == spark.sql("SELECT current_date() AS d").first().d
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
+    wh = Warehouse.fresh(spark, scratch)
+    wh.create_if_absent("stage.log", layout("x bigint"))
+    for i in range(5):
+        wh.append("stage.log", spark.range(i, i + 1).select(F.col("id").alias("x")))
+    files = len(wh.read("stage.log").inputFiles())
+    assert not wh.compact("stage.log", max_files=files)
+    wh.append("stage.log", spark.range(5, 6).select(F.col("id").alias("x")))
+    assert wh.compact("stage.log", max_files=files)
+    assert len(wh.read("stage.log").inputFiles()) == 1
+    assert sorted(r.x for r in wh.read("stage.log").collect()) == [0, 1, 2, 3, 4, 5]

@@ -14,6 +14,7 @@ from strata.plans import sql_text
 from tests.helpers import duckdb_rows, multiset
 
 HEADER = "age,sex,bmi,children,smoker,region,charges"
+# Made-up landed files.
 FILE_1 = [
     "19,female,27.9,0,yes,southwest,1000.1234567",
     "19,male,30,1,no,southwest,2000.0000001",

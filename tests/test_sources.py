@@ -17,6 +17,7 @@ def write(path, text):
 
 
 def test_csv_exports_keep_blanks_and_layouts(spark, scratch):
+    # Made-up exports.
     header = ",".join(R.RATING_FIELDS)
     write(
         f"{scratch}/a/ratings_1.csv",
@@ -57,6 +58,7 @@ def test_ratings_load_from_csv_exports(spark, scratch):
 
 
 def test_landed_files_skip_header_and_cut_at_tab(spark, scratch):
+    # A made-up landed file.
     write(f"{scratch}/insurance/2024/05/01/p.csv", "age,sex,bmi,children,smoker,region,charges\n19,female,27.9,0,yes,southwest,1000.1\tverified\n\n40,male,30,2,no,northeast,300.5\n")
     values = sorted(r.value for r in read_landed_files(spark, scratch).collect())
     assert "19,female,27.9,0,yes,southwest,1000.1" in values and "40,male,30,2,no,northeast,300.5" in values

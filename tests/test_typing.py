@@ -16,6 +16,7 @@ def typed_ratings(spark, rows):
 
 
 def rec(row_no, **values):
+    """A made-up export record: blank fields except those given."""
     import datetime as dt
 
     base = {c: "" for c in R.RATING_FIELDS}
@@ -83,6 +84,7 @@ def typed_lines(spark, values):
 
 
 def test_insurance_rules(spark):
+    # Made-up policy lines, including deliberately malformed ones.
     out = typed_lines(
         spark,
         [

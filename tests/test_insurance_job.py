@@ -101,3 +101,24 @@ def test_incremental_refresh_equals_a_full_recompute(spark, scratch, small):
     assert multiset(P.combined_reports(wh).collect()) == multiset(duckdb_rows(small, sql_text("insurance_statistics")))
     counted = {r.group_key for r in wh.read(P.TOTALS).where(F.col("report") == P.COUNTED).collect()}
     assert counted == wh.partition_values(P.CORE, "load_id") and len(counted) == 3
+
+
+def test_report_freshness_follows_core(spark, scratch, small):
+    from strata.sources.tables import read_input
+
+    wh = Warehouse.fresh(spark, os.path.join(scratch, "fresh"))
+    seed = read_input(spark, small, "insurance_core")
+    P.prepare(wh, seed)
+    P.refresh_reports(wh)
+    assert all(r.fresh and r.lag_hours == 0 for r in P.report_freshness(wh).collect())
+    # Load the landed files without refreshing: the reports now lag behind core.
+    landed = read_input(spark, small, "insurance_lines").select(*LANDED_LINES_SCHEMA.fieldNames())
+    P.stage_new_files(wh, landed, "new")
+    P.load_core(wh, "new")
+    newest_seed = seed.agg(F.max("insert_date")).first()[0]
+    newest_now = wh.read(P.CORE).agg(F.max("insert_date")).first()[0]
+    expected_lag = (newest_now - newest_seed).days * 24
+    checks = P.report_freshness(wh).collect()
+    assert {r.lag_hours for r in checks} == {expected_lag} and not any(r.fresh for r in checks)
+    P.refresh_reports(wh)
+    assert all(r.fresh for r in P.report_freshness(wh).collect())

@@ -164,9 +164,14 @@ def insurance_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _per_version_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first version: landed_at and its staged, loaded and quarantined line counts.
+
+    The version list is computed and checked once; it drives the staging join
+    and carries the versions that staged nothing (counts of 0).
+    """
     lines = read_input(spark, folder, "insurance_lines")
-    versions = I.first_versions(I.file_versions(lines))
-    typed = I.type_staged(I.stage_rows(lines, broadcast_if_small(versions)))
+    versions = broadcast_if_small(I.first_versions(I.file_versions(lines)))
+    typed = I.type_staged(I.stage_rows(lines, versions))
     counts = typed.groupBy("file_path", "generation").agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(F.col("bad_field").isNull()).alias("loaded"),

@@ -141,3 +141,33 @@ def test_replay_result_keeps_the_starting_core(spark, scratch, small):
     wh = warehouse(spark, scratch, read_input(spark, small, "rating_core"))
     result = P.replay_loads(wh, read_input(spark, small, "rating_rows"))
     assert result.core_after().count() == wh.read(P.CORE).count()
+
+
+def test_failed_run_leaves_core_and_report_as_they_were(spark, scratch, monkeypatch):
+    wh = warehouse(spark, scratch)
+    first = spark.createDataFrame(export("e1.csv", 1, [{"id": "1", "year": "2001", "metacritic_rating": "50"}]), ROWS_SCHEMA)
+    P.run_load(wh, first)
+    before_core = multiset(wh.read(P.CORE).collect())
+    before_report = multiset(wh.read(P.REPORT).collect())
+    second = spark.createDataFrame(export("e2.csv", 2, [{"id": "2", "year": "2002", "metacritic_rating": "90"}]), ROWS_SCHEMA)
+
+    def broken_append(table, df):
+        # Stands in for a storage failure while core is written.
+        raise OSError("storage unavailable")
+
+    monkeypatch.setattr(wh, "append", broken_append)
+    try:
+        P.run_load(wh, second)
+    except OSError:
+        pass
+    assert multiset(wh.read(P.CORE).collect()) == before_core
+    assert multiset(wh.read(P.REPORT).collect()) == before_report
+    # A failure inside a Spark write leaves the table as it was too.
+    failing = second.withColumn("year", F.when(F.col("row_no") == 1, F.raise_error(F.lit("bad input"))).otherwise(F.col("year")))
+    monkeypatch.undo()
+    try:
+        P.run_load(wh, failing)
+    except Exception:
+        pass
+    assert multiset(wh.read(P.CORE).collect()) == before_core
+    assert multiset(wh.read(P.REPORT).collect()) == before_report

@@ -29,6 +29,7 @@ from strata.functions.variant import object_field, record_object
 from strata.operators import ratings as R
 from strata.plans import ratings_replay as RR
 from strata.session import new_run_folder
+from strata.operators.sizing import broadcast_if_small
 from strata.sources.delimited import read_csv_exports
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
@@ -117,13 +118,15 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     once and the starting core is a snapshot of its files, so every write, and
     the returned result, sees the core as it was before the replay.
     """
-    stage = stage_records(latest_export(rating_rows))
+    runs = broadcast_if_small(RR.numbered_exports(rating_rows))
+    last = runs.agg(F.max_by("file_name", "run")).scalar()
+    stage = stage_records(rating_rows.where(F.col("file_name") == last))
     core_before = wh.snapshot(CORE)
     records = materialize(RR.replay(rating_rows, core_before).records, "ratings-replay")
     result = RR.Replay(records, core_before)
     wh.replace(STAGE, stage)
     wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(result.quarantined))
-    wh.replace(REPORT_BY_RUN, RR.reports_by_run(rating_rows, result))
+    wh.replace(REPORT_BY_RUN, RR.reports_by_run(rating_rows, result, runs))
     wh.append(CORE, R.as_core_rows(result.appended))
     wh.replace(REPORT, R.yearly_max_ratings(wh.read(CORE)))
     return result

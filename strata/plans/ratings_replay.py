@@ -95,15 +95,18 @@ def numbered_exports(rating_rows: DataFrame) -> DataFrame:
     return exports.withColumn("run", F.row_number().over(Window.orderBy("received_at", "file_name")))
 
 
-def reports_by_run(rating_rows: DataFrame, result: Replay) -> DataFrame:
+def reports_by_run(rating_rows: DataFrame, result: Replay, runs: DataFrame | None = None) -> DataFrame:
     """The yearly report as it stood after each run: file_name, year and both maxima.
 
     A year enters the report in the first run whose core holds it and stays in
     every later report. Per-(year, run) maxima of the appended rows plus the
     starting core's maxima (run 0) give each run's report through a running
     maximum per year; ``sequence`` lists the runs a year is reported in.
+    ``runs`` is :func:`numbered_exports` when the caller already holds it.
     """
-    runs = broadcast_if_small(numbered_exports(rating_rows).select("file_name", "received_at", "run"))
+    if runs is None:
+        runs = broadcast_if_small(numbered_exports(rating_rows))
+    runs = runs.select("file_name", "received_at", "run")
     last_run = runs.agg(F.max("run")).scalar()
     appended = (
         result.appended.where(F.col("year") != F.lit(0))

@@ -40,6 +40,10 @@ def compare_with_replay(spark, scratch, rows, seed):
     assert multiset(at_once.read(P.CORE).collect()) == multiset(one_by_one.read(P.CORE).collect())
     assert multiset(at_once.read(P.REPORT).collect()) == multiset(one_by_one.read(P.REPORT).collect())
     assert multiset(at_once.read(P.REPORT_BY_RUN).collect()) == multiset(reports)
+    stage = ["file_name", "row_no"]
+    assert multiset(at_once.read(P.STAGE).select(stage).collect()) == multiset(
+        one_by_one.read(P.STAGE).select(stage).collect()
+    )
     quarantine = ["file_name", "row_no", "id_text", "bad_column"]
     assert multiset(at_once.read(P.QUARANTINE).select(quarantine).collect()) == multiset(
         one_by_one.read(P.QUARANTINE).select(quarantine).collect()

@@ -14,6 +14,9 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     Highest critic and user score per known year, rewritten after every run.
 ``anlz.max_ratings_by_run``
     The yearly report as it stood after each run of a replay.
+``anlz.max_ratings_state``
+    Raw yearly maxima (NULL while a year has no score) and the core files
+    already counted in them, so a run reads only the core files added since.
 """
 
 from __future__ import annotations
@@ -40,9 +43,14 @@ CORE = "core.ratings"
 QUARANTINE = "quarantine.ratings"
 REPORT = "anlz.max_ratings"
 REPORT_BY_RUN = "anlz.max_ratings_by_run"
+REPORT_STATE = "anlz.max_ratings_state"
 
 STAGE_SCHEMA = layout("file_name string, received_at timestamp, row_no bigint, all_data variant")
 QUARANTINE_SCHEMA = layout("row_no bigint, id_text string, bad_column string, file_name string")
+# Raw yearly maxima (NULL kept as NULL) and, in rows without a year, the core files counted in them.
+REPORT_STATE_SCHEMA = layout(
+    "year bigint, max_metacritic_raw bigint, max_reviewer_raw bigint, counted_file string"
+)
 REPORT_BY_RUN_SCHEMA = layout(
     "file_name string, year bigint, max_metacritic_rating bigint, max_reviewer_rating bigint"
 )
@@ -54,12 +62,60 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["file_name"])
     wh.create_if_absent(REPORT, R.MAX_RATINGS_SCHEMA)
     wh.create_if_absent(REPORT_BY_RUN, REPORT_BY_RUN_SCHEMA)
+    wh.create_if_absent(REPORT_STATE, REPORT_STATE_SCHEMA)
     if not wh.exists(CORE):
         wh.create_if_absent(CORE, R.CORE_RATINGS_SCHEMA)
         if starting_core is not None:
             wh.append(CORE, starting_core.select(*R.CORE_RATING_COLUMNS))
 
 
+def refresh_report(wh: Warehouse) -> None:
+    """Rewrite the yearly report, reading only the core files not yet counted.
+
+    Core is append-only and its committed files never change, so the raw
+    yearly maxima of the files counted so far stay valid; the new files'
+    maxima are combined with them (a maximum of maxima), and the state and the
+    files counted change in one replacement. The report keeps NULL critic
+    maxima as 0, which is why the state holds the raw values.
+    """
+    state = wh.read(REPORT_STATE)
+    counted = {r.counted_file for r in state.where(F.col("counted_file").isNotNull()).select("counted_file").collect()}
+    pending = sorted(set(wh.read(CORE).inputFiles()) - counted)
+    if pending:
+        added = (
+            wh.spark.read.schema(R.CORE_RATINGS_SCHEMA)
+            .parquet(*pending)
+            .where(F.col("year") != F.lit(0))
+            .groupBy("year")
+            .agg(
+                F.max("metacritic_rating").alias("max_metacritic_raw"),
+                F.max("reviewer_rating").alias("max_reviewer_raw"),
+            )
+        )
+        years = state.where(F.col("counted_file").isNull()).select(*added.columns)
+        combined = added.unionByName(years).groupBy("year").agg(
+            F.max("max_metacritic_raw").alias("max_metacritic_raw"),
+            F.max("max_reviewer_raw").alias("max_reviewer_raw"),
+        ).withColumn("counted_file", F.lit(None).cast("string"))
+        files = wh.spark.createDataFrame([(f,) for f in pending], "counted_file string").select(
+            F.lit(None).cast("bigint").alias("year"),
+            F.lit(None).cast("bigint").alias("max_metacritic_raw"),
+            F.lit(None).cast("bigint").alias("max_reviewer_raw"),
+            "counted_file",
+        )
+        earlier = state.where(F.col("counted_file").isNotNull())
+        wh.replace(REPORT_STATE, combined.unionByName(files).unionByName(earlier))
+    years = wh.read(REPORT_STATE).where(F.col("counted_file").isNull())
+    wh.replace(
+        REPORT,
+        years.select(
+            "year",
+            F.coalesce(F.col("max_metacritic_raw"), F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
+            F.col("max_reviewer_raw").alias("max_reviewer_rating"),
+        ),
+    )
+
+
 def stage_records(records: DataFrame) -> DataFrame:
     """Export records as stage rows: one VARIANT object of the present text fields each."""
     return records.select("file_name", "received_at", "row_no", record_object(*R.RATING_FIELDS).alias("all_data"))
@@ -93,7 +149,8 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     1. Replace the stage with the export's records, in one overwrite.
     2. Type the stage objects; keep records whose id is NULL or not in core.
     3. Quarantine the invalid new records, then append the valid ones to core.
-    4. Rewrite the yearly report from the whole core, also when it is empty.
+    4. Rewrite the yearly report for the whole core, also when it is empty,
+       reading only the core files added since the last run.
 
     The new records are written once before core changes, so steps 3 and 4 see
     the core as it was when the run started. Core and report each change in
@@ -105,7 +162,7 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(fresh))
     new_rows = R.valid_ratings(fresh).select("row_no", *R.CORE_RATING_COLUMNS)
     wh.append(CORE, new_rows)
-    wh.replace(REPORT, R.yearly_max_ratings(wh.read(CORE)))
+    refresh_report(wh)
     return RunResult(new_rows, wh.read(REPORT))
 
 
@@ -128,7 +185,7 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(result.quarantined))
     wh.replace(REPORT_BY_RUN, RR.reports_by_run(rating_rows, result, runs))
     wh.append(CORE, R.as_core_rows(result.appended))
-    wh.replace(REPORT, R.yearly_max_ratings(wh.read(CORE)))
+    refresh_report(wh)
     return result
 
 

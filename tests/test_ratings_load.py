@@ -175,3 +175,18 @@ def test_failed_run_leaves_core_and_report_as_they_were(spark, scratch, monkeypa
         pass
     assert multiset(wh.read(P.CORE).collect()) == before_core
     assert multiset(wh.read(P.REPORT).collect()) == before_report
+
+
+def test_report_combines_new_files_with_raw_maxima(spark, scratch):
+    seed = spark.createDataFrame([(7, "Old", 2001, None, None)], "id bigint, name string, year bigint, metacritic_rating bigint, reviewer_rating bigint")
+    seed = seed.select(*[F.col(c) if c in seed.columns else F.lit(None).cast(f.dataType).alias(c)
+                         for c, f in zip(R.CORE_RATING_COLUMNS, R.CORE_RATINGS_SCHEMA.fields)])
+    wh = warehouse(spark, scratch, seed)
+    P.refresh_report(wh)
+    assert [tuple(r) for r in wh.read(P.REPORT).collect()] == [(2001, 0, None)]
+    # A new, negative critic score: the maximum of a year that had none is that score, not 0.
+    run = spark.createDataFrame(export("e.csv", 1, [{"id": "8", "year": "2001", "metacritic_rating": "-5"}]), ROWS_SCHEMA)
+    P.run_load(wh, run)
+    assert [tuple(r) for r in wh.read(P.REPORT).collect()] == [(2001, -5, 0)]
+    counted = {r.counted_file for r in wh.read(P.REPORT_STATE).where("counted_file IS NOT NULL").collect()}
+    assert counted == set(wh.read(P.CORE).inputFiles())

@@ -15,3 +15,16 @@ def test_null_keys_keep_join_semantics_and_spread(spark):
     plan = outer._jdf.queryExecution().executedPlan().toString()
     # The salt must stay a join key: NULL keys then hash to many partitions, not one.
     assert "_null_key_salt" in plan.split("Join", 1)[1].split("\n", 1)[0]
+
+
+def test_staging_never_shuffles_the_lines(spark, small):
+    from strata.operators import insurance as I
+    from strata.sources.tables import read_input
+
+    staged = I.ingest_lines(read_input(spark, small, "insurance_lines"))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    # The checked version list is broadcast; the lines go from the scan to the join without an exchange.
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+    # The header filter reaches the Parquet scan.
+    assert "GreaterThan(line_no,1)" in plan

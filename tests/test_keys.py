@@ -28,3 +28,13 @@ def test_staging_never_shuffles_the_lines(spark, small):
     assert "Exchange hashpartitioning" not in plan
     # The header filter reaches the Parquet scan.
     assert "GreaterThan(line_no,1)" in plan
+
+
+def test_reports_filter_at_the_scan_and_aggregate_before_the_shuffle(spark, small):
+    from strata.operators import reports as REP
+    from strata.sources.tables import read_input
+
+    plan = REP.smokers_by_region(read_input(spark, small, "insurance_core"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(smoker,yes)" in plan
+    assert "partial_count" in plan
+    assert "ReadSchema: struct<smoker:string,region:string>" in plan

@@ -112,3 +112,15 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert wh.compact("stage.log", max_files=files)
     assert len(wh.read("stage.log").inputFiles()) == 1
     assert sorted(r.x for r in wh.read("stage.log").collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_snapshot_ignores_later_appends(spark, scratch):
+    wh = Warehouse.fresh(spark, scratch)
+    wh.create_if_absent("core.t", layout("x bigint"))
+    empty = wh.snapshot("core.t")
+    wh.append("core.t", spark.range(2).select(F.col("id").alias("x")))
+    taken = wh.snapshot("core.t")
+    wh.append("core.t", spark.range(2, 5).select(F.col("id").alias("x")))
+    assert empty.count() == 0 and empty.columns == ["x"]
+    assert sorted(r.x for r in taken.collect()) == [0, 1]
+    assert wh.read("core.t").count() == 5

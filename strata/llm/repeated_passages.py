@@ -8,7 +8,7 @@ and three passes go over the shards:
    several documents confirm where text recurs.
 2. Each shard gets the recurring phrases that occur in it, compiled into an
    Aho-Corasick automaton, and streams its documents through it. The windows
-   around the places found are described by 128-bit numbers.
+   that picked a phrase found there are described by 128-bit numbers.
 3. Each shard gets the windows that also start in an earlier document of any
    shard, and its documents lose the words that these windows cover.
 
@@ -69,10 +69,16 @@ def _slide(values: np.ndarray, size: int, combine) -> np.ndarray:
     return combine(values[rest:], values[:-rest]) if rest else values
 
 
-def _picked(hashes: np.ndarray, per_window: int) -> np.ndarray:
-    """The places of phrases that have the lowest hash of some window."""
+def _ranked(hasher: Hasher, codes: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every phrase, and the lowest one in each window."""
+    hashes = hasher.runs(codes, phrase)
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    lowest = _slide(hashes, per_window, np.minimum)
+    return hashes, _slide(hashes, window - phrase + 1, np.minimum)
+
+
+def _picked(hashes: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The places of phrases that have the lowest hash of some window."""
+    per_window = len(hashes) - len(lowest) + 1
     around = np.pad(lowest, per_window - 1)
     return np.flatnonzero(_slide(around, per_window, np.maximum) == hashes)
 
@@ -91,7 +97,7 @@ def _phrases(window: int, phrase: int):
         last: dict[bytes, int] = {}
         for doc_id, words in _rows(shard):
             if len(words) >= window:
-                for at in _picked(hasher.runs(hasher.codes(words), phrase), window - phrase + 1).tolist():
+                for at in _picked(*_ranked(hasher, hasher.codes(words), window, phrase)).tolist():
                     text = b" ".join(words[at : at + phrase])
                     first[text] = min(doc_id, first.get(text, doc_id))
                     last[text] = max(doc_id, last.get(text, doc_id))
@@ -123,11 +129,9 @@ def _windows(window: int, phrase: int):
                     continue
                 spaces = np.cumsum(np.fromiter(map(len, words), "i8", len(words)) + 1)  # the space after each word
                 at = np.searchsorted(spaces, ends) - phrase + 1
-                edges = np.zeros(len(words) + 1, "i8")
-                np.add.at(edges, np.maximum(at - (window - phrase), 0), 1)
-                np.add.at(edges, at + 1, -1)
-                places = np.flatnonzero(np.cumsum(edges)[: len(words) - window + 1])
                 codes = hasher.codes(words)
+                hashes, lowest = _ranked(hasher, codes, window, phrase)
+                places = np.flatnonzero(np.isin(lowest, hashes[at]))
                 one, two = (hasher.runs(codes, window, base)[places] for base in (0, 1))
                 found.append((one.view("i8"), two.view("i8"), np.full(len(places), doc_id)))
         if not found:

@@ -115,7 +115,7 @@ def find_passages(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items"),
             F.count("*").alias("rows"),
         )
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows") / len(parts))))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("rows") / len(parts)).cast("int"))))
         .select("doc_id", "n_words", join_ranges("hits").alias("hits"), "items")
     )
 

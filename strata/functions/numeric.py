@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_numeric_text(text: Column) -> Column:

@@ -45,20 +45,21 @@ def core_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
-# Relative standard deviation of the distinct-id estimate (about 1%).
-DISTINCT_IDS_RSD = 0.01
+# The distinct-id sketch has 2^16 buckets, for a standard error of 0.4%.
+DISTINCT_IDS_LOG_BUCKETS = 16
 
 
 def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate count of distinct game ids in the ratings core and all exports.
 
-    A HyperLogLog++ sketch per partition is merged into one estimate, so the
+    A HyperLogLog sketch per partition is merged into one estimate, so the
     ids are never shuffled or collected.
     """
     core_ids = read_input(spark, folder, "rating_core").select("id")
     export_ids = read_input(spark, folder, "rating_rows").select(to_long(F.col("id")).alias("id"))
     ids = core_ids.unionByName(export_ids).where(F.col("id").isNotNull())
-    return ids.agg(F.approx_count_distinct("id", DISTINCT_IDS_RSD).cast("bigint").alias("distinct_ids"))
+    sketch = F.hll_sketch_agg("id", DISTINCT_IDS_LOG_BUCKETS)
+    return ids.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("distinct_ids"))
 
 
 def ratings_core_key_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     One row per file version taken by a load, recorded before its lines are
     staged (landed_at is NULL when the load was driven by a notice); a path
     found here is never loaded again, whatever later versions of it contain.
+``stage.waiting_files``
+    Announced file versions whose lines have not been seen yet.
 ``stage.load_log``
     One row per finished step of a load (staged, loaded into core); a run
     first completes every load whose log is incomplete.
@@ -36,7 +38,6 @@ committed files are never rewritten, which lets a file stream follow core.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,7 @@ from strata.sources.warehouse import Warehouse
 
 STAGE = "stage.insurance"
 LOADED_FILES = "stage.loaded_files"
+WAITING = "stage.waiting_files"
 CORE = "core.insurance"
 QUARANTINE = "quarantine.insurance"
 CHECKS = "anlz.report_checks"
@@ -73,6 +75,7 @@ STAGE_SCHEMA = layout(
     "file_path string, generation bigint, line_no bigint, landed_at timestamp, all_data variant, load_id string"
 )
 LOADED_FILES_SCHEMA = layout("file_path string, generation bigint, landed_at timestamp, load_id string")
+WAITING_SCHEMA = layout("file_path string, generation bigint, landed_at timestamp")
 LOAD_LOG_SCHEMA = layout("load_id string, step string, logged_at timestamp")
 CORE_SCHEMA = layout(
     "file_path string, line_no bigint, age bigint, sex string, bmi decimal(9,4), children bigint, "
@@ -107,6 +110,7 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     """Declare the insurance tables; seed an empty core with ``starting_core`` (typed core columns)."""
     wh.create_if_absent(STAGE, STAGE_SCHEMA, partition_by=["load_id"])
     wh.create_if_absent(LOADED_FILES, LOADED_FILES_SCHEMA)
+    wh.create_if_absent(WAITING, WAITING_SCHEMA)
     wh.create_if_absent(LOAD_LOG, LOAD_LOG_SCHEMA)
     wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["load_id"])
     for table, schema in REPORT_TABLES.items():
@@ -126,22 +130,42 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
             wh.append(CORE, seed)
 
 
-def versions_to_load(wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None) -> DataFrame:
+def versions_to_load(
+    wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None, more_lines: bool = False
+) -> DataFrame:
     """Versions to stage: ``candidates`` (default: each path's first version in ``lines``)
     whose path no earlier load has staged.
 
+    With ``more_lines``, a version that an earlier load took is selected again,
+    as the rest of its lines may have come; other versions of its path are not.
     Loads recorded under ``load_id`` itself are not counted, so a retried load
     selects the same versions again.
     """
-    loaded = wh.read(LOADED_FILES).where(F.col("load_id") != F.lit(load_id)).select("file_path")
+    loaded = wh.read(LOADED_FILES).where(F.col("load_id") != F.lit(load_id))
+    loaded = loaded.select(F.col("file_path").alias("loaded_path"), F.col("generation").alias("loaded_generation"))
     if candidates is None:
         candidates = I.first_versions(I.file_versions(lines))
-    return candidates.join(loaded, on="file_path", how="left_anti")
+    taken = F.col("file_path") == F.col("loaded_path")
+    if more_lines:
+        taken = taken & (F.col("generation") != F.col("loaded_generation"))
+    return candidates.join(loaded, taken, how="left_anti")
+
+
+def with_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Those of the ``versions`` (a checked side) that have any line in ``lines``."""
+    keys = ["file_path", "generation"]
+    present = lines.select(*keys).join(versions.select(*keys), keys, "left_semi").distinct()
+    return versions.join(present, keys, "left_semi")
 
 
-def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None) -> int:
+def stage_new_files(
+    wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None, more_lines: bool = False
+) -> int:
     """Stage the lines of every version :func:`versions_to_load` selects; return how many versions.
 
+    With ``more_lines``, versions that an earlier load took add the lines that
+    are not staged yet.
+
     The version list (one row per file) is written once and broadcast when
     its checked size allows, so the lines are never shuffled. It is recorded
     in ``stage.loaded_files`` before any line is staged: from then on no other
@@ -150,16 +174,29 @@ def stage_new_files(wh: Warehouse, lines: DataFrame, load_id: str, candidates: D
     """
     if _logged(wh, load_id, STAGED):
         return wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)).count()
-    todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates))
+    todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates, more_lines))
     if count == 0:
         return 0
     record = todo.select("file_path", "generation", "landed_at", F.lit(load_id).alias("load_id")).coalesce(1)
     wh.append_once(LOADED_FILES, record, "load_id", load_id)
+    if more_lines:
+        lines = _not_staged(wh, lines, load_id, todo)
     stage_recorded(wh, lines, load_id, versions=todo)
     wh.compact(LOADED_FILES, BOOKKEEPING_MAX_FILES)
     return count
 
 
+def _not_staged(wh: Warehouse, lines: DataFrame, load_id: str, versions: DataFrame) -> DataFrame:
+    """``lines`` without those that earlier loads staged of these ``versions``."""
+    keys = ["file_path", "generation"]
+    earlier = wh.read(LOADED_FILES).where(F.col("load_id") != F.lit(load_id)).join(versions.select(*keys), keys, "left_semi")
+    begun, count = checked_side(earlier.select(*keys).distinct())
+    if count == 0:
+        return lines
+    staged = wh.read(STAGE).where(F.col("load_id") != F.lit(load_id)).select(*keys, "line_no").join(begun, keys, "left_semi")
+    return lines.join(staged, [*keys, "line_no"], "left_anti")
+
+
 def stage_recorded(wh: Warehouse, lines: DataFrame, load_id: str, versions: DataFrame | None = None) -> None:
     """Stage the lines of the versions recorded under ``load_id``, then log the step.
 
@@ -240,15 +277,17 @@ def load_core(wh: Warehouse, load_id: str) -> None:
     _log(wh, load_id, LOADED)
 
 
-def refresh_reports(wh: Warehouse) -> None:
-    """Bring the three reports up to date with core and log what each refresh covered.
+def refresh_reports(wh: Warehouse, tables: tuple[str, ...] = tuple(REPORT_TABLES)) -> None:
+    """Bring the reports stored in ``tables`` up to date with core and log what each refresh covered.
+
+    Other reports and their log entries stay as they are.
 
     The per-group totals of all three reports are kept in ``anlz.report_totals``
     together with the ids of the core loads already counted in them. A refresh
     aggregates only the core partitions not yet counted (partition pruning
     skips the rest), adds those totals to the stored ones (counts, exact sums
     and maxima all combine), and replaces the totals and the loads counted in
-    one write, so a stopped refresh never counts a load twice. The three
+    one write, so a stopped refresh never counts a load twice. The
     reports are then rewritten from the small totals, concurrently.
     """
     counted = {r.group_key for r in wh.read(TOTALS).where(F.col("report") == F.lit(COUNTED)).collect()}
@@ -277,11 +316,8 @@ def refresh_reports(wh: Warehouse) -> None:
     try:
         smokers, obesity, payments = REP.split_totals(totals)
         with ThreadPoolExecutor(max_workers=3) as pool:
-            done = [
-                pool.submit(wh.replace, REP.SMOKERS_REPORT, smokers),
-                pool.submit(wh.replace, REP.OBESITY_REPORT, obesity),
-                pool.submit(wh.replace, REP.PAYMENTS_REPORT, payments),
-            ]
+            content = {REP.SMOKERS_REPORT: smokers, REP.OBESITY_REPORT: obesity, REP.PAYMENTS_REPORT: payments}
+            done = [pool.submit(wh.replace, table, content[table]) for table in tables]
             for future in done:
                 future.result()
         # One row per report: its group count, rows counted and newest date covered.
@@ -304,11 +340,14 @@ def refresh_reports(wh: Warehouse) -> None:
     log = [
         (table, summary[report].groups if report in summary else 0, core_rows, newest)
         for report, table in _REPORT_NAMES.items()
+        if table in tables
     ]
     rows = wh.spark.createDataFrame(
         log, "report_name string, report_rows bigint, core_rows bigint, core_newest_insert_date date"
     )
-    wh.replace(REFRESHES, rows.withColumn("refreshed_at", F.current_timestamp()))
+    rows = rows.withColumn("refreshed_at", F.current_timestamp())
+    others = wh.read(REFRESHES).where(~F.col("report_name").isin(*tables))
+    wh.replace(REFRESHES, rows.unionByName(others))
 
 
 _REPORT_NAMES = {REP.SMOKERS: REP.SMOKERS_REPORT, REP.OBESITY: REP.OBESITY_REPORT, REP.PAYMENTS: REP.PAYMENTS_REPORT}
@@ -342,23 +381,13 @@ def run_job(
     wh: Warehouse,
     lines: DataFrame,
     load_id: str | None = None,
-    landed_within: timedelta | None = None,
 ) -> DataFrame:
     """The whole insurance job: finish any interrupted load, stage new files, load core,
     refresh and check the reports.
 
-    With ``landed_within``, new files are looked for only among lines that
-    landed at most that long before the newest landing already recorded; the
-    filter reaches the Parquet scan, so a run reads recent data instead of
-    the whole landing history. Paths loaded earlier stay excluded by the
-    loaded-file record either way; the margin only has to cover files whose
-    landing time is recorded out of order.
-
     Returns the three reports in one layout (report, group_key, people, ins_pays).
     """
     finish_interrupted_loads(wh, lines)
-    if landed_within is not None:
-        lines = recent_lines(wh, lines, landed_within)
     if load_id is None:
         todo = materialize(versions_to_load(wh, lines, "-"), "versions")
         load_id = load_id_for(todo)
@@ -372,14 +401,6 @@ def run_job(
     return combined_reports(wh)
 
 
-def recent_lines(wh: Warehouse, lines: DataFrame, margin: timedelta) -> DataFrame:
-    """Lines landed no earlier than ``margin`` before the newest recorded landing (all lines if none)."""
-    newest = wh.read(LOADED_FILES).agg(F.max("landed_at")).first()[0]
-    if newest is None:
-        return lines
-    return lines.where(F.col("landed_at") >= F.lit(newest - margin))
-
-
 def combined_reports(wh: Warehouse) -> DataFrame:
     return REP.combined_reports(
         wh.read(REP.SMOKERS_REPORT), wh.read(REP.OBESITY_REPORT), wh.read(REP.PAYMENTS_REPORT)
@@ -483,11 +504,13 @@ def report_freshness(wh: Warehouse) -> DataFrame:
 
     lag_hours is the newest core ``insert_date`` minus the newest one the
     report's last refresh covered, in hours; fresh is true when it is within
-    the 24-hour target. A report never refreshed has no row and is not fresh.
+    the 24-hour target. There is a row for each of the three reports: one that
+    was never refreshed, or from an empty core that has rows now, is not fresh.
     """
     newest = wh.read(CORE).agg(F.max("insert_date")).scalar()
     lag = (F.unix_date(newest) - F.unix_date(F.col("core_newest_insert_date"))) * F.lit(24)
-    return wh.read(REFRESHES).select(
+    names = wh.spark.createDataFrame([(table,) for table in REPORT_TABLES], "report_name string")
+    return names.join(wh.read(REFRESHES), "report_name", "left").select(
         "report_name",
         "refreshed_at",
         "report_rows",
@@ -495,10 +518,23 @@ def report_freshness(wh: Warehouse) -> DataFrame:
         "core_newest_insert_date",
         newest.alias("core_newest_now"),
         lag.cast("bigint").alias("lag_hours"),
-        (F.coalesce(lag, F.lit(0)) <= F.lit(REPORT_LAG_HOURS)).alias("fresh"),
+        F.coalesce(lag <= F.lit(REPORT_LAG_HOURS), newest.isNull() & F.col("refreshed_at").isNotNull()).alias("fresh"),
     )
 
 
+def insurance_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The three stored reports after new files were loaded and only the obesity report was refreshed.
+
+    The other two still show core as it was before the load.
+    """
+    wh = _warehouse(spark, "insurance-refresh", read_input(spark, folder, "insurance_core"))
+    refresh_reports(wh)
+    stage_new_files(wh, read_input(spark, folder, "insurance_lines"), "new-files")
+    load_core(wh, "new-files")
+    refresh_reports(wh, (REP.OBESITY_REPORT,))
+    return combined_reports(wh)
+
+
 def unannounced_versions(lines: DataFrame, notices: DataFrame) -> DataFrame:
     """First versions of paths that no finalize notice announced (same path and generation)."""
     announced = N.finalize_notices(notices).select(

@@ -12,7 +12,6 @@ old content readable.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,13 +130,8 @@ class Warehouse:
         return bool(self.read(table).where(F.col(column) == F.lit(value)).limit(1).count())
 
     def partition_values(self, table: str, column: str) -> set[str]:
-        """Values of the partition column ``column`` that have files, from the file listing only."""
-        marker = f"/{column}="
-        values = set()
-        for path in self.read(table).inputFiles():
-            if marker in path:
-                values.add(unquote(path.split(marker, 1)[1].split("/", 1)[0]))
-        return values
+        """Values of the partition column ``column`` that have rows; no other column is read."""
+        return {row[0] for row in self.read(table).select(column).distinct().collect()}
 
     def has_rows(self, table: str) -> bool:
         return bool(self.read(table).limit(1).count())

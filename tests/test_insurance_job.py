@@ -94,10 +94,10 @@ def test_incremental_refresh_equals_a_full_recompute(spark, scratch, small):
     landed = read_input(spark, small, "insurance_lines").select(*LANDED_LINES_SCHEMA.fieldNames())
     cutoff = F.lit("2023-12-01T00:00:00Z").cast("timestamp")
     P.run_job(wh, landed.where(F.col("landed_at") < cutoff))
-    P.run_job(wh, landed, landed_within=dt.timedelta(days=7))
+    P.run_job(wh, landed, load_id="2024-01-02T00:00 50% done")
     full = REP.combined_reports(*REP.split_totals(REP.report_totals(wh.read(P.CORE))))
     assert multiset(P.combined_reports(wh).collect()) == multiset(full.collect())
-    # Two windowed runs end where one run over everything ends.
+    # Two runs end where one run over everything ends.
     assert multiset(P.combined_reports(wh).collect()) == multiset(duckdb_rows(small, sql_text("insurance_statistics")))
     counted = {r.group_key for r in wh.read(P.TOTALS).where(F.col("report") == P.COUNTED).collect()}
     assert counted == wh.partition_values(P.CORE, "load_id") and len(counted) == 3
@@ -122,3 +122,28 @@ def test_report_freshness_follows_core(spark, scratch, small):
     assert {r.lag_hours for r in checks} == {expected_lag} and not any(r.fresh for r in checks)
     P.refresh_reports(wh)
     assert all(r.fresh for r in P.report_freshness(wh).collect())
+
+
+def test_reports_of_an_empty_core_or_never_refreshed_are_not_fresh(spark, scratch, small):
+    from strata.sources.tables import read_input
+
+    wh = Warehouse.fresh(spark, os.path.join(scratch, "stale"))
+    P.prepare(wh)
+    assert [r.fresh for r in P.report_freshness(wh).collect()] == [False] * 3
+    P.refresh_reports(wh)
+    assert [r.fresh for r in P.report_freshness(wh).collect()] == [True] * 3
+    P.stage_new_files(wh, read_input(spark, small, "insurance_lines"), "first")
+    P.load_core(wh, "first")
+    assert [r.fresh for r in P.report_freshness(wh).collect()] == [False] * 3
+
+
+def test_one_report_is_refreshed_by_name(spark, small):
+    from strata.sources.tables import read_input
+    from strata.operators import reports as REP
+
+    by_report = lambda rows, keep: multiset(r for r in rows if (r.report == "obesity_people") == keep)
+    found = P.insurance_refresh_report(spark, small).collect()
+    before = REP.split_totals(REP.report_totals(read_input(spark, small, "insurance_core")))
+    assert by_report(found, False) == by_report(REP.combined_reports(*before).collect(), False)
+    assert by_report(found, True) == by_report(P.insurance_statistics(spark, small).collect(), True)
+    assert by_report(found, True) != by_report(REP.combined_reports(*before).collect(), True)

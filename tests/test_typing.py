@@ -3,7 +3,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.functions.numeric import to_decimal, to_long
 from strata.operators import insurance as I
 from strata.operators import ratings as R
 
@@ -125,3 +127,9 @@ def test_stage_value_cut_at_first_tab(spark):
     lines = spark.createDataFrame(rows, "file_path string, generation bigint, landed_at timestamp, line_no bigint, line string")
     staged = sorted((r.line_no, r.value, r.generation) for r in I.ingest_lines(lines).collect())
     assert staged == [(2, "1,m,2,3,no,x,4", 1), (4, "1,m,2,3,no,x,4", 1), (5, "1,m,2,3,no,x,4", 1)]
+
+
+def test_text_with_a_line_break_is_not_numeric(spark):
+    texts = ["12", "12\n", "12\r", "12\r\n", "12.5\n", "\n12"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_long(F.col("t")), to_decimal(F.col("t"), 9, 2))
+    assert [tuple(v is not None for v in row) for row in rows.collect()] == [(True, True)] + [(False, False)] * 5

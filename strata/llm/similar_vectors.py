@@ -216,9 +216,12 @@ def link_vectors(embeddings: DataFrame, least: float, shard_vectors: int = SHARD
     dealt = (
         usable.join(counts, ["label", "size"]).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
     ).select("label", "size", "shards", "shard", "vec_id", "vector")
+    # A shard is little data and much work: a fixed number keeps small partitions apart.
+    tasks = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = dict(usable.dtypes)["label"]
     graphs = (
-        dealt.groupBy("label", "size", "shard")
+        dealt.repartition(tasks, "label", "size", "shard")
+        .groupBy("label", "size", "shard")
         .applyInArrow(_build(least), f"label {kind}, size int, shard int, graph binary")
         .checkpoint()
     )

@@ -8,7 +8,7 @@ and three passes go over the shards:
    several documents confirm where text recurs.
 2. Each shard gets the recurring phrases that occur in it, compiled into an
    Aho-Corasick automaton, and streams its documents through it. The windows
-   that picked a phrase found there are described by 128-bit numbers.
+   that picked a phrase found there are described by numbers of 96 bits.
 3. Each shard gets the windows that also start in an earlier document of any
    shard, and its documents lose the words that these windows cover.
 
@@ -33,6 +33,7 @@ PHRASE_WORDS = 10
 SHARD_BYTES = 8 * 1024 * 1024
 REMEMBERED_WORDS = 400_000
 LAST = np.iinfo("i8").max
+HALF = np.uint64(32)
 
 
 class Hasher:
@@ -133,7 +134,7 @@ def _windows(window: int, phrase: int):
                 hashes, lowest = _ranked(hasher, codes, window, phrase)
                 places = np.flatnonzero(np.isin(lowest, hashes[at]))
                 one, two = (hasher.runs(codes, window, base)[places] for base in (0, 1))
-                found.append((one.view("i8"), two.view("i8"), np.full(len(places), doc_id)))
+                found.append((one.view("i8"), (two >> HALF).view("i8"), np.full(len(places), doc_id)))
         if not found:
             return pa.table([pa.array([], pa.int64())] * 5, ["shard", "one", "two", "first_doc", "last_doc"])
         one, two, ids = map(np.concatenate, zip(*found))
@@ -142,6 +143,8 @@ def _windows(window: int, phrase: int):
         new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
         starts = np.flatnonzero(new)
         last = np.append(starts[1:], len(ids)) - 1
+        by_id = np.argsort(ids[starts], kind="stable")  # neighbouring rows with like ids compress well
+        starts, last = starts[by_id], last[by_id]
         number = np.full(len(starts), shard.column("shard")[0].as_py())
         return pa.table(
             [number, one[starts], two[starts], ids[starts], ids[last]],
@@ -166,7 +169,7 @@ def _removal(window: int):
                 at = np.minimum(np.searchsorted(one, own), len(one) - 1)
                 hits = np.flatnonzero((one[at] == own) & (first[at] < doc_id))
                 if len(hits):
-                    hits = hits[two[at[hits]] == hasher.runs(codes, window, 1).view("i8")[hits]]
+                    hits = hits[two[at[hits]] == (hasher.runs(codes, window, 1) >> HALF).view("i8")[hits]]
                     edges = np.zeros(count + 1, "i8")
                     edges[hits] += 1
                     edges[hits + window] -= 1

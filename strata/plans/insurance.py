@@ -107,7 +107,7 @@ class EmptyReportError(RuntimeError):
 
 
 def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
-    """Declare the insurance tables; seed an empty core with ``starting_core`` (typed core columns)."""
+    """Declare the insurance tables; a core never stored before starts with ``starting_core`` (typed core columns)."""
     wh.create_if_absent(STAGE, STAGE_SCHEMA, partition_by=["load_id"])
     wh.create_if_absent(LOADED_FILES, LOADED_FILES_SCHEMA)
     wh.create_if_absent(WAITING, WAITING_SCHEMA)
@@ -118,16 +118,17 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     wh.create_if_absent(CHECKS, CHECKS_SCHEMA)
     wh.create_if_absent(REFRESHES, REFRESHES_SCHEMA)
     wh.create_if_absent(TOTALS, TOTALS_SCHEMA)
-    if not wh.exists(CORE):
-        wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"], defaults={"insert_date": "current_date()"})
-        if starting_core is not None:
-            seed = starting_core.select(
-                F.lit(None).cast("string").alias("file_path"),
-                F.lit(None).cast("bigint").alias("line_no"),
-                *I.CORE_INSURANCE_COLUMNS,
-                F.lit(SEED_LOAD_ID).alias("load_id"),
-            )
-            wh.append(CORE, seed)
+    seed = None
+    if starting_core is not None:
+        seed = starting_core.select(
+            F.lit(None).cast("string").alias("file_path"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            *I.CORE_INSURANCE_COLUMNS,
+            F.lit(SEED_LOAD_ID).alias("load_id"),
+        )
+    wh.create_if_absent(
+        CORE, CORE_SCHEMA, partition_by=["load_id"], defaults={"insert_date": "current_date()"}, initial=seed
+    )
 
 
 def versions_to_load(

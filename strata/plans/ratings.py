@@ -6,25 +6,24 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     The latest export, one VARIANT object of text fields per record, plus the
     record's file name, row number and arrival time. Each run replaces it.
 ``core.ratings``
-    Typed rows with ``source_table`` and ``insert_date``; only ever appended.
+    Typed rows with ``source_table`` and ``insert_date``; only ever appended,
+    each run into the partition of its own ``load_id``.
 ``quarantine.ratings``
-    Invalid new records with the first failing column, partitioned by export
-    so that a retried run rewrites its own rows instead of adding copies.
+    Invalid new records with the first failing column, partitioned likewise.
 ``anlz.max_ratings``
     Highest critic and user score per known year, rewritten after every run.
 ``anlz.max_ratings_by_run``
     The yearly report as it stood after each run of a replay.
-``anlz.max_ratings_state``
-    Raw yearly maxima (NULL while a year has no score) and the core files
-    already counted in them, so a run reads only the core files added since.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.dates import utc_date
 from strata.functions.schemas import layout
@@ -33,7 +32,7 @@ from strata.operators import ratings as R
 from strata.plans import ratings_replay as RR
 from strata.session import new_run_folder
 from strata.operators.sizing import broadcast_if_small
-from strata.sources.delimited import read_csv_exports
+from strata.sources.delimited import list_exports, read_csv_exports
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
 from strata.sources.warehouse import Warehouse
@@ -43,77 +42,26 @@ CORE = "core.ratings"
 QUARANTINE = "quarantine.ratings"
 REPORT = "anlz.max_ratings"
 REPORT_BY_RUN = "anlz.max_ratings_by_run"
-REPORT_STATE = "anlz.max_ratings_state"
+SEED_LOAD_ID = "seed"
 
 STAGE_SCHEMA = layout("file_name string, received_at timestamp, row_no bigint, all_data variant")
-QUARANTINE_SCHEMA = layout("row_no bigint, id_text string, bad_column string, file_name string")
-# Raw yearly maxima (NULL kept as NULL) and, in rows without a year, the core files counted in them.
-REPORT_STATE_SCHEMA = layout(
-    "year bigint, max_metacritic_raw bigint, max_reviewer_raw bigint, counted_file string"
-)
+CORE_SCHEMA = StructType([*R.CORE_RATINGS_SCHEMA.fields, StructField("load_id", StringType())])
+QUARANTINE_SCHEMA = layout("row_no bigint, id_text string, bad_column string, file_name string, load_id string")
 REPORT_BY_RUN_SCHEMA = layout(
     "file_name string, year bigint, max_metacritic_rating bigint, max_reviewer_rating bigint"
 )
 
 
 def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
-    """Declare the ratings tables; seed an empty core with ``starting_core``."""
+    """Declare the ratings tables; a core never stored before starts with ``starting_core``."""
     wh.create_if_absent(STAGE, STAGE_SCHEMA)
-    wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["file_name"])
+    wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["load_id"])
     wh.create_if_absent(REPORT, R.MAX_RATINGS_SCHEMA)
     wh.create_if_absent(REPORT_BY_RUN, REPORT_BY_RUN_SCHEMA)
-    wh.create_if_absent(REPORT_STATE, REPORT_STATE_SCHEMA)
-    if not wh.exists(CORE):
-        wh.create_if_absent(CORE, R.CORE_RATINGS_SCHEMA)
-        if starting_core is not None:
-            wh.append(CORE, starting_core.select(*R.CORE_RATING_COLUMNS))
-
-
-def refresh_report(wh: Warehouse) -> None:
-    """Rewrite the yearly report, reading only the core files not yet counted.
-
-    Core is append-only and its committed files never change, so the raw
-    yearly maxima of the files counted so far stay valid; the new files'
-    maxima are combined with them (a maximum of maxima), and the state and the
-    files counted change in one replacement. The report keeps NULL critic
-    maxima as 0, which is why the state holds the raw values.
-    """
-    state = wh.read(REPORT_STATE)
-    counted = {r.counted_file for r in state.where(F.col("counted_file").isNotNull()).select("counted_file").collect()}
-    pending = sorted(set(wh.read(CORE).inputFiles()) - counted)
-    if pending:
-        added = (
-            wh.spark.read.schema(R.CORE_RATINGS_SCHEMA)
-            .parquet(*pending)
-            .where(F.col("year") != F.lit(0))
-            .groupBy("year")
-            .agg(
-                F.max("metacritic_rating").alias("max_metacritic_raw"),
-                F.max("reviewer_rating").alias("max_reviewer_raw"),
-            )
-        )
-        years = state.where(F.col("counted_file").isNull()).select(*added.columns)
-        combined = added.unionByName(years).groupBy("year").agg(
-            F.max("max_metacritic_raw").alias("max_metacritic_raw"),
-            F.max("max_reviewer_raw").alias("max_reviewer_raw"),
-        ).withColumn("counted_file", F.lit(None).cast("string"))
-        files = wh.spark.createDataFrame([(f,) for f in pending], "counted_file string").select(
-            F.lit(None).cast("bigint").alias("year"),
-            F.lit(None).cast("bigint").alias("max_metacritic_raw"),
-            F.lit(None).cast("bigint").alias("max_reviewer_raw"),
-            "counted_file",
-        )
-        earlier = state.where(F.col("counted_file").isNotNull())
-        wh.replace(REPORT_STATE, combined.unionByName(files).unionByName(earlier))
-    years = wh.read(REPORT_STATE).where(F.col("counted_file").isNull())
-    wh.replace(
-        REPORT,
-        years.select(
-            "year",
-            F.coalesce(F.col("max_metacritic_raw"), F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
-            F.col("max_reviewer_raw").alias("max_reviewer_rating"),
-        ),
-    )
+    seed = None
+    if starting_core is not None:
+        seed = R.as_core_rows(starting_core).withColumn("load_id", F.lit(SEED_LOAD_ID))
+    wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"], initial=seed)
 
 
 def stage_records(records: DataFrame) -> DataFrame:
@@ -143,27 +91,56 @@ class RunResult:
     report: DataFrame
 
 
+def _new_load_id() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
+def _change_tables(wh: Warehouse, load_id: str, new_records: DataFrame) -> None:
+    """Add a run's new records to the quarantine and core and rewrite the yearly report: all or nothing.
+
+    The report of the coming core is written first. Then the rows are
+    appended and the report is switched to; if any of that fails, the rows are
+    taken back before the error is passed on. ``new_records`` must be written
+    already, so that they don't depend on core.
+    """
+    valid = R.as_core_rows(R.valid_ratings(new_records))
+    core = R.as_core_rows(wh.read(CORE))
+    report = wh.write_replacement(REPORT, R.yearly_max_ratings(core.unionByName(valid)))
+    try:
+        wh.append(QUARANTINE, R.quarantine_rows(new_records).withColumn("load_id", F.lit(load_id)))
+        wh.append(CORE, valid.withColumn("load_id", F.lit(load_id)))
+        wh.publish(REPORT, report)
+    except BaseException:
+        wh.take_back(CORE, "load_id", load_id)
+        wh.take_back(QUARANTINE, "load_id", load_id)
+        raise
+
+
 def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     """One scheduled run of the ratings load on one export.
 
     1. Replace the stage with the export's records, in one overwrite.
     2. Type the stage objects; keep records whose id is NULL or not in core.
-    3. Quarantine the invalid new records, then append the valid ones to core.
-    4. Rewrite the yearly report for the whole core, also when it is empty,
-       reading only the core files added since the last run.
+    3. Quarantine the invalid new records, append the valid ones to core and
+       rewrite the yearly report for the whole core, also when it is empty.
 
-    The new records are written once before core changes, so steps 3 and 4 see
-    the core as it was when the run started. Core and report each change in
-    one committed write; a run that fails before them leaves both as they were.
+    The new records are written once before core changes, so step 3 sees the
+    core as it was when the run started. A run that fails leaves core,
+    quarantine and report as they were.
     """
     wh.replace(STAGE, stage_records(export_records))
     typed = typed_from_stage(wh.read(STAGE))
     fresh = materialize(R.new_records(typed, wh.read(CORE)), "new-ratings")
-    wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(fresh))
-    new_rows = R.valid_ratings(fresh).select("row_no", *R.CORE_RATING_COLUMNS)
-    wh.append(CORE, new_rows)
-    refresh_report(wh)
-    return RunResult(new_rows, wh.read(REPORT))
+    _change_tables(wh, _new_load_id(), fresh)
+    return RunResult(R.valid_ratings(fresh).select("row_no", *R.CORE_RATING_COLUMNS), wh.read(REPORT))
+
+
+def run_each_export(wh: Warehouse, rating_rows: DataFrame, attempts: int = 1) -> None:
+    """Run the load on every export in order of arrival, ``attempts`` times in a row each."""
+    exports = rating_rows.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    for export in exports.orderBy("received_at", "file_name").collect():
+        for _ in range(attempts):
+            run_load(wh, rating_rows.where(F.col("file_name") == F.lit(export.file_name)))
 
 
 def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
@@ -171,34 +148,34 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
 
     Leaves the tables as consecutive runs would: the stage holds the last
     export, core gains every appended record, the quarantine every invalid new
-    record, and both reports are rewritten. The classification is written
-    once and the starting core is a snapshot of its files, so every write, and
-    the returned result, sees the core as it was before the replay.
+    record, and both reports are rewritten. Use it to catch up on many exports.
+    The appended and quarantined records are written once; the starting core
+    is core without this replay's partition, so the returned result still
+    sees core as it was.
     """
+    load_id = _new_load_id()
     runs = broadcast_if_small(RR.numbered_exports(rating_rows))
     last = runs.agg(F.max_by("file_name", "run")).scalar()
-    stage = stage_records(rating_rows.where(F.col("file_name") == last))
-    core_before = wh.snapshot(CORE)
-    records = materialize(RR.replay(rating_rows, core_before).records, "ratings-replay")
-    result = RR.Replay(records, core_before)
-    wh.replace(STAGE, stage)
-    wh.overwrite_partitions(QUARANTINE, R.quarantine_rows(result.quarantined))
-    wh.replace(REPORT_BY_RUN, RR.reports_by_run(rating_rows, result, runs))
-    wh.append(CORE, R.as_core_rows(result.appended))
-    refresh_report(wh)
+    core_before = wh.read(CORE).where(F.col("load_id") != F.lit(load_id))
+    records = RR.replay(rating_rows, core_before).records
+    result = RR.Replay(materialize(records.where(F.col("status") != F.lit(RR.MATCHED)), "ratings-replay"), core_before)
+    wh.replace(STAGE, stage_records(rating_rows.where(F.col("file_name") == last)))
+    by_run = wh.write_replacement(REPORT_BY_RUN, RR.reports_by_run(rating_rows, result, runs))
+    _change_tables(wh, load_id, result.records)
+    wh.publish(REPORT_BY_RUN, by_run)
     return result
 
 
 def load_csv_exports(wh: Warehouse, folder: str, latest_only: bool = True) -> DataFrame:
     """Run the ratings load from the CSV exports under ``folder``; return the yearly report.
 
-    With ``latest_only`` this is one scheduled run on the newest export (by
-    file modification time); otherwise every export runs in arrival order.
+    With ``latest_only`` this is one scheduled run that reads only the newest
+    export (by file modification time), which may hold no records; otherwise
+    every export runs in arrival order.
     """
-    records = read_csv_exports(wh.spark, folder, R.RATING_FIELDS)
-    if latest_only:
-        return run_load(wh, latest_export(records)).report
-    replay_loads(wh, records)
+    files = list_exports(wh.spark, folder)
+    for file in files[-1:] if latest_only else files:
+        run_load(wh, read_csv_exports(wh.spark, file, R.RATING_FIELDS))
     return wh.read(REPORT)
 
 
@@ -257,15 +234,15 @@ def ratings_load_latest(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings load run for every export in arrival order; the final yearly report."""
     wh = _warehouse(spark, "ratings-load", folder)
-    replay_loads(wh, read_input(spark, folder, "rating_rows"))
+    run_each_export(wh, read_input(spark, folder, "rating_rows"))
     return wh.read(REPORT)
 
 
 def ratings_core_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings core after the load ran for every export."""
     wh = _warehouse(spark, "ratings-core", folder)
-    replay_loads(wh, read_input(spark, folder, "rating_rows"))
-    return wh.read(CORE)
+    run_each_export(wh, read_input(spark, folder, "rating_rows"))
+    return R.as_core_rows(wh.read(CORE))
 
 
 def ratings_report_by_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,18 +253,14 @@ def ratings_report_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Core after every run is retried from its start with no cleanup.
+    """Core after every run is repeated from its start with no cleanup.
 
-    The retry of a run finds the ids its first attempt appended and matches
-    them; only records without id are appended again. Running the whole replay
-    a second time on the same tables therefore leaves the same core as
-    retrying each run right after itself.
+    The repeated run finds the ids that the first one appended and matches
+    them; only records without id are appended again.
     """
     wh = _warehouse(spark, "ratings-rerun", folder)
-    rows = read_input(spark, folder, "rating_rows")
-    replay_loads(wh, rows)
-    replay_loads(wh, rows)
-    return wh.read(CORE)
+    run_each_export(wh, read_input(spark, folder, "rating_rows"), attempts=2)
+    return R.as_core_rows(wh.read(CORE))
 
 
 def ratings_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,11 @@ publishes a job's files only when every task succeeded, so a failed append
 leaves the table as it was. Replacements write a complete new copy in a fresh
 folder and then point the table at it, so a failed replacement also leaves the
 old content readable.
+
+Which folder a table reads from is also recorded beside its data, as the newest
+empty file in ``<root>/<layer>/<table>/_current``. A new process, whose catalog
+starts empty, finds every table again by it. Only one process at a time may
+replace the tables of a root.
 """
 
 from __future__ import annotations
@@ -54,28 +59,35 @@ class Warehouse:
         layer, _, short = table.partition(".")
         return f"{self.root}/{layer}/{short}"
 
-    def exists(self, table: str) -> bool:
-        layer = table.partition(".")[0]
-        if layer not in self._databases and not self.spark.catalog.databaseExists(self.database(layer)):
-            return False
-        return self.spark.catalog.tableExists(self.name(table))
-
     def create_if_absent(
         self,
         table: str,
         schema: StructType,
         partition_by: list[str] | None = None,
         defaults: dict[str, str] | None = None,
+        initial: DataFrame | None = None,
     ) -> None:
-        """Declare ``table`` with ``schema``, keeping existing data.
+        """Declare ``table`` with ``schema``, keeping the data it has, also from an earlier process.
+
+        A table that has never been stored starts with the rows of ``initial``.
 
         ``defaults`` maps a column to a SQL expression that fills it when an
         ``INSERT`` with a column list leaves it out, such as
         ``{"insert_date": "current_date()"}``.
         """
         self._ensure_database(table.partition(".")[0])
-        if self.exists(table):
+        if self.spark.catalog.tableExists(self.name(table)):
             return
+        partition_by = partition_by or []
+        folder = self._recorded_folder(table)
+        if folder is None:
+            folder = self._new_folder(table)
+            if initial is None:
+                path, fs = self._path(folder)
+                fs.mkdirs(path)
+            else:
+                initial.select(*schema.fieldNames()).write.partitionBy(*partition_by).parquet(folder)
+            self._record_folder(table, folder)
         defaults = defaults or {}
         columns = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
@@ -83,30 +95,41 @@ class Warehouse:
         )
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"
-            f"{partitioned} LOCATION '{self.location(table)}/{uuid.uuid4().hex[:8]}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{partitioned} LOCATION '{folder}'"
         )
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+
+    def _new_folder(self, table: str) -> str:
+        return f"{self.location(table)}/{uuid.uuid4().hex[:8]}"
+
+    def _path(self, folder: str):
+        """``folder`` as a Hadoop path, and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _records(self, table: str) -> list[str]:
+        """Names of the files that record the table's folders, oldest first: ``<number>-<folder>``."""
+        path, fs = self._path(f"{self.location(table)}/_current")
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _recorded_folder(self, table: str) -> str | None:
+        records = self._records(table)
+        return f"{self.location(table)}/{records[-1].partition('-')[2]}" if records else None
+
+    def _record_folder(self, table: str, folder: str) -> None:
+        records = self._records(table)
+        number = int(records[-1].partition("-")[0]) + 1 if records else 0
+        path, fs = self._path(f"{self.location(table)}/_current/{number:012d}-{folder.rpartition('/')[2]}")
+        fs.create(path, False).close()
 
     def table_location(self, table: str) -> str:
         """The folder the table currently reads from."""
-        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()[1]
+        return self._recorded_folder(table)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def snapshot(self, table: str) -> DataFrame:
-        """The table's current content, unaffected by later appends.
-
-        Committed files are never rewritten, so the files present now are the
-        content now; reading exactly those files gives a fixed view without
-        copying any data.
-        """
-        current = self.read(table)
-        files = current.inputFiles()
-        if not files:
-            return self.spark.createDataFrame([], current.schema)
-        return self.spark.read.schema(current.schema).parquet(*files)
-
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` (columns matched by name) in one distributed write."""
         target = self.read(table).columns
@@ -119,10 +142,34 @@ class Warehouse:
         The new content is written to a new folder first; only after that write
         has committed does the table switch to it.
         """
-        target = self.read(table).columns
-        folder = f"{self.location(table)}/{uuid.uuid4().hex[:8]}"
-        df.select(*target).write.mode("errorifexists").parquet(folder)
+        self.publish(table, self.write_replacement(table, df))
+
+    def write_replacement(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as new content of ``table`` that nobody reads until :meth:`publish`; return its folder."""
+        folder = self._new_folder(table)
+        df.select(*self.read(table).columns).write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def publish(self, table: str, folder: str) -> None:
+        """Let ``table`` read from ``folder``, which :meth:`write_replacement` returned."""
+        before = self.table_location(table)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        try:
+            self._record_folder(table, folder)
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{before}'")
+            raise
+        finally:
+            self._refresh(table)
+
+    def take_back(self, table: str, column: str, value: str) -> None:
+        """Remove the partition ``column = value``, which the calling run made and has to undo.
+
+        ``value`` is a generated id of letters, digits and hyphens.
+        """
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = '{value}')")
+        path, fs = self._path(f"{self.table_location(table)}/{column}={value}")
+        fs.delete(path, True)
         self._refresh(table)
 
     def has_partition(self, table: str, column: str, value: str) -> bool:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import ratings as R
@@ -22,6 +23,10 @@ def warehouse(spark, scratch, seed=None):
     return wh
 
 
+def core_rows(wh):
+    return R.as_core_rows(wh.read(P.CORE)).collect()
+
+
 def sequential(wh, rows):
     """Run the single-export load for every export in arrival order; collect the report after each run."""
     exports = rows.select("file_name", "received_at").distinct().orderBy("received_at", "file_name").collect()
@@ -37,7 +42,7 @@ def compare_with_replay(spark, scratch, rows, seed):
     reports = sequential(one_by_one, rows)
     at_once = warehouse(spark, scratch, seed)
     P.replay_loads(at_once, rows)
-    assert multiset(at_once.read(P.CORE).collect()) == multiset(one_by_one.read(P.CORE).collect())
+    assert multiset(core_rows(at_once)) == multiset(core_rows(one_by_one))
     assert multiset(at_once.read(P.REPORT).collect()) == multiset(one_by_one.read(P.REPORT).collect())
     assert multiset(at_once.read(P.REPORT_BY_RUN).collect()) == multiset(reports)
     stage = ["file_name", "row_no"]
@@ -125,7 +130,7 @@ def test_three_runs_of_two_files(spark, scratch):
     assert [r.name for r in alpha] == ["Alpha"]
 
 
-def test_empty_report_is_written_and_failed_run_changes_nothing(spark, scratch):
+def test_empty_report_is_written(spark, scratch):
     wh = warehouse(spark, scratch)
     only_unknown_years = export("e.csv", 1, [{"id": "1", "year": ""}, {"id": "2", "year": "0"}])
     P.run_load(wh, spark.createDataFrame(only_unknown_years, ROWS_SCHEMA))
@@ -147,46 +152,60 @@ def test_replay_result_keeps_the_starting_core(spark, scratch, small):
     assert result.core_after().count() == wh.read(P.CORE).count()
 
 
-def test_failed_run_leaves_core_and_report_as_they_were(spark, scratch, monkeypatch):
+def test_failed_run_changes_nothing_and_its_retry_adds_each_record_once(spark, scratch, monkeypatch):
+    wh = warehouse(spark, scratch + "/with space")
+    first = export("e1.csv", 1, [{"id": "1", "year": "2001", "metacritic_rating": "50"}])
+    P.run_load(wh, spark.createDataFrame(first, ROWS_SCHEMA))
+    second = export("e2.csv", 2, [{"id": None, "year": "2002", "metacritic_rating": "90"}, {"id": "x"}])
+    second = spark.createDataFrame(second, ROWS_SCHEMA)
+
+    def state():
+        return [multiset(wh.read(table).collect()) for table in (P.CORE, P.QUARANTINE, P.REPORT)]
+
+    before = state()
+    # Stands in for a storage failure before or after each write in turn.
+    writes = [("replace", P.STAGE), ("write_replacement", P.REPORT), ("append", P.QUARANTINE), ("append", P.CORE),
+              ("publish", P.REPORT), ("_record_folder", P.REPORT)]
+    for method, broken in writes:
+        for after in (False, True) if method == "append" else (False,):
+            real = getattr(wh, method)
+
+            def failing(table, value, real=real, broken=broken, after=after):
+                if table == broken and not after:
+                    raise OSError("storage unavailable")
+                result = real(table, value)
+                if table == broken:
+                    raise OSError("storage unavailable")
+                return result
+
+            with monkeypatch.context() as patch:
+                patch.setattr(wh, method, failing)
+                with pytest.raises(OSError):
+                    P.run_load(wh, second)
+            assert state() == before, (method, broken, after)
+    P.run_load(wh, second)
+    assert sorted(r.year for r in core_rows(wh)) == [2001, 2002]
+    assert [(r.file_name, r.bad_column) for r in wh.read(P.QUARANTINE).collect()] == [("e2.csv", "id")]
+    assert sorted(tuple(r) for r in wh.read(P.REPORT).collect()) == [(2001, 50, 0), (2002, 90, 0)]
+
+
+def test_repeated_runs_quarantine_again_and_keep_earlier_rows(spark, scratch):
+    rows = export("e1.csv", 1, [{"id": "7", "year": "bad"}, {"id": None, "year": "2001"}])
+    rows += export("e2.csv", 2, [{"id": "7", "year": "2003"}])
     wh = warehouse(spark, scratch)
-    first = spark.createDataFrame(export("e1.csv", 1, [{"id": "1", "year": "2001", "metacritic_rating": "50"}]), ROWS_SCHEMA)
-    P.run_load(wh, first)
-    before_core = multiset(wh.read(P.CORE).collect())
-    before_report = multiset(wh.read(P.REPORT).collect())
-    second = spark.createDataFrame(export("e2.csv", 2, [{"id": "2", "year": "2002", "metacritic_rating": "90"}]), ROWS_SCHEMA)
-
-    def broken_append(table, df):
-        # Stands in for a storage failure while core is written.
-        raise OSError("storage unavailable")
-
-    monkeypatch.setattr(wh, "append", broken_append)
-    try:
-        P.run_load(wh, second)
-    except OSError:
-        pass
-    assert multiset(wh.read(P.CORE).collect()) == before_core
-    assert multiset(wh.read(P.REPORT).collect()) == before_report
-    # A failure inside a Spark write leaves the table as it was too.
-    failing = second.withColumn("year", F.when(F.col("row_no") == 1, F.raise_error(F.lit("bad input"))).otherwise(F.col("year")))
-    monkeypatch.undo()
-    try:
-        P.run_load(wh, failing)
-    except Exception:
-        pass
-    assert multiset(wh.read(P.CORE).collect()) == before_core
-    assert multiset(wh.read(P.REPORT).collect()) == before_report
-
-
-def test_report_combines_new_files_with_raw_maxima(spark, scratch):
+    P.run_each_export(wh, spark.createDataFrame(rows, ROWS_SCHEMA), attempts=2)
+    assert [(r.id_text, r.bad_column) for r in wh.read(P.QUARANTINE).collect()] == [("7", "year")] * 2
+    assert sorted((r.id or 0, r.year) for r in core_rows(wh)) == [(0, 2001), (0, 2001), (7, 2003)]
+
+
+def test_report_counts_the_starting_core(spark, scratch):
     seed = spark.createDataFrame([(7, "Old", 2001, None, None)], "id bigint, name string, year bigint, metacritic_rating bigint, reviewer_rating bigint")
     seed = seed.select(*[F.col(c) if c in seed.columns else F.lit(None).cast(f.dataType).alias(c)
                          for c, f in zip(R.CORE_RATING_COLUMNS, R.CORE_RATINGS_SCHEMA.fields)])
     wh = warehouse(spark, scratch, seed)
-    P.refresh_report(wh)
+    P.run_load(wh, spark.createDataFrame([], ROWS_SCHEMA))
     assert [tuple(r) for r in wh.read(P.REPORT).collect()] == [(2001, 0, None)]
     # A new, negative critic score: the maximum of a year that had none is that score, not 0.
     run = spark.createDataFrame(export("e.csv", 1, [{"id": "8", "year": "2001", "metacritic_rating": "-5"}]), ROWS_SCHEMA)
     P.run_load(wh, run)
     assert [tuple(r) for r in wh.read(P.REPORT).collect()] == [(2001, -5, 0)]
-    counted = {r.counted_file for r in wh.read(P.REPORT_STATE).where("counted_file IS NOT NULL").collect()}
-    assert counted == set(wh.read(P.CORE).inputFiles())

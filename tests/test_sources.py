@@ -1,11 +1,13 @@
 """Readers of delimited files and the layered tables, on small files written here."""
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from strata.operators import ratings as R
-from strata.sources.delimited import read_csv_exports, read_landed_files
+from strata.sources.delimited import number_lines, read_csv_exports, read_landed_files, stream_landed_files
 from strata.sources.warehouse import Warehouse
 from strata.functions.schemas import layout
 
@@ -57,12 +59,98 @@ def test_ratings_load_from_csv_exports(spark, scratch):
     assert core == [(1, "Alpha", "2023-11-14"), (6, "Zeta", "2023-11-15")]
 
 
-def test_landed_files_skip_header_and_cut_at_tab(spark, scratch):
-    # A made-up landed file.
-    write(f"{scratch}/insurance/2024/05/01/p.csv", "age,sex,bmi,children,smoker,region,charges\n19,female,27.9,0,yes,southwest,1000.1\tverified\n\n40,male,30,2,no,northeast,300.5\n")
-    values = sorted(r.value for r in read_landed_files(spark, scratch).collect())
-    assert "19,female,27.9,0,yes,southwest,1000.1" in values and "40,male,30,2,no,northeast,300.5" in values
-    assert all("\t" not in v for v in values)
+def test_row_numbers_hold_when_later_reads_are_cut_differently(spark, scratch):
+    for name in "abcdef":
+        write(f"{scratch}/{name}.csv", "id\n" + "".join(f"{i}\n" for i in range(1, 2001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        for multi_line in (True, False):
+            rows = read_csv_exports(spark, scratch, ("id",), multi_line=multi_line)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+            assert rows.count() == 12000
+            assert rows.where("row_no <> CAST(id AS BIGINT)").count() == 0
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_scheduled_run_takes_the_newest_export_even_without_records(spark, scratch):
+    from strata.plans import ratings as P
+
+    write(f"{scratch}/exports/ratings_1.csv", "id,name,year\n1,Alpha,1997\n")
+    write(f"{scratch}/exports/ratings_2.csv", "id,name,year\n")
+    os.utime(f"{scratch}/exports/ratings_1.csv", (1_700_000_000, 1_700_000_000))
+    wh = Warehouse.fresh(spark, f"{scratch}/wh")
+    P.prepare(wh)
+    P.load_csv_exports(wh, f"{scratch}/exports/ratings_1.csv")
+    assert wh.read(P.STAGE).count() == 1
+    report = P.load_csv_exports(wh, f"{scratch}/exports")
+    assert wh.read(P.STAGE).count() == 0 and wh.read(P.CORE).count() == 1 and report.count() == 1
+
+
+# A made-up landed file: a remark after a tab, an empty line and a repeated line.
+LANDED = (
+    "age,sex,bmi,children,smoker,region,charges\n19,female,27.9,0,yes,southwest,1000.1\tverified\n"
+    "\n40,male,30,2,no,northeast,300.5\n40,male,30,2,no,northeast,300.5\n"
+)
+LANDED_VALUES = [
+    (2, "19,female,27.9,0,yes,southwest,1000.1"),
+    (4, "40,male,30,2,no,northeast,300.5"),
+    (5, "40,male,30,2,no,northeast,300.5"),
+]
+
+
+def test_landed_text_files_are_staged(spark, scratch):
+    from strata.plans import insurance as P
+
+    write(f"{scratch}/landing/2024/05/01/p.csv", LANDED)
+    wh = Warehouse.fresh(spark, f"{scratch}/wh")
+    P.prepare(wh)
+    for load in ("first", "again"):
+        P.stage_new_files(wh, read_landed_files(spark, f"{scratch}/landing"), load)
+    assert sorted((r.line_no, r.value) for r in P.staged_lines(wh).collect()) == LANDED_VALUES
+
+
+def test_landed_text_files_are_streamed(spark, scratch):
+    from strata.plans import insurance as P
+    from strata.streaming import ingest
+
+    wh = Warehouse.fresh(spark, f"{scratch}/wh")
+    P.prepare(wh)
+    for name in ("p", "q"):
+        write(f"{scratch}/landing/{name}.csv", LANDED)
+        lines = stream_landed_files(spark, f"{scratch}/landing")
+        ingest.start_ingest(wh, lines, f"{scratch}/checkpoint", prepare=number_lines).awaitTermination()
+    assert sorted((r.line_no, r.value) for r in P.staged_lines(wh).collect()) == sorted(LANDED_VALUES * 2)
+
+
+OTHER_PROCESS = """
+import sys
+from strata.plans import insurance as P
+from strata.session import build_session
+from strata.sources.delimited import read_landed_files
+from strata.sources.warehouse import Warehouse
+spark = build_session("local[2]", **{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2",
+                                     "spark.checkpoint.dir": sys.argv[1] + "/scratch"})
+wh = Warehouse(spark, sys.argv[1] + "/my warehouse")
+P.prepare(wh)
+found = [wh.read(t).count() for t in (P.STAGE, P.LOADED_FILES, P.CORE, P.REP.PAYMENTS_REPORT)]
+P.run_job(wh, read_landed_files(spark, sys.argv[1] + "/landing"))
+print("FOUND", found, wh.read(P.CORE).count())
+"""
+
+
+def test_a_new_process_finds_all_tables_again(spark, scratch):
+    from strata.plans import insurance as P
+
+    write(f"{scratch}/landing/p.csv", LANDED.replace(",30,2", ",31,2"))
+    wh = Warehouse.fresh(spark, f"{scratch}/my warehouse")
+    P.prepare(wh)
+    P.run_job(wh, read_landed_files(spark, f"{scratch}/landing"), load_id="2024-01-02T00:00 50%")
+    run = [sys.executable, "-c", OTHER_PROCESS, scratch]
+    done = subprocess.run(run, capture_output=True, text=True, timeout=300, cwd=os.path.dirname(os.path.dirname(__file__)))
+    assert "FOUND [3, 1, 3, 2] 3" in done.stdout, done.stderr[-2000:]
 
 
 def test_replace_keeps_old_content_when_the_new_one_fails(spark, scratch):
@@ -112,15 +200,3 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert wh.compact("stage.log", max_files=files)
     assert len(wh.read("stage.log").inputFiles()) == 1
     assert sorted(r.x for r in wh.read("stage.log").collect()) == [0, 1, 2, 3, 4, 5]
-
-
-def test_snapshot_ignores_later_appends(spark, scratch):
-    wh = Warehouse.fresh(spark, scratch)
-    wh.create_if_absent("core.t", layout("x bigint"))
-    empty = wh.snapshot("core.t")
-    wh.append("core.t", spark.range(2).select(F.col("id").alias("x")))
-    taken = wh.snapshot("core.t")
-    wh.append("core.t", spark.range(2, 5).select(F.col("id").alias("x")))
-    assert empty.count() == 0 and empty.columns == ["x"]
-    assert sorted(r.x for r in taken.collect()) == [0, 1]
-    assert wh.read("core.t").count() == 5

@@ -18,7 +18,6 @@ from strata.operators import insurance as I
 from strata.operators import notices as N
 from strata.operators import ratings as R
 from strata.operators.sizing import broadcast_if_small
-from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
 
 RAW_AND_CORE_TABLES = ("rating_rows", "rating_core", "insurance_lines", "file_notices", "insurance_core")
@@ -148,12 +147,6 @@ def insurance_rewritten_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage rows of the first versions, typed, written once for the figures that read them."""
-    staged = I.ingest_lines(read_input(spark, folder, "insurance_lines"))
-    return materialize(I.type_staged(staged), "typed-ingest")
-
-
 def insurance_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Staged values that occur more than once, with copies and distinct files."""
     staged = I.ingest_lines(read_input(spark, folder, "insurance_lines"))
@@ -208,12 +201,13 @@ PROFILED_COLUMNS = ("sex", "smoker", "region")
 
 def insurance_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact spellings of sex, smoker and region among loaded rows, with row counts."""
-    loaded = I.valid_core_rows(_typed_ingest(spark, folder))
+    typed = I.type_staged(I.ingest_lines(read_input(spark, folder, "insurance_lines")))
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PROFILED_COLUMNS])
     return (
-        loaded.select(F.inline(pairs))
+        typed.select("bad_field", F.inline(pairs))
         .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.count_if(F.col("bad_field").isNull()).alias("n_rows"))
+        .where(F.col("n_rows") > F.lit(0))
     )
 
 

@@ -53,6 +53,14 @@ def first_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("file_path").agg(first.alias("v")).select("file_path", "v.generation", "v.landed_at")
 
 
+def rewritten_paths(versions: DataFrame) -> DataFrame:
+    """Paths with several versions, each with its latest one: file_path, generation, landed_at."""
+    latest = versions.groupBy("file_path").agg(
+        F.max(F.struct("generation", "landed_at")).alias("v"), F.min("generation").alias("first")
+    )
+    return latest.where(F.col("v.generation") > F.col("first")).select("file_path", "v.generation", "v.landed_at")
+
+
 def staged_value(line: Column) -> Column:
     """A line's text up to, not including, its first tab."""
     return F.substring_index(line, "\t", 1)

@@ -122,6 +122,37 @@ def yearly_max_ratings(core: DataFrame) -> DataFrame:
     )
 
 
+def with_edits(core: DataFrame, valid: DataFrame) -> DataFrame:
+    """``core`` brought up to date with ``valid`` export records.
+
+    The last record of an id, by arrival of its export and row number, decides
+    the values of all core rows with that id; they keep their audit columns.
+    An id that core lacks adds one row, dated by its first record; a record
+    without id always adds one. Columns of ``core`` beyond the core layout
+    are NULL in added rows.
+    """
+    edited = [name for name in RATING_FIELDS if name != "id"]
+    place = F.struct("received_at", "file_name", "row_no", F.struct(*edited).alias("values"))
+    latest = (
+        valid.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max(place).alias("last"), F.min("insert_date").alias("insert_date"))
+        .select("id", "last.values", "insert_date")
+    )
+    rest = [F.col(name) for name in CORE_RATING_COLUMNS if name != "id"]
+    joined = join_on_nullable_key(core, latest.select("id", "values"), "id", "left_outer", rest)
+    found = F.col("values").isNotNull()
+    updated = joined.select(
+        *[F.when(found, F.col(f"values.{c}")).otherwise(F.col(c)).alias(c) if c in edited else c for c in core.columns]
+    )
+    known = core.select("id").where(F.col("id").isNotNull()).distinct()
+    added = latest.join(known, "id", "left_anti").select(
+        "id", "values.*", F.lit(RATINGS_SOURCE_TABLE).alias("source_table"), "insert_date"
+    )
+    added = added.unionByName(as_core_rows(valid.where(F.col("id").isNull())))
+    return updated.unionByName(added, allowMissingColumns=True)
+
+
 def as_core_rows(typed: DataFrame) -> DataFrame:
     """The thirteen core columns of typed records."""
     return typed.select(*CORE_RATING_COLUMNS)

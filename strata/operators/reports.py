@@ -8,9 +8,11 @@ widened to DECIMAL(38,7); a group whose values are all NULL sums to NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.scratch import materialize
+
 SMOKER_VALUE = "yes"
 OBESITY_BMI = 30
 SUM_TYPE = "decimal(38,7)"
@@ -152,6 +154,45 @@ def report_totals(core: DataFrame) -> DataFrame:
     )
 
 
+def reports_by_day(core: DataFrame, loaded: DataFrame, days: DataFrame) -> DataFrame:
+    """The reports as they stand after each of the ``days`` (run_date), in the combined layout.
+
+    ``core`` holds the rows from before the first day, ``loaded`` those added
+    later, each on its ``insert_date``. Every day's totals are computed once
+    and summed up over time, rather than from a growing core. A group is
+    carried on to every later day.
+    """
+    before = report_totals(core).select(
+        "report", "group_key", F.lit(None).cast("date").alias("run_date"), "people", "ins_pays"
+    )
+    daily = (
+        report_contributions(loaded)
+        .groupBy("report", "group_key", F.col("insert_date").alias("run_date"))
+        .agg(F.count(F.lit(1)).alias("people"), exact_sum("charges").alias("ins_pays"))
+    )
+    totals = materialize(before.unionByName(daily), "daily-totals")
+    # Days are calendar-sized; a group begins before the first day or on the day that brought it.
+    dates = days.agg(F.collect_set("run_date")).scalar()
+    begun = totals.groupBy("report", "group_key").agg(
+        F.when(F.count_if(F.col("run_date").isNull()) == F.lit(0), F.min("run_date")).alias("since")
+    )
+    carried = begun.select("report", "group_key", "since", F.explode(dates).alias("run_date")).where(
+        F.coalesce(F.col("run_date") >= F.col("since"), F.lit(True))
+    )
+    nothing_new = carried.select(
+        "report", "group_key", "run_date", F.lit(0).cast("bigint").alias("people"), F.lit(None).cast(SUM_TYPE).alias("ins_pays")
+    )
+    so_far = Window.partitionBy("report", "group_key").orderBy(F.col("run_date").asc_nulls_first())
+    return (
+        totals.unionByName(nothing_new)
+        .groupBy("report", "group_key", "run_date")
+        .agg(F.sum("people").alias("people"), exact_sum("ins_pays").alias("ins_pays"))
+        .withColumns({"people": F.sum("people").over(so_far), "ins_pays": F.sum("ins_pays").over(so_far).cast(SUM_TYPE)})
+        .where(F.col("run_date").isNotNull())
+        .select("run_date", "report", "group_key", F.when(F.col("report") != F.lit(PAYMENTS), F.col("people")).alias("people"), "ins_pays")
+    )
+
+
 def split_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The smokers, obesity and payments reports from :func:`report_totals` rows."""
 

@@ -79,6 +79,20 @@ def ratings_max_with_titles(spark: SparkSession, folder: str) -> DataFrame:
     return core.join(best, on=["year", "metacritic_rating"]).select("year", "id", "name", "metacritic_rating").distinct()
 
 
+def ratings_tag_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag of the ratings core, its games and the means of their known scores and hours to finish.
+
+    A 0 stands for an unknown value and is left out of the means. Sums are
+    exact; only the division gives a rounded double.
+    """
+    measures = ("metacritic_rating", "reviewer_rating", "to_beat_main")
+    tag = F.explode(F.array_distinct(F.split("tags", "[|]")))
+    known = [F.nullif(F.col(c), F.lit(0)).alias(c) for c in measures]
+    tagged = read_input(spark, folder, "rating_core").select(tag.alias("tag"), *known).where(F.col("tag") != F.lit(""))
+    means = [F.try_divide(F.sum(c).cast("double"), F.count(c)).alias(f"avg_{c}") for c in measures]
+    return tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("games"), *means)
+
+
 def ratings_delivery_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Per export and data field, records where the field is absent (NULL), where any are.
 

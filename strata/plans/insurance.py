@@ -43,6 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import utc_date
 from strata.functions.schemas import layout
 from strata.functions.variant import scalar_text, scalar_value
 from strata.operators import insurance as I
@@ -70,6 +71,8 @@ TOTALS = "anlz.report_totals"
 # Marker rows of the totals table: group_key is a core load already counted.
 COUNTED = "_counted_load"
 SEED_LOAD_ID = "seed"
+# Load id of rows from later versions of rewritten files.
+REWRITES_LOAD_ID = "rewrites"
 
 STAGE_SCHEMA = layout(
     "file_path string, generation bigint, line_no bigint, landed_at timestamp, all_data variant, load_id string"
@@ -354,6 +357,25 @@ def refresh_reports(wh: Warehouse, tables: tuple[str, ...] = tuple(REPORT_TABLES
 _REPORT_NAMES = {REP.SMOKERS: REP.SMOKERS_REPORT, REP.OBESITY: REP.OBESITY_REPORT, REP.PAYMENTS: REP.PAYMENTS_REPORT}
 
 
+def apply_rewrites(wh: Warehouse, lines: DataFrame) -> None:
+    """Correct core after files were rewritten in place, then rebuild the reports from all of it.
+
+    The load takes each path's first version only. Here the core and
+    quarantine rows of every path with a later version in ``lines`` are
+    replaced by those of its latest one; other rows stay. Repeating it changes
+    nothing. Both tables are written anew and switched to, so a stream that
+    follows core's files has to start over afterwards.
+    """
+    latest = broadcast_if_small(I.rewritten_paths(I.file_versions(lines)))
+    typed = materialize(I.type_staged(I.stage_rows(lines, latest)), "rewritten-lines")
+    # The totals no longer describe core; without them the next refresh counts everything again.
+    wh.replace(TOTALS, wh.read(TOTALS).limit(0))
+    for table, rows in ((QUARANTINE, I.quarantine_rows(typed)), (CORE, I.valid_core_rows(typed))):
+        kept = wh.read(table).join(latest.select("file_path"), "file_path", "left_anti")
+        wh.replace(table, kept.unionByName(rows.withColumn("load_id", F.lit(REWRITES_LOAD_ID))))
+    refresh_reports(wh)
+
+
 def check_reports(wh: Warehouse, tables: tuple[str, ...] = tuple(REPORT_TABLES)) -> DataFrame:
     """Count each report's rows, record the counts, and fail naming every empty report."""
     counts = None
@@ -500,6 +522,24 @@ def insurance_statistics_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return run_job(wh, lines)
 
 
+def insurance_apply_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """The three reports after the insurance job, corrected for the files that were rewritten in place."""
+    wh = _warehouse(spark, "insurance-rewrites", read_input(spark, folder, "insurance_core"))
+    lines = read_input(spark, folder, "insurance_lines")
+    run_job(wh, lines)
+    apply_rewrites(wh, lines)
+    return combined_reports(wh)
+
+
+def insurance_reports_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The three reports as they stood after each day on which files landed, with one run of the job a day."""
+    lines = read_input(spark, folder, "insurance_lines")
+    versions = broadcast_if_small(I.first_versions(I.file_versions(lines)))
+    loaded = I.valid_core_rows(I.type_staged(I.stage_rows(lines, versions)))
+    days = versions.select(utc_date(F.col("landed_at")).alias("run_date"))
+    return REP.reports_by_day(read_input(spark, folder, "insurance_core"), loaded, days)
+
+
 def report_freshness(wh: Warehouse) -> DataFrame:
     """Per report: how far its last refresh lags behind the newest rows now in core.
 

@@ -166,6 +166,30 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     return result
 
 
+def apply_edits(wh: Warehouse, rating_rows: DataFrame) -> None:
+    """Update core with the values that games have in the exports, and add new games.
+
+    The scheduled load only ever inserts, so edits of loaded games pass it by;
+    this brings core up to date in one pass over all the exports. Invalid
+    records are quarantined. Core is written anew and switched to together
+    with the yearly report; if that fails, both stay as they were.
+    """
+    load_id = _new_load_id()
+    typed = materialize(R.export_records_typed(rating_rows), "typed-ratings")
+    updated = R.with_edits(wh.read(CORE), R.valid_ratings(typed)).fillna(load_id, ["load_id"])
+    before = wh.table_location(CORE)
+    core = wh.write_replacement(CORE, updated)
+    report = wh.write_replacement(REPORT, R.yearly_max_ratings(wh.spark.read.parquet(core)))
+    try:
+        wh.append(QUARANTINE, R.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)))
+        wh.publish(CORE, core)
+        wh.publish(REPORT, report)
+    except BaseException:
+        wh.publish(CORE, before)
+        wh.take_back(QUARANTINE, "load_id", load_id)
+        raise
+
+
 def load_csv_exports(wh: Warehouse, folder: str, latest_only: bool = True) -> DataFrame:
     """Run the ratings load from the CSV exports under ``folder``; return the yearly report.
 
@@ -263,6 +287,13 @@ def ratings_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return R.as_core_rows(wh.read(CORE))
 
 
+def ratings_apply_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Core after games were updated and added from every export."""
+    wh = _warehouse(spark, "ratings-edits", folder)
+    apply_edits(wh, read_input(spark, folder, "rating_rows"))
+    return R.as_core_rows(wh.read(CORE))
+
+
 def ratings_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per export: records appended, matched to existing ids, or quarantined."""
     result = RR.replay(read_input(spark, folder, "rating_rows"), read_input(spark, folder, "rating_core"))

@@ -17,6 +17,7 @@ replace the tables of a root.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ from pyspark.sql.types import StructType
 LAYERS = ("stage", "core", "anlz", "quarantine")
 
 
+def _partition_spec(folder: str) -> str:
+    """A partition's folder name, such as ``load_id=a%3Ab``, as SQL: ``load_id = 'a:b'``."""
+    pairs = (part.partition("=") for part in folder.split("/"))
+    texts = ((column, unquote(value).replace("\\", "\\\\").replace("'", "\\'")) for column, _, value in pairs)
+    return ", ".join(f"{column} = '{value}'" for column, value in texts)
+
+
 class Warehouse:
     """Catalog databases ``<prefix><layer>`` whose tables live under ``root``.
 
@@ -147,20 +155,41 @@ class Warehouse:
     def write_replacement(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as new content of ``table`` that nobody reads until :meth:`publish`; return its folder."""
         folder = self._new_folder(table)
-        df.select(*self.read(table).columns).write.mode("errorifexists").parquet(folder)
+        rows = df.select(*self.read(table).columns)
+        partition_by = self._partition_columns(table)
+        if partition_by:
+            # Rows of one partition come together in files of a good size, however many or few they are.
+            rows = rows.hint("rebalance", *[F.col(name) for name in partition_by])
+        rows.write.partitionBy(*partition_by).mode("errorifexists").parquet(folder)
         return folder
 
+    def _partition_columns(self, table: str) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self.name(table)) if column.isPartition]
+
     def publish(self, table: str, folder: str) -> None:
         """Let ``table`` read from ``folder``, which :meth:`write_replacement` returned."""
         before = self.table_location(table)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self._read_from(table, folder)
         try:
             self._record_folder(table, folder)
         except Exception:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{before}'")
+            self._read_from(table, before)
             raise
-        finally:
-            self._refresh(table)
+
+    def _read_from(self, table: str, folder: str) -> None:
+        """Point the catalog's table, and its partitions if it has any, at ``folder``."""
+        name = self.name(table)
+        partition_by = self._partition_columns(table)
+        if partition_by:
+            old = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            if old:
+                # The table doesn't own its files, so this only makes the catalog forget the partitions.
+                specs = ", ".join(f"PARTITION ({_partition_spec(row.partition)})" for row in old)
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._refresh(table)
 
     def take_back(self, table: str, column: str, value: str) -> None:
         """Remove the partition ``column = value``, which the calling run made and has to undo.

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("rating_rows", "rating_core", "insurance_lines", "file_notices", "insurance_core")
+INPUT_TABLES = ("rating_rows", "rating_core", "insurance_lines", "file_notices", "insurance_core", "insurance_files")
 
 
 def norm(value):

@@ -23,6 +23,10 @@ REPORTS = {
     "ratings_delivery_stats": ratings.ratings_delivery_stats,
     "ratings_ignored_edits": ratings.ratings_ignored_edits,
     "ratings_year_gaps": ratings.ratings_year_gaps,
+    "ratings_apply_edits": ratings.ratings_apply_edits,
+    "ratings_tag_statistics": audits.ratings_tag_statistics,
+    "insurance_apply_rewrites": insurance.insurance_apply_rewrites,
+    "insurance_reports_by_day": insurance.insurance_reports_by_day,
     "ratings_core_key_check": audits.ratings_core_key_check,
     "ratings_max_with_titles": audits.ratings_max_with_titles,
     "ratings_delivery_schema": audits.ratings_delivery_schema,

@@ -200,3 +200,20 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     assert wh.compact("stage.log", max_files=files)
     assert len(wh.read("stage.log").inputFiles()) == 1
     assert sorted(r.x for r in wh.read("stage.log").collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_versions_side_by_side_are_numbered_apart(spark, scratch):
+    # Made-up files; a lone carriage return belongs to its line.
+    contents = {"a/1": "h\r\nx\r\n\r\ny\rz", "a/2": "h\nnew\n", "b/7": "\ufeffh"}
+    for name, text in contents.items():
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "file.txt"), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+
+    def version_names(location):
+        part = lambda number: F.regexp_extract(location, "([ab])/([0-9])/file.txt$", number)
+        return part(1), part(2).cast("bigint")
+
+    lines = read_landed_files(spark, scratch, version_names).where("line_no > 1")
+    found = sorted((r.file_path, r.generation, r.line_no, r.line) for r in lines.collect())
+    assert found == [("a", 1, 2, "x"), ("a", 1, 3, ""), ("a", 1, 4, "y\rz"), ("a", 2, 2, "new")]

@@ -4,10 +4,11 @@ Vectors that may be linked (same label, same length) are dealt into shards. In
 each shard, vectors within half the linking angle of an earlier one join its
 ball; only the centres of balls become nodes of a hierarchical graph, so
 thousands of near copies cost one node. An audit compares links found through
-the graph with those of a full scan for a sample of the shard's vectors, and
-the graph is built again with wider beams until enough are found. All vectors
-are then looked up in every shard of their label, block by block. A look-up
-widens its beam until it has seen every centre that can hold linked vectors.
+the graph with those of a full scan, for a sample of the vectors that have
+links, and the graph is built again with wider beams until enough are found.
+All vectors are then looked up in every shard of their label, block by block. A
+look-up widens its beam until it has seen every centre that can hold linked
+vectors; a vector's own ball is known and needs no search.
 Of a ball, vectors that must be linked by the triangle inequality are counted
 together; for the others the cosine itself decides.
 """
@@ -30,6 +31,7 @@ SHARD_VECTORS = 4_000
 NEIGHBOURS = 16
 BEAM = 48
 AUDITED_VECTORS = 200
+SCANNED_TOGETHER = 500
 LEAST_RECALL = 0.99
 MARGIN = 1e-6  # of angles, far above their rounding errors
 
@@ -68,7 +70,9 @@ class SmallWorld:
                 self._insert(len(balls), int(levels[at]), ranked)
                 balls.append([at])
         self.balls = []
+        self.home = np.empty(len(ids), int)
         for centre, ball in enumerate(balls):
+            self.home[ball] = centre
             angles = _angles(vectors[ball] @ self.points[centre])
             order = np.argsort(angles, kind="stable")
             self.balls.append((np.array(ball)[order], angles[order]))
@@ -127,8 +131,11 @@ class SmallWorld:
                     cosines = (self.points[own] @ self.points[other]).tolist()
                     links[other] = self._spread(sorted(zip(cosines, own), reverse=True), most)
 
-    def linked(self, vector: np.ndarray) -> tuple[int, list[int]]:
-        """How many vectors of the shard are linked to ``vector``, and the smallest ids of their balls."""
+    def linked(self, vector: np.ndarray, own: int = -1) -> tuple[int, list[int]]:
+        """How many other vectors of the shard are linked to ``vector``, and the smallest ids of their balls.
+
+        ``own`` is the vector's place in this shard, if it has one; its own ball is then always among the balls.
+        """
         limit = math.cos(min(math.pi, 1.5 * self.reach + MARGIN))
         width, starts = self.beam, [self.top]
         for level in range(len(self.links) - 1, 0, -1):
@@ -138,26 +145,32 @@ class SmallWorld:
             if len(ranked) < width or ranked[-1][0] < limit:
                 break
             width *= 2
-        count, centres = 0, []
-        for cosine, node in ranked:
-            if cosine < limit:
-                break
+        near = {node: cosine for cosine, node in ranked if cosine >= limit}
+        if own >= 0:
+            near.setdefault(int(self.home[own]), float(self.points[self.home[own]] @ vector))
+        count, centres = -int(own >= 0), []
+        for node, cosine in near.items():
             members, angles = self.balls[node]
             angle = float(_angles(cosine))
             sure = int(np.searchsorted(angles, self.reach - angle - MARGIN))
             first = max(sure, int(np.searchsorted(angles, angle - self.reach - MARGIN)))
-            found = sure + int((self.vectors[members[first:]] @ vector >= self.least).sum())
+            rest = members[first:]
+            found = sure + int(((self.vectors[rest] @ vector >= self.least) | (rest == own)).sum())
             if found:
                 count += found
                 centres.append(int(self.ids[members].min()))
         return count, centres
 
     def recall(self) -> float:
-        """The share of a sample's links that look-ups find."""
-        step = max(1, len(self.ids) // AUDITED_VECTORS)
-        sample = self.vectors[::step]
-        true = (sample @ self.vectors.T >= self.least).sum()
-        return sum(self.linked(vector)[0] for vector in sample) / max(1, true)
+        """The share of links to other vectors that look-ups find, for a sample of the vectors that have any."""
+        parts = range(0, len(self.ids), SCANNED_TOGETHER)
+        true = [(self.vectors[at : at + SCANNED_TOGETHER] @ self.vectors.T >= self.least).sum(axis=1) for at in parts]
+        true = np.concatenate(true) - 1
+        sample = np.flatnonzero(true > 0)
+        sample = sample[:: max(1, len(sample) // AUDITED_VECTORS)]
+        if not len(sample):
+            return 1.0
+        return sum(self.linked(self.vectors[at], at)[0] for at in sample) / int(true[sample].sum())
 
 
 def build_graph(ids: np.ndarray, vectors: np.ndarray, least: float) -> SmallWorld:
@@ -189,7 +202,10 @@ def _look_up(graphs: pa.Table, block: pa.Table) -> pa.Table:
     found = []
     if len(graphs):
         graph = pickle.loads(graphs.column("graph")[0].as_py())
-        found = [graph.linked(vector) for vector in _matrix(block.column("vector"))] if len(block) else []
+        own = np.full(len(block), -1)
+        if graphs.column("shard")[0] == graphs.column("block")[0]:
+            own = np.searchsorted(graph.ids, block.column("vec_id").to_numpy())
+        found = [*map(graph.linked, _matrix(block.column("vector")), own)] if len(block) else []
     counts, centres = zip(*found) if found else ((), ())
     return pa.table(
         [block.column("vec_id"), pa.array(counts, pa.int64()), pa.array(centres, pa.list_(pa.int64()))],
@@ -235,8 +251,8 @@ def link_vectors(embeddings: DataFrame, least: float, shard_vectors: int = SHARD
         .cogroup(asked.select(*keys, "vec_id", "vector").groupBy(*keys))
         .applyInArrow(_look_up, "vec_id bigint, found bigint, centres array<bigint>")
         .groupBy("vec_id")
-        .agg(F.sum("found").alias("found"), F.array_sort(F.flatten(F.collect_list("centres"))).alias("centres"))
-        .select("vec_id", (F.col("found") - 1).alias("n_links"), F.col("centres")[0].alias("centre"), "centres")
+        .agg(F.sum("found").alias("n_links"), F.flatten(F.collect_list("centres")).alias("centres"))
+        .select("vec_id", "n_links", F.array_min("centres").alias("centre"), "centres")
         .checkpoint()
     )
     groups = connected_components(found.select(F.col("centre").alias("a"), F.explode("centres").alias("b")))

@@ -1,6 +1,9 @@
+import pickle
+
 import numpy as np
+import pyarrow as pa
 
-from strata.llm.similar_vectors import link_vectors
+from strata.llm.similar_vectors import SmallWorld, _look_up, link_vectors
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int, size int, centre string"
 
@@ -27,3 +30,23 @@ def test_links_and_groups_match_all_cosines(spark):
         found = link_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, shard_vectors).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
     assert link_vectors(spark.createDataFrame([], SCHEMA), 0.93).count() == 0
+
+
+def test_vectors_that_the_graph_does_not_reach():
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(200, 32))
+    vectors[199] = vectors[198] + draw.normal(scale=0.3, size=32)  # linked, but in a ball of its own
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld(np.arange(200), vectors, 0.93, 48)
+    assert len(graph.balls) == 200 and 0.93 <= vectors[198] @ vectors[199] and graph.recall() == 1
+
+    for links in graph.links:
+        for node in links:
+            links[node] = [other for other in links[node] if other < 198]
+    assert graph.recall() == 0
+    shard = pa.table({"shard": [0], "block": [0], "graph": [pickle.dumps(graph)]})
+    block = pa.table({"vec_id": [5, 199], "vector": vectors[[5, 199]].tolist()})
+    assert _look_up(shard, block).to_pylist() == [
+        {"vec_id": 5, "found": 0, "centres": [5]},
+        {"vec_id": 199, "found": 0, "centres": [199]},
+    ]

@@ -21,9 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: one with the smallest id, or without id if none has one.
+
+    Rows are numbered and written first, so rows without id and repeated ids are told apart.
+    """
+    folder = new_run_folder(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle=3, max_bits=2)
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = (
+        rows.select("row", order.alias("order"))
+        .join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+        .groupBy("component_id")
+        .agg(F.min("order")["row"].alias("row"))
+    )
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,13 @@
+import random
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    pick = random.Random(4)
+    a, b, c, d, e = (" ".join(f"w{pick.getrandbits(30)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (None, c), (9, c), (5, d), (5, e), (5, e)]
+    docs = spark.createDataFrame([(i, text, "x", len(text)) for i, text in rows], "doc_id long, text string, row string, n long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted([(a, None), (b, None), (c, 7), (d, 5), (e, 5)])

@@ -34,6 +34,8 @@ BLOCKS = frozenset(
 )
 NO_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style template noscript".split())
+# What a head may hold; anything else ends a head that is still open, as its closing tag is optional.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 
 # An opening tag of the key's kind ends an open element of these kinds.
 ENDS = {tag: {"p"} for tag in BLOCKS} | {
@@ -67,7 +69,13 @@ class _Reader(HTMLParser):
         self.linked = 0
         self.blocks: list[Block] = []
 
+    def end_head(self):
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end_block()
             for at in range(len(self.open) - 1, -1, -1):
@@ -92,6 +100,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         tags = {tag for tag, *_ in self.open}
         if not tags & UNSEEN:
             self.parts.append(data)

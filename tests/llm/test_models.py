@@ -88,6 +88,16 @@ def test_main_text_leaves_out_the_rest(spark, page_model):
     assert rows == ["Title <x> y\nFirst words, and more.\nSecond.", "", "", ""]
 
 
+def test_a_head_without_closing_tag_ends_where_the_body_starts(page_model):
+    head = "<html><head><meta charset=utf-8><title>No</title>\n<template><p>No</p></template><style>p {}</style>\n"
+    body = PAGES[0].format("post", "x")
+    want = page_model.extract(f"{head}</head><body>{body}")
+    assert want == "Title x\nFirst words, and more.\nSecond."
+    assert page_model.extract(f"{head}<body>{body}") == page_model.extract(head + body) == want
+    for start in ("Words", "<span>Words</span>", "<img>Words"):
+        assert [block.text for block in main_text.read_blocks(head + start)] == ["Words"]
+
+
 def test_viterbi_finds_the_best_of_all_labellings(page_model):
     blocks = [block.features for block in main_text.read_blocks(PAGES[0] + PAGES[1])]
     scores = page_model.scores(blocks)

@@ -37,6 +37,17 @@ class Rule:
     any_case: bool = False
 
 
+# A private key: its opening line, header lines, and Base64 text up to the closing line. Without a closing line it ends
+# with the last line of Base64. Line breaks may be escaped, and lines quoted or indented, as in source code and JSON.
+_GAP = r"""(?:[\s#*;|"'>,]|\\+[nrt"])"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\+/)"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"(?:{_GAP}++(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"
+    rf"(?:(?:{_GAP}|{_BASE64})*+-----END [A-Z ]{{0,30}}PRIVATE KEY-----"
+    rf"|(?:{_GAP}++{_BASE64}{{16,}}+)++(?:{_GAP}++{_BASE64}++(?=[\x20\t]*(?:[\r\n\\\"',]|\Z)))?)?"
+)
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -51,7 +62,7 @@ BASE_RULES = (
 
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,255}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("login_url", r"://[A-Za-z0-9_.~-]{1,64}:[A-Za-z0-9_.~%!*-]{1,128}@[A-Za-z0-9]"),

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from strata.llm.licenses import Notice, NoticeSearch, find_notices
-from strata.llm.secrets import BASE_RULES, Scanner, redacted, secret_spans, trigram_query
+from strata.llm.secrets import BASE_RULES, RULES, Scanner, redacted, secret_spans, trigram_query
 
 # The credentials in this module are made up for the test.
 KEY = "AKIA" + "ABCD" * 4
@@ -40,6 +40,24 @@ def test_secrets_of_odd_rows_and_masking(documents):
     assert [row.t for row in rows] == [None, "", "é [access], then [assign]!", "clean"]
 
 
+def test_private_keys_are_masked_whole():
+    pick = random.Random(5)
+    lines = ["".join(pick.choices("ABCxyz0189+/", k=size)) for size in (64, 64, 64, 30)]
+    lines[-1] += "=="
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123ABCD", ""]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    mask = lambda text: Scanner(RULES).redact([text.encode()])[0]
+    for line_break in ("\n", "\r\n", "\n    ", "\n> ", "\\n", " ", '\\n"\n  "'):
+        for body in (lines, headers + lines, lines[:1]):
+            assert mask("é " + line_break.join([begin, *body, end]) + "\nThe end") == "é [private_key]\nThe end"
+    for line_break in ("\n", "\r\n", "\\n"):
+        for body in (lines, headers + lines, lines[:2]):
+            assert mask(line_break.join([begin, *body]) + "\nThe end") == "[private_key]\nThe end"
+            assert mask(line_break.join([begin, *body])) == "[private_key]"
+    assert mask(f"A key starts with {begin} and then come its lines.") == "A key starts with [private_key] and then come its lines."
+    assert mask(f"{begin}\n{lines[0]}\n{begin}\n{lines[1]}\n{end}") == "[private_key]\n[private_key]"
+
+
 def test_notices_are_found_with_up_to_the_allowed_edits():
     search = NoticeSearch((Notice("apache", "licensed under the apache license version 2", 4), Notice("mit", "mit license")))
     labels = lambda text: [place[0] for place in search.find(text.encode())[1]]

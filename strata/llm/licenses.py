@@ -21,11 +21,16 @@ from strata.sources.tables import read_input
 
 @dataclass(frozen=True)
 class Notice:
-    """Words that show a license; ``edits`` characters may be inserted, deleted or replaced."""
+    """Words that show a license; ``edits`` characters may be inserted, deleted or replaced.
+
+    The words found must also match the expression ``name``: a short name with
+    a few letters changed is that of another license.
+    """
 
     label: str
     text: str
     edits: int = 0
+    name: str = ""
 
 
 PHRASES = (
@@ -36,7 +41,7 @@ PHRASES = (
 
 NOTICES = (
     *PHRASES,
-    Notice("mit", "released under the mit license", 3),
+    Notice("mit", "released under the mit license", 3, name=r"\b(?:the)?mit(?:licen[cs]e)?\b"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", 8),
     Notice("apache", "licensed under the apache license version 2", 4),
     Notice("gpl", "licensed under the gnu general public license", 4),
@@ -76,7 +81,7 @@ class NoticeSearch:
                     found.append((notice, start, start + size, 0))
                     continue
                 match = fuzzy.search(joined, max(start, done), min(start + size + 2 * notice.edits, len(joined)))
-                if match:
+                if match and regex.search(notice.name.encode(), match.group()):
                     done = match.end() - 1
                     found.append((notice, match.start(), match.end(), sum(match.fuzzy_counts)))
         found.sort(key=lambda place: place[1])

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.llm.licenses import Notice, NoticeSearch, find_notices
+from strata.llm.licenses import NOTICES, Notice, NoticeSearch, find_notices
 from strata.llm.secrets import BASE_RULES, RULES, Scanner, redacted, secret_spans, trigram_query
 
 # The credentials in this module are made up for the test.
@@ -69,6 +69,16 @@ def test_notices_are_found_with_up_to_the_allowed_edits():
     assert n_words == 3 and places == [("mit", "mit license", 1, 3, 0, 1.0)]
 
 
+def test_notices_of_licenses_with_similar_names_are_told_apart():
+    search = NoticeSearch(NOTICES)
+    labels = lambda text: {place[0] for place in search.find(text.encode())[1]}
+    for name in ("BSD", "GPL", "ISC", "MPL", "NCSA", "MITRE", "Permit", "X"):
+        assert labels(f"Released under the {name} license.") == set()
+        assert labels(f"Released under the {name} license. Relesed under the MIT licence.") == {"mit"}
+    for text in ("Released undr the MIT-licence", "released under theMIT license", "released under the MITlicense"):
+        assert labels(text) == {"mit"}
+
+
 def test_notices_take_odd_rows(documents):
     rows = find_notices(documents([(1, None), (2, ""), (2, ""), (None, "the MIT License")])).collect()
     assert sorted((row.n_words, len(row.places)) for row in rows) == [(0, 0), (0, 0), (0, 0), (3, 1)]

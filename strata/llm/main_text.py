@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -114,7 +115,7 @@ class _Reader(HTMLParser):
             features.add(f"words {min(text.count(' ') + 1, 64).bit_length()}")
             features.add(f"links {round(4 * min(1, self.linked / len(text)))}")
             features.add(f"ends {text[-1] if text[-1] in '.!?:' else 'open'}")
-            features.add(f"sentences {min(3, len(re.findall('[.!?](?= )', text[:2000])))}")
+            features.add(f"sentences {sum(1 for _ in islice(re.finditer('[.!?](?= )', text), 3))}")
             if "©" in text:
                 features.add("copyright")
             label = next((label for *_, label in reversed(self.open) if label), None)

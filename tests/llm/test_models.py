@@ -98,6 +98,12 @@ def test_a_head_without_closing_tag_ends_where_the_body_starts(page_model):
         assert [block.text for block in main_text.read_blocks(head + start)] == ["Words"]
 
 
+def test_sentences_are_counted_in_the_whole_block():
+    for ends in range(5):
+        (block,) = main_text.read_blocks("<p>" + "word " * 1000 + "End. " * ends + "word")
+        assert f"sentences {min(ends, 3)}" in block.features
+
+
 def test_viterbi_finds_the_best_of_all_labellings(page_model):
     blocks = [block.features for block in main_text.read_blocks(PAGES[0] + PAGES[1])]
     scores = page_model.scores(blocks)

@@ -7,9 +7,10 @@ evidence score their log-odds; every other token costs a little. A linear scan
 of a document finds all segments whose score can't be raised by moving an end
 or joining a neighbour. Scores of the best segment of clean text of n words
 follow an extreme-value distribution: beyond x with probability about
-n * exp(-x), as scores are log-odds. This makes documents of all lengths
-comparable; the last step, fitted on the training documents, turns it into a
-score from 0 to 1.
+n * exp(-x), as scores are log-odds; the number of segments beyond x follows a
+Poisson distribution with that mean, so several segments count together. This
+makes documents of all lengths comparable; the last step, fitted on the training
+documents, turns it into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -70,9 +71,17 @@ class ToxicityModel:
         ]
 
     def evidence(self, n_words: int, segments: list[tuple[int, int, float]]) -> float:
-        """How far the best segment is beyond what clean text of this length holds, as a negative log-probability."""
-        best = max((score for *_, score in segments), default=0.0)
-        return best - math.log(max(n_words, 1))
+        """How far the best segments are beyond what clean text of this length holds, as a negative log-probability.
+
+        With a mean of m segments that score as much as the r-th best, r of them
+        have a probability of at most m^r / r!. The r that says most counts; each
+        further segment costs a factor of 2, as r is chosen after the fact.
+        """
+        ranked = sorted((score for *_, score in segments), reverse=True) or [0.0]
+        usual = math.log(max(n_words, 1))
+        return max(
+            r * (score - usual) + math.lgamma(r + 1) - (r - 1) * math.log(2) for r, score in enumerate(ranked, start=1)
+        )
 
     def judge(self, text: bytes | None) -> tuple[float, list[tuple[int, int, float]]]:
         """The score of a document from 0 to 1, and the segments that are significant by themselves."""

@@ -31,6 +31,14 @@ def test_segments_are_maximal():
         assert max((total[b] - total[a] for a, b in found), default=0) == best
 
 
+def test_many_passages_below_the_limit_count_together():
+    model = toxicity.ToxicityModel({b"foul": 10.2}, middle=2.0)
+    plain = b"so " * 300
+    score, passages = model.judge((b"foul " + plain) * 20)
+    assert score > 0.5 and passages == []
+    assert model.judge(b"foul " + plain * 20)[0] < 0.5
+
+
 def test_toxicity_without_labels_or_text(spark, documents):
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id bigint, toxic int")
     frame = documents([(1, None), (2, ""), (3, "some text")])

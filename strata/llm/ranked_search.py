@@ -35,13 +35,13 @@ from strata.sources.tables import read_input
 QUERY_BYTES = 16 * 1024 * 1024
 
 # A grid is searched once it holds this many documents or word counts.
-GRID_DOCUMENTS, GRID_COUNTS = 1 << 16, 1 << 21
+GRID_DOCUMENTS, GRID_COUNTS = 1 << 16, 1 << 19
 
 # Ranges of documents opened in one step of a search.
 WAVE = 512
 
 # By the four bits that say which children a cell has, and a child's number: its place among them, or -1.
-PLACES = np.array([[(mask & (1 << q) - 1).bit_count() if mask >> q & 1 else -1 for q in range(4)] for mask in range(16)])
+PLACES = np.array([[(mask & (1 << q) - 1).bit_count() if mask >> q & 1 else -1 for q in range(4)] for mask in range(16)], "i1")
 
 
 def z_order(rows: np.ndarray, columns: np.ndarray, bits: int) -> np.ndarray:
@@ -66,15 +66,15 @@ class ImpactGrid:
         self.spread = self.depth - (height - 1).bit_length()
         keys = z_order(rows.astype("i8") << self.spread, columns.astype("i8"), self.depth)
         order = np.argsort(keys)
-        keys, maxima = keys[order], impacts[order]
-        masks = first = np.zeros(len(keys), "i8")
+        keys, maxima = keys[order], impacts[order].astype("i4")
+        masks, first = np.zeros(len(keys), "u1"), np.zeros(len(keys), "i4")
         self.levels = []
         for level in range(self.depth, -1, -1):
-            self.levels.append(tuple(np.concatenate([[0], part]) for part in (maxima, masks, first)))
+            self.levels.append(tuple(np.concatenate([[0], part], dtype=part.dtype, casting="unsafe") for part in (maxima, masks, first)))
             if level:
                 starts = np.flatnonzero(np.diff(keys >> 2, prepend=-1))
-                masks = np.bitwise_or.reduceat(1 << (keys & 3), starts)
-                maxima, first, keys = np.maximum.reduceat(maxima, starts), starts + 1, keys[starts] >> 2
+                masks = np.bitwise_or.reduceat(1 << (keys & 3), starts).astype("u1")
+                maxima, first, keys = np.maximum.reduceat(maxima, starts), (starts + 1).astype("i4"), keys[starts] >> 2
         self.levels.reverse()
 
     def best(self, rows: np.ndarray, weights: np.ndarray, most: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,7 @@ class ImpactGrid:
         found = [np.zeros((2, 0), "i8")]
         top = np.full(most, least)
         bound = np.array([(self.levels[0][0][1] * weights).sum()])
-        waiting = [(-int(bound[0]), 0, 0, np.zeros(1, "i8"), bound, np.ones((1, len(rows)), "i8"))]
+        waiting = [(-int(bound[0]), 0, 0, np.zeros(1, "i8"), bound, np.ones((1, len(rows)), "i4"))]
         steps = 0
         while waiting:
             limit, _, level, columns, bounds, cells = heapq.heappop(waiting)

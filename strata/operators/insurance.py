@@ -53,12 +53,14 @@ def first_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("file_path").agg(first.alias("v")).select("file_path", "v.generation", "v.landed_at")
 
 
-def rewritten_paths(versions: DataFrame) -> DataFrame:
-    """Paths with several versions, each with its latest one: file_path, generation, landed_at."""
+def newest_versions(versions: DataFrame, rewritten_only: bool = False) -> DataFrame:
+    """Each path's latest version: file_path, generation, landed_at; with ``rewritten_only``, of paths with several."""
     latest = versions.groupBy("file_path").agg(
         F.max(F.struct("generation", "landed_at")).alias("v"), F.min("generation").alias("first")
     )
-    return latest.where(F.col("v.generation") > F.col("first")).select("file_path", "v.generation", "v.landed_at")
+    if rewritten_only:
+        latest = latest.where(F.col("v.generation") > F.col("first"))
+    return latest.select("file_path", "v.generation", "v.landed_at")
 
 
 def staged_value(line: Column) -> Column:
@@ -116,9 +118,11 @@ def type_staged(staged: DataFrame) -> DataFrame:
     return type_insurance(staged, utc_date(F.col("landed_at")))
 
 
-def valid_core_rows(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("bad_field").isNull()).select(*LOADED_CORE_COLUMNS)
+def valid_core_rows(typed: DataFrame, *more: str) -> DataFrame:
+    """The valid rows in the core layout, followed by the columns ``more``."""
+    return typed.where(F.col("bad_field").isNull()).select(*LOADED_CORE_COLUMNS, *more)
 
 
-def quarantine_rows(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("bad_field").isNotNull()).select("file_path", "line_no", "value", "bad_field")
+def quarantine_rows(typed: DataFrame, *more: str) -> DataFrame:
+    """The other lines with their first failing field, followed by the columns ``more``."""
+    return typed.where(F.col("bad_field").isNotNull()).select("file_path", "line_no", "value", "bad_field", *more)

@@ -92,33 +92,36 @@ def invalid_ratings(typed: DataFrame) -> DataFrame:
 def new_records(typed: DataFrame, core: DataFrame) -> DataFrame:
     """Records an insert-only merge would treat as new: NULL id, or an id not in ``core``.
 
-    This is a left anti-join on the integer id. The core's ids are reduced to
-    distinct non-NULL values first; records with NULL id never match and are
-    spread over many partitions instead of one. Records of existing ids are
+    This is a left anti-join on the integer id alone, so a core bucketed by id
+    is read in place and only the export's records move. Records with NULL id
+    never match and stay out of the join. Records of existing ids are
     dropped whatever their other values, even invalid ones.
     """
-    core_ids = core.select("id").where(F.col("id").isNotNull()).distinct()
-    return join_on_nullable_key(typed, core_ids, "id", "left_anti", [F.col("id_text"), *_record_identity(typed)])
+    known = core.select("id").where(F.col("id").isNotNull())
+    unknown = typed.where(F.col("id").isNotNull()).join(known, "id", "left_anti")
+    return unknown.unionByName(typed.where(F.col("id").isNull()))
 
 
-def _record_identity(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in ("file_name", "row_no") if c in df.columns] or [F.col("id_text")]
+def yearly_maxima(rows: DataFrame, *by: str) -> DataFrame:
+    """Highest critic and user score of core rows, or of such maxima, per year and the columns ``by``.
+
+    Partial aggregation happens before the shuffle, so only one row per year
+    and task crosses the network.
+    """
+    return rows.groupBy("year", *by).agg(
+        F.max("metacritic_rating").alias("metacritic_rating"), F.max("reviewer_rating").alias("reviewer_rating")
+    )
 
 
-def yearly_max_ratings(core: DataFrame) -> DataFrame:
-    """Highest critic and user score per known year (year 0 and NULL left out).
+def yearly_max_ratings(rows: DataFrame) -> DataFrame:
+    """The report of core rows, or of their :func:`yearly_maxima`: the highest scores per known year.
 
-    The critic maximum turns NULL into 0, the user maximum stays NULL. Partial
-    aggregation happens before the shuffle, so only one row per year and task
-    crosses the network.
+    Year 0 and NULL are left out. The critic maximum turns NULL into 0, the user maximum stays NULL.
     """
-    return (
-        core.where(F.col("year") != F.lit(0))
-        .groupBy("year")
-        .agg(
-            F.coalesce(F.max("metacritic_rating"), F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
-            F.max("reviewer_rating").alias("max_reviewer_rating"),
-        )
+    return yearly_maxima(rows.where(F.col("year") != F.lit(0))).select(
+        "year",
+        F.coalesce("metacritic_rating", F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
+        F.col("reviewer_rating").alias("max_reviewer_rating"),
     )
 
 

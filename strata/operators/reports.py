@@ -142,16 +142,31 @@ def report_contributions(core: DataFrame) -> DataFrame:
 
 
 def report_totals(core: DataFrame) -> DataFrame:
-    """All three reports from one pass over core: report, group_key, people, ins_pays, newest_insert_date.
+    """All three reports from one pass over core: report, group_key, insert_date, people, charged, ins_pays.
 
-    Partial aggregation leaves at most one row per group and task before the
-    shuffle, so the single scan of core is the only large read.
+    ``charged`` counts the rows with charges. Partial aggregation leaves at
+    most one row per group, load date and task before the shuffle, so the
+    single scan of core is the only large read.
     """
-    return report_contributions(core).groupBy("report", "group_key").agg(
-        F.count(F.lit(1)).alias("people"),
-        exact_sum("charges").alias("ins_pays"),
-        F.max("insert_date").alias("newest_insert_date"),
+    return report_contributions(core).groupBy("report", "group_key", "insert_date").agg(
+        F.count(F.lit(1)).alias("people"), F.count("charges").alias("charged"), exact_sum("charges").alias("ins_pays")
+    )
+
+
+def summed_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """Sum totals, some of which may be negative, per report, group and the columns ``by``; groups left empty go.
+
+    Without ``by``, the newest load date of each group is added as newest_insert_date.
+    """
+    if not by:
+        # Dates whose rows were all removed again don't count.
+        totals = summed_totals(totals, "insert_date")
+    newest = [] if by else [F.max("insert_date").alias("newest_insert_date")]
+    sums = totals.groupBy("report", "group_key", *by).agg(
+        F.sum("people").alias("people"), F.sum("charged").alias("charged"), F.sum("ins_pays").alias("ins_pays"), *newest
     )
+    pays = F.when(F.col("charged") > F.lit(0), F.col("ins_pays").cast(SUM_TYPE))
+    return sums.where(F.col("people") > F.lit(0)).withColumn("ins_pays", pays)
 
 
 def reports_by_day(core: DataFrame, loaded: DataFrame, days: DataFrame) -> DataFrame:
@@ -194,7 +209,7 @@ def reports_by_day(core: DataFrame, loaded: DataFrame, days: DataFrame) -> DataF
 
 
 def split_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The smokers, obesity and payments reports from :func:`report_totals` rows."""
+    """The smokers, obesity and payments reports from totals with one row per group."""
 
     def part(name: str) -> DataFrame:
         return totals.where(F.col("report") == F.lit(name))

@@ -26,8 +26,12 @@ file, by an atomic replacement, once they hold more than a few dozen.
 ``anlz.report_checks``
     Row counts of the three reports from the last check.
 ``anlz.report_totals``
-    Per-group totals of all three reports and the core loads counted in them,
-    so a refresh aggregates only the rows loaded since the last one.
+    Per-group totals of all three reports by load date, and the core loads
+    counted in them, so a refresh aggregates only the rows loaded since the last one.
+``anlz.report_refreshes``
+    One row per refresh of a report: when, and up to which load date of core.
+``stage.removed_rows``
+    Core rows that a correction took out, which the next refresh subtracts.
 
 Every load writes its rows into partitions named by its ``load_id`` and skips
 a write whose partition already has rows, so repeating a load with the same id
@@ -37,6 +41,7 @@ committed files are never rewritten, which lets a file stream follow core.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -70,9 +75,11 @@ REFRESHES = "anlz.report_refreshes"
 TOTALS = "anlz.report_totals"
 # Marker rows of the totals table: group_key is a core load already counted.
 COUNTED = "_counted_load"
+# Marks a correction among the counted loads.
+REMOVED_PREFIX = "removed by "
 SEED_LOAD_ID = "seed"
-# Load id of rows from later versions of rewritten files.
-REWRITES_LOAD_ID = "rewrites"
+REMOVED = "stage.removed_rows"
+REPORTS_BY_MONTH = "anlz.reports_by_month"
 
 STAGE_SCHEMA = layout(
     "file_path string, generation bigint, line_no bigint, landed_at timestamp, all_data variant, load_id string"
@@ -90,10 +97,18 @@ OBESITY_SCHEMA = layout("region string, obesity_people bigint")
 PAYMENTS_SCHEMA = layout("age bigint, ins_pays decimal(38,7)")
 CHECKS_SCHEMA = layout("report_name string, row_count bigint, passed boolean")
 TOTALS_SCHEMA = layout(
-    "report string, group_key string, people bigint, ins_pays decimal(38,7), newest_insert_date date"
+    "report string, group_key string, insert_date date, people bigint, charged bigint, ins_pays decimal(38,7)"
 )
 REFRESHES_SCHEMA = layout(
-    "report_name string, refreshed_at timestamp, report_rows bigint, core_rows bigint, core_newest_insert_date date"
+    "report_name string, refreshed_at timestamp, report_rows bigint, core_rows bigint, core_newest_insert_date date, "
+    "refresh_id string"
+)
+# The columns that reports read.
+REMOVED_SCHEMA = layout(
+    "age bigint, bmi decimal(9,4), smoker string, region string, charges decimal(17,7), insert_date date, load_id string"
+)
+BY_MONTH_SCHEMA = layout(
+    "report string, group_key string, people bigint, ins_pays decimal(38,7), run_month date"
 )
 # Freshness target of the three reports.
 REPORT_LAG_HOURS = 24
@@ -119,7 +134,8 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     for table, schema in REPORT_TABLES.items():
         wh.create_if_absent(table, schema)
     wh.create_if_absent(CHECKS, CHECKS_SCHEMA)
-    wh.create_if_absent(REFRESHES, REFRESHES_SCHEMA)
+    wh.create_if_absent(REFRESHES, REFRESHES_SCHEMA, partition_by=["refresh_id"])
+    wh.create_if_absent(REMOVED, REMOVED_SCHEMA, partition_by=["load_id"])
     wh.create_if_absent(TOTALS, TOTALS_SCHEMA)
     seed = None
     if starting_core is not None:
@@ -135,13 +151,19 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
 
 
 def versions_to_load(
-    wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None, more_lines: bool = False
+    wh: Warehouse,
+    lines: DataFrame | None,
+    load_id: str,
+    candidates: DataFrame | None = None,
+    more_lines: bool = False,
+    newer: bool = False,
 ) -> DataFrame:
     """Versions to stage: ``candidates`` (default: each path's first version in ``lines``)
     whose path no earlier load has staged.
 
     With ``more_lines``, a version that an earlier load took is selected again,
     as the rest of its lines may have come; other versions of its path are not.
+    With ``newer``, versions newer than all loaded ones of their path are selected too.
     Loads recorded under ``load_id`` itself are not counted, so a retried load
     selects the same versions again.
     """
@@ -152,6 +174,8 @@ def versions_to_load(
     taken = F.col("file_path") == F.col("loaded_path")
     if more_lines:
         taken = taken & (F.col("generation") != F.col("loaded_generation"))
+    if newer:
+        taken = taken & (F.col("generation") <= F.col("loaded_generation"))
     return candidates.join(loaded, taken, how="left_anti")
 
 
@@ -163,7 +187,12 @@ def with_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def stage_new_files(
-    wh: Warehouse, lines: DataFrame, load_id: str, candidates: DataFrame | None = None, more_lines: bool = False
+    wh: Warehouse,
+    lines: DataFrame,
+    load_id: str,
+    candidates: DataFrame | None = None,
+    more_lines: bool = False,
+    newer: bool = False,
 ) -> int:
     """Stage the lines of every version :func:`versions_to_load` selects; return how many versions.
 
@@ -178,7 +207,7 @@ def stage_new_files(
     """
     if _logged(wh, load_id, STAGED):
         return wh.read(LOADED_FILES).where(F.col("load_id") == F.lit(load_id)).count()
-    todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates, more_lines))
+    todo, count = checked_side(versions_to_load(wh, lines, load_id, candidates, more_lines, newer))
     if count == 0:
         return 0
     record = todo.select("file_path", "generation", "landed_at", F.lit(load_id).alias("load_id")).coalesce(1)
@@ -265,6 +294,8 @@ def staged_lines(wh: Warehouse, load_id: str | None = None) -> DataFrame:
 def load_core(wh: Warehouse, load_id: str) -> None:
     """Type the lines staged under ``load_id``; append valid rows to core, the rest to the quarantine.
 
+    Rows of older versions of the same files leave both.
+
     The typed lines are cached for the two writes: they depend only on the
     stage partition of this load, which does not change, so a lost cached
     block is recomputed to the same rows. Reading a cached result also keeps
@@ -278,101 +309,131 @@ def load_core(wh: Warehouse, load_id: str) -> None:
         wh.append_once(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
     finally:
         typed.unpersist()
+    _remove_older_versions(wh, load_id)
     _log(wh, load_id, LOADED)
 
 
+def _remove_older_versions(wh: Warehouse, load_id: str) -> None:
+    """Take the rows of all versions older than those loaded under ``load_id`` out of core and the quarantine.
+
+    The rows are first counted in the report totals and noted in
+    ``stage.removed_rows``, so the next refresh subtracts them. Then the
+    partitions of the loads that brought them are written anew from the
+    stage, which a stopped run can repeat.
+    """
+    files = wh.read(LOADED_FILES)
+    new = files.where(F.col("load_id") == F.lit(load_id)).select("file_path", F.col("generation").alias("newest"))
+    older = files.join(new, "file_path").where(F.col("generation") < F.col("newest"))
+    loads = [row.load_id for row in older.select("load_id").distinct().collect()]
+    if not loads:
+        return
+    count_core(wh)
+    of_loads = F.col("load_id").isin(loads)
+    newest = files.groupBy("file_path").agg(F.max("generation").alias("newest"))
+    replaced = files.where(of_loads).join(newest, "file_path").where(F.col("generation") < F.col("newest"))
+    replaced = broadcast_if_small(replaced.select("file_path", "load_id").distinct())
+    removed = wh.read(CORE).where(of_loads).join(replaced, ["file_path", "load_id"], "left_semi")
+    wh.append_once(REMOVED, removed.withColumn("load_id", F.lit(load_id)), "load_id", load_id)
+    staged = wh.read(STAGE).where(of_loads).join(replaced, ["file_path", "load_id"], "left_anti")
+    kept = materialize(I.type_staged(staged.withColumn("value", scalar_value(F.col("all_data"))).drop("all_data")), "kept-lines")
+    for table, rows in ((QUARANTINE, I.quarantine_rows), (CORE, I.valid_core_rows)):
+        wh.overwrite_partitions(table, rows(kept, "load_id"), "load_id", loads)
+
+
+def count_core(wh: Warehouse) -> None:
+    """Bring the stored totals up to date with core.
+
+    Only core loads not counted yet are read (partition pruning skips the
+    rest), and rows that corrections removed are subtracted. Counts and exact
+    sums are kept for each load date, so they can be subtracted as well as
+    added, and the newest date is still known. The totals and the loads counted
+    in them change in one write, so a stopped refresh never counts a load twice.
+    """
+    counted = wh.read(TOTALS).where(F.col("report") == F.lit(COUNTED)).select(F.col("group_key").alias("value"))
+    loads = wh.partitions(CORE, "").join(counted, "value", "left_anti")
+    corrections = wh.partitions(REMOVED, REMOVED_PREFIX).join(counted, "value", "left_anti")
+    pending = [row.value for row in loads.unionAll(corrections).collect()]
+    if not pending:
+        return
+    new = wh.read(CORE).where(F.col("load_id").isin([load for load in pending if not load.startswith(REMOVED_PREFIX)]))
+    gone = [load.removeprefix(REMOVED_PREFIX) for load in pending if load.startswith(REMOVED_PREFIX)]
+    removed = REP.report_totals(wh.read(REMOVED).where(F.col("load_id").isin(gone)))
+    signed = removed.withColumns({name: -F.col(name) for name in ("people", "charged", "ins_pays")})
+    stored = wh.read(TOTALS)
+    totals = stored.where(F.col("report") != F.lit(COUNTED)).unionByName(REP.report_totals(new)).unionByName(signed)
+    marks = wh.spark.createDataFrame([(COUNTED, load) for load in pending], "report string, group_key string")
+    marks = stored.where(F.col("report") == F.lit(COUNTED)).unionByName(marks, allowMissingColumns=True)
+    wh.replace(TOTALS, REP.summed_totals(totals, "insert_date").unionByName(marks))
+
+
+def stored_totals(wh: Warehouse) -> DataFrame:
+    """The totals of all core rows counted so far: report, group_key, insert_date, people, charged, ins_pays."""
+    return wh.read(TOTALS).where(F.col("report") != F.lit(COUNTED))
+
+
 def refresh_reports(wh: Warehouse, tables: tuple[str, ...] = tuple(REPORT_TABLES)) -> None:
     """Bring the reports stored in ``tables`` up to date with core and log what each refresh covered.
 
-    Other reports and their log entries stay as they are.
-
-    The per-group totals of all three reports are kept in ``anlz.report_totals``
-    together with the ids of the core loads already counted in them. A refresh
-    aggregates only the core partitions not yet counted (partition pruning
-    skips the rest), adds those totals to the stored ones (counts, exact sums
-    and maxima all combine), and replaces the totals and the loads counted in
-    one write, so a stopped refresh never counts a load twice. The
-    reports are then rewritten from the small totals, concurrently.
+    Other reports stay as they are. The reports are written from the small
+    totals that :func:`count_core` keeps.
     """
-    counted = {r.group_key for r in wh.read(TOTALS).where(F.col("report") == F.lit(COUNTED)).collect()}
-    present = wh.partition_values(CORE, "load_id")
-    pending = sorted(present - counted)
-    if pending or not wh.has_rows(TOTALS):
-        new_rows = wh.read(CORE).where(F.col("load_id").isin(pending))
-        fresh = REP.report_totals(new_rows)
-        stored = wh.read(TOTALS).where(F.col("report") != F.lit(COUNTED)).select(*fresh.columns)
-        combined = fresh.unionByName(stored).groupBy("report", "group_key").agg(
-            F.sum("people").alias("people"),
-            F.sum("ins_pays").cast(REP.SUM_TYPE).alias("ins_pays"),
-            F.max("newest_insert_date").alias("newest_insert_date"),
-        )
-        new_loads = wh.spark.createDataFrame([(COUNTED, load) for load in pending], "report string, group_key string")
-        markers = new_loads.select(
-            "report",
-            "group_key",
-            F.lit(None).cast("bigint").alias("people"),
-            F.lit(None).cast(REP.SUM_TYPE).alias("ins_pays"),
-            F.lit(None).cast("date").alias("newest_insert_date"),
-        )
-        old_markers = wh.read(TOTALS).where(F.col("report") == F.lit(COUNTED))
-        wh.replace(TOTALS, combined.unionByName(markers).unionByName(old_markers))
-    totals = wh.read(TOTALS).where(F.col("report") != F.lit(COUNTED)).persist(StorageLevel.MEMORY_AND_DISK)
+    count_core(wh)
+    publish_reports(wh, stored_totals(wh), tables)
+
+
+def publish_reports(wh: Warehouse, totals: DataFrame, tables: tuple[str, ...] = tuple(REPORT_TABLES)) -> None:
+    """Replace the reports stored in ``tables`` by those of the ``totals``, and log the refresh."""
+    totals = REP.summed_totals(totals).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        smokers, obesity, payments = REP.split_totals(totals)
+        content = dict(zip((REP.SMOKERS_REPORT, REP.OBESITY_REPORT, REP.PAYMENTS_REPORT), REP.split_totals(totals)))
         with ThreadPoolExecutor(max_workers=3) as pool:
-            content = {REP.SMOKERS_REPORT: smokers, REP.OBESITY_REPORT: obesity, REP.PAYMENTS_REPORT: payments}
-            done = [pool.submit(wh.replace, table, content[table]) for table in tables]
-            for future in done:
-                future.result()
-        # One row per report: its group count, rows counted and newest date covered.
-        summary = {
-            r.report: r
-            for r in totals.groupBy("report")
-            .agg(
-                F.count(F.lit(1)).alias("groups"),
-                F.sum("people").alias("people"),
-                F.max("newest_insert_date").alias("newest"),
-            )
-            .collect()
-        }
+            for done in [pool.submit(wh.replace, table, content[table]) for table in tables]:
+                done.result()
+        groups = {row.report: row["count"] for row in totals.groupBy("report").count().collect()}
+        # Every core row counts once in the payments report, so its figures describe the whole core.
+        core = totals.where(F.col("report") == F.lit(REP.PAYMENTS))
+        covered = core.agg(F.coalesce(F.sum("people"), F.lit(0)).alias("people"), F.max("newest_insert_date").alias("newest")).first()
     finally:
         totals.unpersist()
-    # Every core row counts once in the payments report, so its figures describe the whole core.
-    payments_summary = summary.get(REP.PAYMENTS)
-    core_rows = int(payments_summary.people) if payments_summary else 0
-    newest = payments_summary.newest if payments_summary else None
-    log = [
-        (table, summary[report].groups if report in summary else 0, core_rows, newest)
-        for report, table in _REPORT_NAMES.items()
-        if table in tables
-    ]
+    names = {table: report for report, table in _REPORT_NAMES.items()}
+    refresh = uuid.uuid4().hex
+    log = [(table, groups.get(names[table], 0), covered.people, covered.newest, refresh) for table in tables]
     rows = wh.spark.createDataFrame(
-        log, "report_name string, report_rows bigint, core_rows bigint, core_newest_insert_date date"
+        log, "report_name string, report_rows bigint, core_rows bigint, core_newest_insert_date date, refresh_id string"
     )
-    rows = rows.withColumn("refreshed_at", F.current_timestamp())
-    others = wh.read(REFRESHES).where(~F.col("report_name").isin(*tables))
-    wh.replace(REFRESHES, rows.unionByName(others))
+    wh.append(REFRESHES, rows.withColumn("refreshed_at", F.current_timestamp()))
 
 
 _REPORT_NAMES = {REP.SMOKERS: REP.SMOKERS_REPORT, REP.OBESITY: REP.OBESITY_REPORT, REP.PAYMENTS: REP.PAYMENTS_REPORT}
 
 
+def load_newest(wh: Warehouse, lines: DataFrame, rewritten_only: bool = False) -> int:
+    """Load the newest version of each path in ``lines`` that isn't loaded yet; return how many.
+
+    It takes the place of the version that core holds, if any. With
+    ``rewritten_only``, paths with a single version are left to the usual load.
+    Repeating it changes nothing.
+    """
+    finish_interrupted_loads(wh, lines)
+    newest = I.newest_versions(I.file_versions(lines), rewritten_only)
+    todo = materialize(versions_to_load(wh, lines, "-", newest, newer=True), "newest-versions")
+    load_id = load_id_for(todo)
+    count = stage_new_files(wh, lines, load_id, candidates=todo, newer=True)
+    if count:
+        load_core(wh, load_id)
+    return count
+
+
 def apply_rewrites(wh: Warehouse, lines: DataFrame) -> None:
-    """Correct core after files were rewritten in place, then rebuild the reports from all of it.
+    """Correct core for files that were rewritten in place, then refresh the reports.
 
-    The load takes each path's first version only. Here the core and
-    quarantine rows of every path with a later version in ``lines`` are
-    replaced by those of its latest one; other rows stay. Repeating it changes
-    nothing. Both tables are written anew and switched to, so a stream that
-    follows core's files has to start over afterwards.
+    The usual load takes each path's first version only. Here every path with
+    several versions in ``lines`` is brought to its newest one, whether it was
+    loaded before or not. Only changed files are counted anew. A stream that
+    follows core's files has to start again afterwards, as their partitions are
+    written anew.
     """
-    latest = broadcast_if_small(I.rewritten_paths(I.file_versions(lines)))
-    typed = materialize(I.type_staged(I.stage_rows(lines, latest)), "rewritten-lines")
-    # The totals no longer describe core; without them the next refresh counts everything again.
-    wh.replace(TOTALS, wh.read(TOTALS).limit(0))
-    for table, rows in ((QUARANTINE, I.quarantine_rows(typed)), (CORE, I.valid_core_rows(typed))):
-        kept = wh.read(table).join(latest.select("file_path"), "file_path", "left_anti")
-        wh.replace(table, kept.unionByName(rows.withColumn("load_id", F.lit(REWRITES_LOAD_ID))))
+    load_newest(wh, lines, rewritten_only=True)
     refresh_reports(wh)
 
 
@@ -404,14 +465,20 @@ def run_job(
     wh: Warehouse,
     lines: DataFrame,
     load_id: str | None = None,
+    newest: bool = False,
 ) -> DataFrame:
     """The whole insurance job: finish any interrupted load, stage new files, load core,
     refresh and check the reports.
 
+    With ``newest``, each path counts by its newest version instead of its first.
+
     Returns the three reports in one layout (report, group_key, people, ins_pays).
     """
     finish_interrupted_loads(wh, lines)
-    if load_id is None:
+    if newest:
+        load_newest(wh, lines)
+        staged = 0  # already in core
+    elif load_id is None:
         todo = materialize(versions_to_load(wh, lines, "-"), "versions")
         load_id = load_id_for(todo)
         staged = stage_new_files(wh, lines, load_id, candidates=todo)
@@ -531,6 +598,18 @@ def insurance_apply_rewrites(spark: SparkSession, folder: str) -> DataFrame:
     return combined_reports(wh)
 
 
+def insurance_load_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The three reports after each monthly run of the insurance job that loads every path's newest version."""
+    wh = _warehouse(spark, "insurance-corrected", read_input(spark, folder, "insurance_core"))
+    wh.create_if_absent(REPORTS_BY_MONTH, BY_MONTH_SCHEMA, partition_by=["run_month"])
+    lines = read_input(spark, folder, "insurance_lines")
+    month = F.trunc(utc_date(F.col("landed_at")), "month")
+    for row in lines.select(month.alias("month")).distinct().orderBy("month").collect():
+        reports = run_job(wh, lines.where(month <= F.lit(row.month)), newest=True)
+        wh.append_once(REPORTS_BY_MONTH, reports.withColumn("run_month", F.lit(row.month)), "run_month", str(row.month))
+    return wh.read(REPORTS_BY_MONTH).select("run_month", "report", "group_key", "people", "ins_pays")
+
+
 def insurance_reports_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The three reports as they stood after each day on which files landed, with one run of the job a day."""
     lines = read_input(spark, folder, "insurance_lines")
@@ -551,7 +630,9 @@ def report_freshness(wh: Warehouse) -> DataFrame:
     newest = wh.read(CORE).agg(F.max("insert_date")).scalar()
     lag = (F.unix_date(newest) - F.unix_date(F.col("core_newest_insert_date"))) * F.lit(24)
     names = wh.spark.createDataFrame([(table,) for table in REPORT_TABLES], "report_name string")
-    return names.join(wh.read(REFRESHES), "report_name", "left").select(
+    place = F.struct("refreshed_at", "report_rows", "core_rows", "core_newest_insert_date")
+    last = wh.read(REFRESHES).groupBy("report_name").agg(F.max(place).alias("last")).select("report_name", "last.*")
+    return names.join(last, "report_name", "left").select(
         "report_name",
         "refreshed_at",
         "report_rows",

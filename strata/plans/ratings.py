@@ -10,6 +10,8 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
     each run into the partition of its own ``load_id``.
 ``quarantine.ratings``
     Invalid new records with the first failing column, partitioned likewise.
+``anlz.yearly_maxima``
+    The highest scores per year of each load, from which the report is made.
 ``anlz.max_ratings``
     Highest critic and user score per known year, rewritten after every run.
 ``anlz.max_ratings_by_run``
@@ -42,7 +44,10 @@ CORE = "core.ratings"
 QUARANTINE = "quarantine.ratings"
 REPORT = "anlz.max_ratings"
 REPORT_BY_RUN = "anlz.max_ratings_by_run"
+MAXIMA = "anlz.yearly_maxima"
 SEED_LOAD_ID = "seed"
+# Core is kept in so many files per load, by the hash of the id; for a large core, one for about 200 MB of it.
+CORE_BUCKETS = 8
 
 STAGE_SCHEMA = layout("file_name string, received_at timestamp, row_no bigint, all_data variant")
 CORE_SCHEMA = StructType([*R.CORE_RATINGS_SCHEMA.fields, StructField("load_id", StringType())])
@@ -52,8 +57,11 @@ REPORT_BY_RUN_SCHEMA = layout(
 )
 
 
-def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
-    """Declare the ratings tables; a core never stored before starts with ``starting_core``."""
+MAXIMA_SCHEMA = layout("year bigint, metacritic_rating bigint, reviewer_rating bigint, load_id string")
+
+
+def prepare(wh: Warehouse, starting_core: DataFrame | None = None, buckets: int = CORE_BUCKETS) -> None:
+    """Declare the ratings tables; a core never stored before starts with ``starting_core``, in so many buckets."""
     wh.create_if_absent(STAGE, STAGE_SCHEMA)
     wh.create_if_absent(QUARANTINE, QUARANTINE_SCHEMA, partition_by=["load_id"])
     wh.create_if_absent(REPORT, R.MAX_RATINGS_SCHEMA)
@@ -61,7 +69,8 @@ def prepare(wh: Warehouse, starting_core: DataFrame | None = None) -> None:
     seed = None
     if starting_core is not None:
         seed = R.as_core_rows(starting_core).withColumn("load_id", F.lit(SEED_LOAD_ID))
-    wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"], initial=seed)
+    wh.create_if_absent(CORE, CORE_SCHEMA, partition_by=["load_id"], initial=seed, bucket_by=("id", buckets))
+    wh.create_if_absent(MAXIMA, MAXIMA_SCHEMA, partition_by=["load_id"], initial=R.yearly_maxima(wh.read(CORE), "load_id"))
 
 
 def stage_records(records: DataFrame) -> DataFrame:
@@ -103,19 +112,32 @@ def _change_tables(wh: Warehouse, load_id: str, new_records: DataFrame) -> None:
     taken back before the error is passed on. ``new_records`` must be written
     already, so that they don't depend on core.
     """
-    valid = R.as_core_rows(R.valid_ratings(new_records))
-    core = R.as_core_rows(wh.read(CORE))
-    report = wh.write_replacement(REPORT, R.yearly_max_ratings(core.unionByName(valid)))
+    valid = R.as_core_rows(R.valid_ratings(new_records)).withColumn("load_id", F.lit(load_id))
+    maxima = R.yearly_maxima(valid, "load_id")
+    report = wh.write_replacement(REPORT, R.yearly_max_ratings(_complete_maxima(wh).unionByName(maxima)))
     try:
         wh.append(QUARANTINE, R.quarantine_rows(new_records).withColumn("load_id", F.lit(load_id)))
-        wh.append(CORE, valid.withColumn("load_id", F.lit(load_id)))
+        wh.append(CORE, valid)
+        wh.append(MAXIMA, maxima)
         wh.publish(REPORT, report)
     except BaseException:
-        wh.take_back(CORE, "load_id", load_id)
-        wh.take_back(QUARANTINE, "load_id", load_id)
+        for table in (MAXIMA, CORE, QUARANTINE):
+            wh.take_back(table, "load_id", load_id)
         raise
 
 
+def _complete_maxima(wh: Warehouse) -> DataFrame:
+    """The yearly maxima of all loads in core.
+
+    They are stored with each load, so core isn't read, but for loads of a process that died before it stored them.
+    """
+    missing = wh.partitions(CORE).join(wh.partitions(MAXIMA), "value", "left_anti")
+    for load in missing.collect():
+        rows = wh.read(CORE).where(F.col("load_id") == F.lit(load.value))
+        wh.append_once(MAXIMA, R.yearly_maxima(rows, "load_id"), "load_id", load.value)
+    return wh.read(MAXIMA)
+
+
 def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     """One scheduled run of the ratings load on one export.
 
@@ -177,15 +199,18 @@ def apply_edits(wh: Warehouse, rating_rows: DataFrame) -> None:
     load_id = _new_load_id()
     typed = materialize(R.export_records_typed(rating_rows), "typed-ratings")
     updated = R.with_edits(wh.read(CORE), R.valid_ratings(typed)).fillna(load_id, ["load_id"])
-    before = wh.table_location(CORE)
+    before = {table: wh.table_location(table) for table in (CORE, MAXIMA)}
     core = wh.write_replacement(CORE, updated)
-    report = wh.write_replacement(REPORT, R.yearly_max_ratings(wh.spark.read.parquet(core)))
+    maxima = wh.write_replacement(MAXIMA, R.yearly_maxima(wh.spark.read.parquet(core), "load_id"))
+    report = wh.write_replacement(REPORT, R.yearly_max_ratings(wh.spark.read.parquet(maxima)))
     try:
         wh.append(QUARANTINE, R.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)))
         wh.publish(CORE, core)
+        wh.publish(MAXIMA, maxima)
         wh.publish(REPORT, report)
     except BaseException:
-        wh.publish(CORE, before)
+        for table, folder in before.items():
+            wh.publish(table, folder)
         wh.take_back(QUARANTINE, "load_id", load_id)
         raise
 

@@ -2,11 +2,15 @@
 
 A :class:`Warehouse` owns one database per layer (``stage``, ``core``,
 ``anlz``, ``quarantine``), optionally prefixed so that several warehouses can
-live in one catalog. Appends go through ``insertInto``: Spark's commit protocol
-publishes a job's files only when every task succeeded, so a failed append
-leaves the table as it was. Replacements write a complete new copy in a fresh
-folder and then point the table at it, so a failed replacement also leaves the
-old content readable.
+live in one catalog. An append to a partitioned table is written to a fresh
+folder, and each of its partitions then moves into the table by one rename, so
+readers see all of a load or none of it. Replacements write a complete new copy
+in a fresh folder and then point the table at it, so a failed replacement also
+leaves the old content readable.
+
+A table may be bucketed by a column: rows are then kept in a fixed number of
+files by that column's hash, and a join on it reads the table in place. The
+number of buckets is part of the folder's name, so a later process finds it.
 
 Which folder a table reads from is also recorded beside its data, as the newest
 empty file in ``<root>/<layer>/<table>/_current``. A new process, whose catalog
@@ -16,6 +20,7 @@ replace the tables of a root.
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -74,10 +79,13 @@ class Warehouse:
         partition_by: list[str] | None = None,
         defaults: dict[str, str] | None = None,
         initial: DataFrame | None = None,
+        bucket_by: tuple[str, int] | None = None,
     ) -> None:
         """Declare ``table`` with ``schema``, keeping the data it has, also from an earlier process.
 
-        A table that has never been stored starts with the rows of ``initial``.
+        A table that has never been stored starts with the rows of ``initial``,
+        in as many buckets of a column as ``bucket_by`` names; one that has been
+        keeps its number of buckets.
 
         ``defaults`` maps a column to a SQL expression that fills it when an
         ``INSERT`` with a column list leaves it out, such as
@@ -87,35 +95,81 @@ class Warehouse:
         if self.spark.catalog.tableExists(self.name(table)):
             return
         partition_by = partition_by or []
-        folder = self._recorded_folder(table)
-        if folder is None:
-            folder = self._new_folder(table)
-            if initial is None:
-                path, fs = self._path(folder)
-                fs.mkdirs(path)
-            else:
-                initial.select(*schema.fieldNames()).write.partitionBy(*partition_by).parquet(folder)
-            self._record_folder(table, folder)
+        recorded = self._recorded_folder(table)
+        folder = recorded or self._new_folder(table, bucket_by[1] if bucket_by else 0)
+        buckets = self._buckets(folder)
+        self._create(self.name(table), schema, partition_by, (bucket_by[0], buckets) if bucket_by and buckets else None, folder, defaults)
+        if recorded:
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            return
+        path, fs = self._path(folder)
+        fs.mkdirs(path)
+        if initial is not None:
+            try:
+                self._arranged(table, initial).write.insertInto(self.name(table))
+            except BaseException:
+                self.spark.sql(f"DROP TABLE {self.name(table)}")
+                raise
+        self._record_folder(table, folder)
+
+    def _create(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: list[str],
+        bucket_by: tuple[str, int] | None,
+        folder: str,
+        defaults: dict[str, str] | None = None,
+    ) -> None:
+        """Create the catalog table ``name`` over the files in ``folder``, which it doesn't own."""
         defaults = defaults or {}
         columns = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
             for f in schema.fields
         )
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{partitioned} LOCATION '{folder}'"
-        )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        bucketed = f" CLUSTERED BY ({bucket_by[0]}) INTO {bucket_by[1]} BUCKETS" if bucket_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partitioned}{bucketed} LOCATION '{folder}'")
+
+    def _new_folder(self, table: str, buckets: int = 0) -> str:
+        return f"{self.location(table)}/{uuid.uuid4().hex[:8]}" + (f"-{buckets}-buckets" if buckets else "")
+
+    @staticmethod
+    def _buckets(folder: str) -> int:
+        """The number of buckets in a folder's name; 0 if it has none."""
+        found = re.search("-([0-9]+)-buckets$", folder)
+        return int(found[1]) if found else 0
+
+    def _bucket_column(self, table: str) -> str | None:
+        return next((column.name for column in self.spark.catalog.listColumns(self.name(table)) if column.isBucket), None)
+
+    def _arranged(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` in the table's columns, with the rows of a bucket in one task, so that it gets one file.
+
+        Rows without the bucketed column stay where they are: they may be many, and joins skip their files.
+        """
+        rows = df.select(*self.read(table).columns)
+        bucket = self._bucket_column(table)
+        if not bucket:
+            return rows
+        buckets = self._buckets(self._catalog_folder(table))
+        return rows.where(F.col(bucket).isNotNull()).repartition(buckets, bucket).unionAll(rows.where(F.col(bucket).isNull()))
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self.location(table)}/{uuid.uuid4().hex[:8]}"
+    def _catalog_folder(self, table: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return described.where("col_name = 'Location'").first().data_type
 
     def _path(self, folder: str):
         """``folder`` as a Hadoop path, and its file system."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``, in any storage that Spark can read."""
+        place, fs = self._path(path)
+        return fs.exists(place)
+
     def _records(self, table: str) -> list[str]:
         """Names of the files that record the table's folders, oldest first: ``<number>-<folder>``."""
         path, fs = self._path(f"{self.location(table)}/_current")
@@ -138,12 +192,56 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append ``df`` (columns matched by name) in one distributed write."""
-        target = self.read(table).columns
-        df.select(*target).write.insertInto(self.name(table))
+    def append(self, table: str, df: DataFrame, resume: bool = False) -> None:
+        """Append ``df`` (columns matched by name) in one distributed write.
+
+        The partitions that a partitioned table gains must be new. With
+        ``resume``, those that an earlier, stopped attempt added stay as they are.
+        """
+        partition_by = self._partition_columns(table)
+        if not partition_by:
+            df.select(*self.read(table).columns).write.insertInto(self.name(table))
+            self._refresh(table)
+            return
+        written = self._write_folder(table, df)
+        source, fs = self._path(written)
+        for status in fs.listStatus(source):
+            name = status.getPath().getName()
+            if not status.isDirectory():
+                continue
+            target, _ = self._path(f"{self.table_location(table)}/{name}")
+            there = fs.exists(target)
+            if (there and not resume) or not (there or fs.rename(status.getPath(), target)):
+                raise OSError(f"could not add {name} to {table}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({_partition_spec(name)})")
+        fs.delete(source, True)
         self._refresh(table)
 
+    def _write_folder(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` in the layout of ``table`` to a new folder, which it returns."""
+        partition_by = self._partition_columns(table)
+        bucket = self._bucket_column(table)
+        buckets = self._buckets(self._catalog_folder(table)) if bucket else 0
+        folder = self._new_folder(table, buckets)
+        if not bucket:
+            rows = df.select(*self.read(table).columns)
+            if partition_by:
+                # Rows of one partition come together in files of a good size, however many or few they are.
+                rows = rows.hint("rebalance", *[F.col(name) for name in partition_by])
+            rows.write.partitionBy(*partition_by).mode("errorifexists").parquet(folder)
+            return folder
+        # Spark writes buckets only into catalog tables, so the folder is one for as long as it is written.
+        rows = self._arranged(table, df)
+        name = f"{self.name(table)}_{uuid.uuid4().hex[:8]}"
+        self._create(name, self.read(table).schema, partition_by, (bucket, buckets), folder)
+        try:
+            rows.write.insertInto(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+        path, fs = self._path(folder)
+        fs.mkdirs(path)
+        return folder
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the whole content of ``table`` with ``df``, even when ``df`` is empty.
 
@@ -154,14 +252,7 @@ class Warehouse:
 
     def write_replacement(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as new content of ``table`` that nobody reads until :meth:`publish`; return its folder."""
-        folder = self._new_folder(table)
-        rows = df.select(*self.read(table).columns)
-        partition_by = self._partition_columns(table)
-        if partition_by:
-            # Rows of one partition come together in files of a good size, however many or few they are.
-            rows = rows.hint("rebalance", *[F.col(name) for name in partition_by])
-        rows.write.partitionBy(*partition_by).mode("errorifexists").parquet(folder)
-        return folder
+        return self._write_folder(table, df)
 
     def _partition_columns(self, table: str) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(self.name(table)) if column.isPartition]
@@ -205,15 +296,17 @@ class Warehouse:
         """Whether ``table`` holds any row with ``column = value`` (a pruned partition read)."""
         return bool(self.read(table).where(F.col(column) == F.lit(value)).limit(1).count())
 
-    def partition_values(self, table: str, column: str) -> set[str]:
-        """Values of the partition column ``column`` that have rows; no other column is read."""
-        return {row[0] for row in self.read(table).select(column).distinct().collect()}
+    def partitions(self, table: str, prefix: str = "") -> DataFrame:
+        """The values of a table's one partition column, as column value after ``prefix``, from the catalog alone."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}")
+        escaped = F.replace(F.substring_index("partition", "=", -1), F.lit("+"), F.lit("%2B"))
+        return shown.select(F.concat(F.lit(prefix), F.url_decode(escaped)).alias("value"))
 
     def has_rows(self, table: str) -> bool:
         return bool(self.read(table).limit(1).count())
 
     def append_once(self, table: str, df: DataFrame, column: str, value: str) -> bool:
-        """Append ``df`` (every row has ``column = value``) unless that partition already has rows.
+        """Append ``df`` (every row has ``column = value``) unless the table has rows with that value.
 
         Files of a committed append are never rewritten, so a file stream
         reading the table sees each row once even when a load is retried.
@@ -221,7 +314,7 @@ class Warehouse:
         """
         if self.has_partition(table, column, value):
             return False
-        self.append(table, df)
+        self.append(table, df, resume=True)
         return True
 
     def compact(self, table: str, max_files: int) -> bool:
@@ -237,18 +330,19 @@ class Warehouse:
         self.replace(table, current.coalesce(1))
         return True
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions of a partitioned ``table`` that ``df`` holds.
+    def overwrite_partitions(self, table: str, df: DataFrame, column: str, values: list[str]) -> None:
+        """Replace the partitions ``column`` = each of ``values`` by the rows of ``df``, which has no others.
 
-        Writing the same partition again gives the same content, which makes a
-        retried micro-batch idempotent.
+        ``df`` must not read the table. Writing the same partitions again gives
+        the same content, so a stopped call can be repeated.
         """
-        target = self.read(table).columns
-        (
-            df.select(*target)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name(table), overwrite=True)
-        )
+        rows = df.select(*self.read(table).columns)
+        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table), overwrite=True)
+        filled = {row[0] for row in df.select(column).distinct().collect()}
+        plain = [f"CAST(NULL AS {f.dataType.simpleString()})" for f in rows.schema.fields if f.name != column]
+        for value in sorted(set(values) - filled):
+            spec = _partition_spec(f"{column}={value}")
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {', '.join(plain)} WHERE false")
         self._refresh(table)
 
     def _refresh(self, table: str) -> None:

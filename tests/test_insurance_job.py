@@ -95,12 +95,12 @@ def test_incremental_refresh_equals_a_full_recompute(spark, scratch, small):
     cutoff = F.lit("2023-12-01T00:00:00Z").cast("timestamp")
     P.run_job(wh, landed.where(F.col("landed_at") < cutoff))
     P.run_job(wh, landed, load_id="2024-01-02T00:00 50% done")
-    full = REP.combined_reports(*REP.split_totals(REP.report_totals(wh.read(P.CORE))))
+    full = REP.combined_reports(*REP.split_totals(REP.summed_totals(REP.report_totals(wh.read(P.CORE)))))
     assert multiset(P.combined_reports(wh).collect()) == multiset(full.collect())
     # Two runs end where one run over everything ends.
     assert multiset(P.combined_reports(wh).collect()) == multiset(duckdb_rows(small, sql_text("insurance_statistics")))
     counted = {r.group_key for r in wh.read(P.TOTALS).where(F.col("report") == P.COUNTED).collect()}
-    assert counted == wh.partition_values(P.CORE, "load_id") and len(counted) == 3
+    assert counted == {r.value for r in wh.partitions(P.CORE).collect()} and len(counted) == 3
 
 
 def test_report_freshness_follows_core(spark, scratch, small):
@@ -143,7 +143,7 @@ def test_one_report_is_refreshed_by_name(spark, small):
 
     by_report = lambda rows, keep: multiset(r for r in rows if (r.report == "obesity_people") == keep)
     found = P.insurance_refresh_report(spark, small).collect()
-    before = REP.split_totals(REP.report_totals(read_input(spark, small, "insurance_core")))
+    before = REP.split_totals(REP.summed_totals(REP.report_totals(read_input(spark, small, "insurance_core"))))
     assert by_report(found, False) == by_report(REP.combined_reports(*before).collect(), False)
     assert by_report(found, True) == by_report(P.insurance_statistics(spark, small).collect(), True)
     assert by_report(found, True) != by_report(REP.combined_reports(*before).collect(), True)

@@ -21,6 +21,7 @@ Tables (in a :class:`~strata.sources.warehouse.Warehouse`):
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,21 +108,26 @@ def _new_load_id() -> str:
 def _change_tables(wh: Warehouse, load_id: str, new_records: DataFrame) -> None:
     """Add a run's new records to the quarantine and core and rewrite the yearly report: all or nothing.
 
-    The report of the coming core is written first. Then the rows are
-    appended and the report is switched to; if any of that fails, the rows are
-    taken back before the error is passed on. ``new_records`` must be written
-    already, so that they don't depend on core.
+    Everything is written first, at the same time. Then the rows are added to
+    their tables and the report is switched to; if any of that fails, the rows
+    are taken back before the error is passed on. ``new_records`` must be
+    written already, so that they don't depend on core.
     """
     valid = R.as_core_rows(R.valid_ratings(new_records)).withColumn("load_id", F.lit(load_id))
     maxima = R.yearly_maxima(valid, "load_id")
-    report = wh.write_replacement(REPORT, R.yearly_max_ratings(_complete_maxima(wh).unionByName(maxima)))
+    invalid = R.quarantine_rows(new_records).withColumn("load_id", F.lit(load_id))
+    yearly = R.yearly_max_ratings(_complete_maxima(wh).unionByName(maxima))
+    additions = {CORE: valid, QUARANTINE: invalid, MAXIMA: maxima}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        report = pool.submit(wh.write_replacement, REPORT, yearly)
+        written = {table: pool.submit(wh.write_addition, table, rows) for table, rows in additions.items()}
+    report, written = report.result(), {table: folder.result() for table, folder in written.items()}
     try:
-        wh.append(QUARANTINE, R.quarantine_rows(new_records).withColumn("load_id", F.lit(load_id)))
-        wh.append(CORE, valid)
-        wh.append(MAXIMA, maxima)
+        for table, folder in written.items():
+            wh.add(table, folder)
         wh.publish(REPORT, report)
     except BaseException:
-        for table in (MAXIMA, CORE, QUARANTINE):
+        for table in written:
             wh.take_back(table, "load_id", load_id)
         raise
 

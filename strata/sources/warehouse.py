@@ -203,8 +203,15 @@ class Warehouse:
             df.select(*self.read(table).columns).write.insertInto(self.name(table))
             self._refresh(table)
             return
-        written = self._write_folder(table, df)
-        source, fs = self._path(written)
+        self.add(table, self.write_addition(table, df), resume)
+
+    def write_addition(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as new partitions of ``table`` that nobody reads until :meth:`add`; return their folder."""
+        return self._write_folder(table, df)
+
+    def add(self, table: str, folder: str, resume: bool = False) -> None:
+        """Move the partitions in ``folder``, which :meth:`write_addition` returned, into ``table``; see :meth:`append`."""
+        source, fs = self._path(folder)
         for status in fs.listStatus(source):
             name = status.getPath().getName()
             if not status.isDirectory():

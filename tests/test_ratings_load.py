@@ -164,10 +164,10 @@ def test_failed_run_changes_nothing_and_its_retry_adds_each_record_once(spark, s
 
     before = state()
     # Stands in for a storage failure before or after each write in turn.
-    writes = [("replace", P.STAGE), ("write_replacement", P.REPORT), ("append", P.QUARANTINE), ("append", P.CORE),
-              ("publish", P.REPORT), ("_record_folder", P.REPORT)]
+    writes = [("replace", P.STAGE), ("write_replacement", P.REPORT), ("write_addition", P.CORE), ("add", P.CORE),
+              ("add", P.QUARANTINE), ("add", P.MAXIMA), ("publish", P.REPORT), ("_record_folder", P.REPORT)]
     for method, broken in writes:
-        for after in (False, True) if method == "append" else (False,):
+        for after in (False, True) if method == "add" else (False,):
             real = getattr(wh, method)
 
             def failing(table, value, real=real, broken=broken, after=after):
@@ -209,3 +209,22 @@ def test_report_counts_the_starting_core(spark, scratch):
     run = spark.createDataFrame(export("e.csv", 1, [{"id": "8", "year": "2001", "metacritic_rating": "-5"}]), ROWS_SCHEMA)
     P.run_load(wh, run)
     assert [tuple(r) for r in wh.read(P.REPORT).collect()] == [(2001, -5, 0)]
+
+
+def test_a_run_reads_core_in_place_and_not_at_all_for_the_report(spark, scratch, small):
+    wh = warehouse(spark, scratch, read_input(spark, small, "rating_core"))
+    plan = R.new_records(P.typed_from_stage(wh.read(P.STAGE)), wh.read(P.CORE))._jdf.queryExecution().executedPlan().toString()
+    core_side = plan.split("SortMergeJoin")[1].split("Union")[0]
+    core_scan = core_side[core_side.index("core.ratings") :]
+    assert "Exchange" not in core_side[core_side.rindex("Sort ", 0, core_side.index("core.ratings")) : core_side.index("core.ratings")]
+    assert "SelectedBucketsCount: 8 out of 8" in core_scan
+    assert "core.ratings" not in P._complete_maxima(wh)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_maxima_of_a_run_that_died_are_made_up_for(spark, scratch):
+    wh = warehouse(spark, scratch)
+    rows = spark.createDataFrame(export("e1.csv", 1, [{"id": "1", "year": "2001", "metacritic_rating": "50"}]), ROWS_SCHEMA)
+    valid = R.as_core_rows(R.valid_ratings(R.export_records_typed(rows)))
+    wh.append(P.CORE, valid.withColumn("load_id", F.lit("died")))
+    report = P.run_load(wh, spark.createDataFrame([], ROWS_SCHEMA)).report
+    assert [tuple(r) for r in report.collect()] == [(2001, 50, 0)]

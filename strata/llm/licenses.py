@@ -39,8 +39,29 @@ PHRASES = (
     Notice("gpl", "general public license"),
 )
 
+# Other names of licenses, as they stand in texts and in the SPDX lines of source files.
+NAMES = (
+    Notice("mit", "mit licence"),
+    Notice("apache", "apache licence"),
+    Notice("bsd", "bsd 2 clause"),
+    Notice("bsd", "bsd 3 clause"),
+    Notice("isc", "isc license"),
+    Notice("isc", "isc licence"),
+    Notice("mpl", "mozilla public license"),
+    Notice("mit", "spdx license identifier mit"),
+    Notice("apache", "spdx license identifier apache"),
+    Notice("gpl", "spdx license identifier gpl"),
+    Notice("gpl", "spdx license identifier lgpl"),
+    Notice("gpl", "spdx license identifier agpl"),
+    Notice("bsd", "spdx license identifier bsd"),
+    Notice("isc", "spdx license identifier isc"),
+    Notice("mpl", "spdx license identifier mpl"),
+    Notice("cc", "spdx license identifier cc"),
+)
+
 NOTICES = (
     *PHRASES,
+    *NAMES,
     Notice("mit", "released under the mit license", 3, name=r"\b(?:the)?mit(?:licen[cs]e)?\b"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", 8),
     Notice("apache", "licensed under the apache license version 2", 4),

@@ -11,6 +11,7 @@ kept as they are.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import islice
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.rows import per_value
+from strata.llm.samples import different_rows
 
-# Labelled pages that a model is fitted on, at most: those with the lowest hashes.
+# Different labelled pages that a model is fitted on, at most.
 TRAINING_PAGES = 1_500
 PASSES, STEP, SHRINK = 8, 0.3, 1e-4
 
@@ -61,27 +63,55 @@ class Block:
 
 
 class _Reader(HTMLParser):
-    """Collects the leaf blocks of a page, also from markup with missing or stray tags."""
+    """Collects the leaf blocks of a page, also from markup with missing or stray tags.
+
+    The tags and features of open elements are counted as they open and close,
+    so that a text doesn't look through all of them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str], str | None]] = []  # tag, features, label
+        self.tags: Counter[str] = Counter()
+        self.features: Counter[str] = Counter()
+        self.labels: list[str] = []
         self.parts: list[str] = []
         self.linked = 0
         self.blocks: list[Block] = []
 
+    def begin(self, tag: str, features: frozenset[str], label: str | None):
+        self.open.append((tag, features, label))
+        self.tags[tag] += 1
+        self.features.update(features)
+        if label:
+            self.labels.append(label)
+
+    def end_from(self, at: int):
+        """Close the open elements from number ``at`` on."""
+        for tag, features, label in self.open[at:]:
+            self.tags[tag] -= 1
+            for name in features:
+                self.features[name] -= 1
+                if not self.features[name]:
+                    del self.features[name]
+            if label:
+                self.labels.pop()
+        del self.open[at:]
+
     def end_head(self):
         if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+            self.end_from(len(self.open) - 1)
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
             self.end_head()
         if tag in BLOCKS:
             self.end_block()
-            for at in range(len(self.open) - 1, -1, -1):
+            at = len(self.open)
+            while at and any(self.tags[ended] for ended in ENDS[tag]):
+                at -= 1
                 if self.open[at][0] in ENDS[tag]:
-                    del self.open[at:]
+                    self.end_from(at)
                 elif self.open[at][0] in HOLDERS:
                     break
         elif tag == "br":
@@ -90,36 +120,35 @@ class _Reader(HTMLParser):
             values = dict(attrs)
             names = " ".join(values.get(name) or "" for name in ("class", "id", "role")).lower()
             features = {f"in {tag}", *(f"named {word}" for word in re.findall("[a-z]+", names))}
-            self.open.append((tag, frozenset(features), values.get(LABEL_ATTRIBUTE)))
+            self.begin(tag, frozenset(features), values.get(LABEL_ATTRIBUTE))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        if self.tags[tag]:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
+            self.end_from(at)
 
     def handle_data(self, data):
         if data.strip():
             self.end_head()
-        tags = {tag for tag, *_ in self.open}
-        if not tags & UNSEEN:
+        if not any(self.tags[tag] for tag in UNSEEN):
             self.parts.append(data)
-            self.linked += len(data) * ("a" in tags or "button" in tags)
+            self.linked += len(data) * (self.tags["a"] > 0 or self.tags["button"] > 0)
 
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            features = {"any"}.union(*(own for _, own, _ in self.open))
+            features = {"any", *self.features}
             features.add(f"words {min(text.count(' ') + 1, 64).bit_length()}")
             features.add(f"links {round(4 * min(1, self.linked / len(text)))}")
             features.add(f"ends {text[-1] if text[-1] in '.!?:' else 'open'}")
             features.add(f"sentences {sum(1 for _ in islice(re.finditer('[.!?](?= )', text), 3))}")
             if "©" in text:
                 features.add("copyright")
-            label = next((label for *_, label in reversed(self.open) if label), None)
-            self.blocks.append(Block(text, sorted(features), label == "main"))
+            self.blocks.append(Block(text, sorted(features), self.labels[-1:] == ["main"]))
         self.parts, self.linked = [], 0
 
 
@@ -189,7 +218,7 @@ def train(labelled: DataFrame, most: int = TRAINING_PAGES) -> PageModel:
         lambda: lambda html: [(block.features, block.main) for block in read_blocks(html)],
         "array<struct<features:array<string>,main:boolean>>",
     )
-    chosen = labelled.select("html").dropna().orderBy(F.xxhash64("html"), "html").limit(most)
+    chosen = different_rows(labelled, most, "html")
     pages = [row.blocks for row in chosen.repartition(8).select(describe("html").alias("blocks")).collect() if row.blocks]
     pages.sort(key=lambda blocks: (len(blocks), blocks))
     model = PageModel({"any": np.array([1e-9, 0.0])}, np.zeros((2, 2)))

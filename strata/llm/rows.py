@@ -72,14 +72,23 @@ def per_value(make: Callable[[], Callable], returns: str) -> Callable[..., Colum
     return per_batch(make_for_list, returns)
 
 
+# Longer texts are rare, and would take the most memory.
+REMEMBERED_LENGTH = 64
+
+
 class Memo(dict):
-    """Results of ``function`` by argument; emptied when ``limit`` are held, so memory stays bounded."""
+    """Results of ``function`` by argument; emptied when ``limit`` are held, so memory stays bounded.
+
+    Results for texts of over ``REMEMBERED_LENGTH`` characters or bytes aren't kept.
+    """
 
     def __init__(self, function: Callable, limit: int):
         super().__init__()
         self.function, self.limit = function, limit
 
     def __missing__(self, key):
+        if isinstance(key, (str, bytes)) and len(key) > REMEMBERED_LENGTH:
+            return self.function(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)

@@ -63,9 +63,18 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("private_key", PRIVATE_KEY),
-    Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,255}"),
+    Rule("code_host", r"(?:gh[oprsu]_|github_pat_|glpat-)[A-Za-z0-9_-]+", shortest=20),
+    Rule(
+        "cloud_key",
+        r"""(?:access_?|account_?)key["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/]+={0,2})""",
+        shortest=40,
+        group=1,
+        any_case=True,
+    ),
+    Rule("cloud_api", r"AIza[A-Za-z0-9_-]+", shortest=39),
+    Rule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]+", shortest=20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("login_url", r"://[A-Za-z0-9_.~-]{1,64}:[A-Za-z0-9_.~%!*-]{1,128}@[A-Za-z0-9]"),
+    Rule("login_url", r"://[A-Za-z0-9_.~-]++:[A-Za-z0-9_.~%!*-]++@[A-Za-z0-9]"),
 )
 
 Query = tuple[frozenset[frozenset[bytes]], ...]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from strata.llm.samples import different_rows
 from strata.llm.rows import Memo, letter_words, per_value
 from strata.sources.tables import read_input
 
@@ -127,9 +128,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
     Rows with a null id or label are left out. Near copies count once. Without
     documents of both kinds the model finds nothing toxic.
     """
-    chosen = (
-        labels.select("doc_id", "toxic").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
-    )
+    chosen = different_rows(labels, most, "doc_id", "toxic")
     known = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     described = per_value(lambda: _described, "struct<signature:bigint,tokens:array<binary>>")
     known = known.select("toxic", "text", described("text").alias("found")).checkpoint()

@@ -16,7 +16,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled URLs that a model is fitted on, at most: those with the lowest hashes.
+from strata.llm.samples import different_rows
+
+# Different labelled URLs that a model is fitted on, at most.
 TRAINING_URLS = 20_000
 TREES, DEPTH = 12, 4
 
@@ -83,7 +85,7 @@ def _with_features(described: DataFrame, suffixes: DataFrame, share: float) -> D
 
 def train(labelled: DataFrame, most: int = TRAINING_URLS) -> UrlModel | None:
     """Fit trees on labelled URLs (url, bad: 0 or 1), on ``most`` rows at most; None unless there are rows of both kinds."""
-    chosen = labelled.select("url", "bad").dropna().orderBy(F.xxhash64("url"), "url", "bad").limit(most)
+    chosen = different_rows(labelled, most, "url", "bad")
     described = _described(chosen, "bad").checkpoint()
     share = described.agg(F.avg("bad")).first()[0]
     if share is None or share in (0, 1):

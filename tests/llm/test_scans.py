@@ -73,8 +73,9 @@ def test_notices_of_licenses_with_similar_names_are_told_apart():
     search = NoticeSearch(NOTICES)
     labels = lambda text: {place[0] for place in search.find(text.encode())[1]}
     for name in ("BSD", "GPL", "ISC", "MPL", "NCSA", "MITRE", "Permit", "X"):
-        assert labels(f"Released under the {name} license.") == set()
-        assert labels(f"Released under the {name} license. Relesed under the MIT licence.") == {"mit"}
+        assert labels(f"Released under the {name} license.") == ({"isc"} if name == "ISC" else set())
+        both = labels(f"Released under the {name} license. Relesed under the MIT licence.")
+        assert both == ({"isc", "mit"} if name == "ISC" else {"mit"})
     for text in ("Released undr the MIT-licence", "released under theMIT license", "released under the MITlicense"):
         assert labels(text) == {"mit"}
 

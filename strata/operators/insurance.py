@@ -93,6 +93,29 @@ def ingest_lines(lines: DataFrame) -> DataFrame:
     return stage_rows(lines, broadcast_if_small(first_versions(file_versions(lines))))
 
 
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Short forms of values and what they stand for.
+SHORT_FORMS = {"sex": {"f": "female", "m": "male"}, "smoker": {"y": "yes", "n": "no"}, "region": {}}
+
+
+def clean_spelling(core: DataFrame) -> DataFrame:
+    """Core rows with sex, smoker and region in their standard spelling.
+
+    White space at both ends goes, no-break spaces too, A to Z become lower
+    case, short forms are written out, and empty text becomes NULL.
+    """
+
+    def clean(name: str, short: dict[str, str]) -> Column:
+        ends = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+        text = F.nullif(F.translate(F.regexp_replace(name, ends, ""), _UPPER, _LOWER), F.lit(""))
+        written_out = text
+        for form, whole in short.items():
+            written_out = F.when(text == F.lit(form), F.lit(whole)).otherwise(written_out)
+        return written_out
+
+    return core.withColumns({name: clean(name, short) for name, short in SHORT_FORMS.items()})
+
+
 def type_insurance(staged: DataFrame, load_date: Column) -> DataFrame:
     """Split ``value`` into the seven core fields and type them; add ``bad_field``.
 

@@ -10,7 +10,7 @@ loaded; it goes to the quarantine with the first failing column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -156,6 +156,29 @@ def with_edits(core: DataFrame, valid: DataFrame) -> DataFrame:
     return updated.unionByName(added, allowMissingColumns=True)
 
 
+def game_history(valid: DataFrame) -> DataFrame:
+    """Every version of each game's data over the exports: id, version, valid_from, valid_to and the data.
+
+    The last record of an id in an export decides. A version begins with the
+    export that brings other data than the one before (NULL equals NULL) and
+    lasts until the next version, without end for the current one. Records
+    without id are left out.
+    """
+    data = [name for name in RATING_FIELDS if name != "id"]
+    record = F.max(F.struct("row_no", F.struct(*data).alias("data")))
+    exports = valid.where(F.col("id").isNotNull()).groupBy("id", "received_at", "file_name").agg(record["data"].alias("data"))
+    by_arrival = Window.partitionBy("id").orderBy("received_at", "file_name")
+    before = F.lag(F.struct("data")).over(by_arrival)
+    changed = exports.withColumn("same", before.eqNullSafe(F.struct("data"))).where(~F.col("same"))
+    return changed.select(
+        "id",
+        F.row_number().over(by_arrival).cast("bigint").alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(by_arrival).alias("valid_to"),
+        "data.*",
+    )
+
+
 def as_core_rows(typed: DataFrame) -> DataFrame:
     """The thirteen core columns of typed records."""
     return typed.select(*CORE_RATING_COLUMNS)

@@ -54,6 +54,7 @@ from strata.functions.variant import scalar_text, scalar_value
 from strata.operators import insurance as I
 from strata.operators import notices as N
 from strata.operators import reports as REP
+from strata.operators.expected_charges import expected_charges
 from strata.operators.sizing import broadcast_if_small, checked_side
 from strata.session import new_run_folder
 from strata.sources.scratch import materialize
@@ -437,6 +438,21 @@ def apply_rewrites(wh: Warehouse, lines: DataFrame) -> None:
     refresh_reports(wh)
 
 
+def clean_core(wh: Warehouse) -> None:
+    """Bring the text columns of core to their standard spelling, then rebuild the reports from all of it.
+
+    Core is written anew and switched to, so it stays as it was if that fails.
+    Repeating it changes nothing. Rows loaded or corrected later keep their
+    spelling until it runs again.
+    """
+    # The totals won't describe core any more; without them the next refresh counts everything again.
+    wh.replace(TOTALS, wh.read(TOTALS).limit(0))
+    # Rows removed from core by now are in no later count either.
+    wh.replace(REMOVED, wh.read(REMOVED).limit(0))
+    wh.replace(CORE, I.clean_spelling(wh.read(CORE)))
+    refresh_reports(wh)
+
+
 def check_reports(wh: Warehouse, tables: tuple[str, ...] = tuple(REPORT_TABLES)) -> DataFrame:
     """Count each report's rows, record the counts, and fail naming every empty report."""
     counts = None
@@ -598,6 +614,22 @@ def insurance_apply_rewrites(spark: SparkSession, folder: str) -> DataFrame:
     return combined_reports(wh)
 
 
+def insurance_clean_core(spark: SparkSession, folder: str) -> DataFrame:
+    """The insurance core after the job ran and the spelling of sex, smoker and region was standardised."""
+    wh = _warehouse(spark, "insurance-clean", read_input(spark, folder, "insurance_core"))
+    run_job(wh, read_input(spark, folder, "insurance_lines"))
+    clean_core(wh)
+    return wh.read(CORE).select(*I.CORE_INSURANCE_COLUMNS)
+
+
+def insurance_expected_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The charges of each newly loaded person beside those that the earlier core lets expect."""
+    loaded = insurance_load_core(spark, folder)
+    return expected_charges(loaded, read_input(spark, folder, "insurance_core")).select(
+        "file_path", "line_no", "charges", "expected_charges"
+    )
+
+
 def insurance_load_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The three reports after each monthly run of the insurance job that loads every path's newest version."""
     wh = _warehouse(spark, "insurance-corrected", read_input(spark, folder, "insurance_core"))

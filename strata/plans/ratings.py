@@ -325,6 +325,11 @@ def ratings_apply_edits(spark: SparkSession, folder: str) -> DataFrame:
     return R.as_core_rows(wh.read(CORE))
 
 
+def ratings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each game's data over all exports, with the time from and until which it held."""
+    return R.game_history(R.valid_ratings(R.export_records_typed(read_input(spark, folder, "rating_rows"))))
+
+
 def ratings_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per export: records appended, matched to existing ids, or quarantined."""
     result = RR.replay(read_input(spark, folder, "rating_rows"), read_input(spark, folder, "rating_core"))

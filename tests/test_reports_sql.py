@@ -26,6 +26,9 @@ REPORTS = {
     "ratings_apply_edits": ratings.ratings_apply_edits,
     "ratings_tag_statistics": audits.ratings_tag_statistics,
     "insurance_apply_rewrites": insurance.insurance_apply_rewrites,
+    "insurance_load_corrected": insurance.insurance_load_corrected,
+    "insurance_clean_core": insurance.insurance_clean_core,
+    "ratings_history": ratings.ratings_history,
     "insurance_reports_by_day": insurance.insurance_reports_by_day,
     "ratings_core_key_check": audits.ratings_core_key_check,
     "ratings_max_with_titles": audits.ratings_max_with_titles,

@@ -59,7 +59,7 @@ from strata.operators.sizing import broadcast_if_small, checked_side
 from strata.session import new_run_folder
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, one_run_at_a_time
 
 STAGE = "stage.insurance"
 LOADED_FILES = "stage.loaded_files"
@@ -424,6 +424,7 @@ def load_newest(wh: Warehouse, lines: DataFrame, rewritten_only: bool = False) -
     return count
 
 
+@one_run_at_a_time("insurance")
 def apply_rewrites(wh: Warehouse, lines: DataFrame) -> None:
     """Correct core for files that were rewritten in place, then refresh the reports.
 
@@ -438,6 +439,7 @@ def apply_rewrites(wh: Warehouse, lines: DataFrame) -> None:
     refresh_reports(wh)
 
 
+@one_run_at_a_time("insurance")
 def clean_core(wh: Warehouse) -> None:
     """Bring the text columns of core to their standard spelling, then rebuild the reports from all of it.
 
@@ -477,6 +479,7 @@ def load_id_for(versions: DataFrame) -> str:
     return f"load-{digest.n}-{(digest.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+@one_run_at_a_time("insurance")
 def run_job(
     wh: Warehouse,
     lines: DataFrame,

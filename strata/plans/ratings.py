@@ -38,7 +38,7 @@ from strata.operators.sizing import broadcast_if_small
 from strata.sources.delimited import list_exports, read_csv_exports
 from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, one_run_at_a_time
 
 STAGE = "stage.ratings_all"
 CORE = "core.ratings"
@@ -144,6 +144,7 @@ def _complete_maxima(wh: Warehouse) -> DataFrame:
     return wh.read(MAXIMA)
 
 
+@one_run_at_a_time("ratings")
 def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     """One scheduled run of the ratings load on one export.
 
@@ -163,6 +164,7 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     return RunResult(R.valid_ratings(fresh).select("row_no", *R.CORE_RATING_COLUMNS), wh.read(REPORT))
 
 
+@one_run_at_a_time("ratings")
 def run_each_export(wh: Warehouse, rating_rows: DataFrame, attempts: int = 1) -> None:
     """Run the load on every export in order of arrival, ``attempts`` times in a row each."""
     exports = rating_rows.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
@@ -171,6 +173,7 @@ def run_each_export(wh: Warehouse, rating_rows: DataFrame, attempts: int = 1) ->
             run_load(wh, rating_rows.where(F.col("file_name") == F.lit(export.file_name)))
 
 
+@one_run_at_a_time("ratings")
 def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     """Run the load for every export in arrival order, computed in one pass.
 
@@ -194,6 +197,7 @@ def replay_loads(wh: Warehouse, rating_rows: DataFrame) -> RR.Replay:
     return result
 
 
+@one_run_at_a_time("ratings")
 def apply_edits(wh: Warehouse, rating_rows: DataFrame) -> None:
     """Update core with the values that games have in the exports, and add new games.
 
@@ -221,6 +225,7 @@ def apply_edits(wh: Warehouse, rating_rows: DataFrame) -> None:
         raise
 
 
+@one_run_at_a_time("ratings")
 def load_csv_exports(wh: Warehouse, folder: str, latest_only: bool = True) -> DataFrame:
     """Run the ratings load from the CSV exports under ``folder``; return the yearly report.
 

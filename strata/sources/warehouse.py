@@ -15,13 +15,22 @@ number of buckets is part of the folder's name, so a later process finds it.
 Which folder a table reads from is also recorded beside its data, as the newest
 empty file in ``<root>/<layer>/<table>/_current``. A new process, whose catalog
 starts empty, finds every table again by it. Only one process at a time may
-replace the tables of a root.
+replace a table: jobs hold a lease (:meth:`Warehouse.exclusive`) while they run.
+
+A replaced copy stays for ``keep_hours``, for those who still read it. The
+warehouse that made it then removes it with its next replacement; copies that
+outlive their process are left to the storage's own expiry rules.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+from threading import get_ident
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +39,31 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("stage", "core", "anlz", "quarantine")
 
+# A lease older than this is taken for that of a run that died.
+LEASE_HOURS = 6
+# How long a replaced copy of a table stays readable.
+KEEP_HOURS = 24
+# Files below this size count as small when a table is compacted.
+SMALL_FILE_BYTES = 1024 * 1024
+
+
+class RunInProgressError(RuntimeError):
+    """Another run of the same job works on the warehouse."""
+
+
+def one_run_at_a_time(job: str) -> Callable:
+    """Let a function whose first argument is a :class:`Warehouse` hold the lease of ``job`` while it runs."""
+
+    def decorate(run: Callable) -> Callable:
+        @wraps(run)
+        def alone(wh: Warehouse, *args, **kwargs):
+            with wh.exclusive(job):
+                return run(wh, *args, **kwargs)
+
+        return alone
+
+    return decorate
+
 
 def _partition_spec(folder: str) -> str:
     """A partition's folder name, such as ``load_id=a%3Ab``, as SQL: ``load_id = 'a:b'``."""
@@ -44,11 +78,15 @@ class Warehouse:
     A layer's database is created when the first table of that layer is declared.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", keep_hours: float = KEEP_HOURS) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.keep_hours = keep_hours
         self._databases: set[str] = set()
+        self._leases: set[tuple[str, int]] = set()
+        self._made: set[str] = set()
+        self._replaced: dict[str, tuple[str, float]] = {}
 
     def _ensure_database(self, layer: str) -> None:
         if layer not in self._databases:
@@ -105,6 +143,7 @@ class Warehouse:
             return
         path, fs = self._path(folder)
         fs.mkdirs(path)
+        self._made.add(folder)
         if initial is not None:
             try:
                 self._arranged(table, initial).write.insertInto(self.name(table))
@@ -170,6 +209,45 @@ class Warehouse:
         place, fs = self._path(path)
         return fs.exists(place)
 
+    @contextmanager
+    def exclusive(self, job: str, hours: float = LEASE_HOURS) -> Iterator[None]:
+        """Hold the lease of ``job`` on this root; raise :class:`RunInProgressError` if another run holds it.
+
+        The lease is a new file, which the storage must create exclusively, as
+        HDFS and local disks do. It goes when the run ends. That of a run that
+        died blocks others until it is ``hours`` old or deleted by hand. The
+        thread that holds a lease may take it again.
+        """
+        holder = (job, get_ident())
+        if holder in self._leases:
+            yield
+            return
+        folder, fs = self._path(f"{self.root}/_leases/{job}")
+        others = sorted(fs.listStatus(folder), key=lambda f: f.getPath().getName()) if fs.exists(folder) else []
+        number = int(others[-1].getPath().getName()) + 1 if others else 0
+        expired = (time.time() - hours * 3600) * 1000
+        running = [f.getPath() for f in others if f.getModificationTime() > expired]
+        lease, _ = self._path(f"{self.root}/_leases/{job}/{number:012d}")
+        if running or not self._create_new(fs, lease):
+            file = (running or [lease])[-1].toString()
+            raise RunInProgressError(f"another run of {job} is at work; if it died, delete {file}")
+        self._leases.add(holder)
+        try:
+            yield
+        finally:
+            self._leases.discard(holder)
+            fs.delete(lease, False)
+
+    @staticmethod
+    def _create_new(fs, path) -> bool:
+        """Create an empty file; return False if another process was faster."""
+        try:
+            return fs.createNewFile(path)
+        except Exception:
+            if fs.exists(path):
+                return False
+            raise
+
     def _records(self, table: str) -> list[str]:
         """Names of the files that record the table's folders, oldest first: ``<number>-<folder>``."""
         path, fs = self._path(f"{self.location(table)}/_current")
@@ -230,6 +308,7 @@ class Warehouse:
         bucket = self._bucket_column(table)
         buckets = self._buckets(self._catalog_folder(table)) if bucket else 0
         folder = self._new_folder(table, buckets)
+        self._made.add(folder)
         if not bucket:
             rows = df.select(*self.read(table).columns)
             if partition_by:
@@ -273,6 +352,22 @@ class Warehouse:
         except Exception:
             self._read_from(table, before)
             raise
+        self._replaced.pop(folder, None)
+        if before in self._made and before != folder:
+            self._replaced[before] = (table, time.monotonic())
+        self._remove_replaced()
+
+    def _remove_replaced(self) -> None:
+        """Delete the copies that this warehouse made and replaced over ``keep_hours`` ago, and their records."""
+        for folder, (table, since) in list(self._replaced.items()):
+            # Another thread may be removing the same copy.
+            if time.monotonic() - since < self.keep_hours * 3600 or not self._replaced.pop(folder, None):
+                continue
+            self._made.discard(folder)
+            records = [name for name in self._records(table) if name.partition("-")[2] == folder.rpartition("/")[2]]
+            for old in (*(f"{self.location(table)}/_current/{name}" for name in records), folder):
+                path, fs = self._path(old)
+                fs.delete(path, True)
 
     def _read_from(self, table: str, folder: str) -> None:
         """Point the catalog's table, and its partitions if it has any, at ``folder``."""
@@ -325,16 +420,18 @@ class Warehouse:
         return True
 
     def compact(self, table: str, max_files: int) -> bool:
-        """Rewrite an unpartitioned ``table`` as one file once it has more than ``max_files`` files.
+        """Rewrite an unpartitioned ``table`` in files of a good size once it has more than ``max_files`` small ones.
 
-        Small bookkeeping tables gain a file per append; compacting through
-        :meth:`replace` keeps reads cheap and is as safe as any replacement.
+        Bookkeeping tables gain a small file per append; compacting through
+        :meth:`replace` keeps reads cheap and is as safe as any replacement. A
+        small table becomes one file, and a large one is written by many tasks.
         Returns whether it rewrote.
         """
-        current = self.read(table)
-        if len(current.inputFiles()) <= max_files:
+        path, fs = self._path(self.table_location(table))
+        sizes = [f.getLen() for f in fs.listStatus(path) if f.getPath().getName().startswith("part-")]
+        if sum(size < SMALL_FILE_BYTES for size in sizes) <= max_files:
             return False
-        self.replace(table, current.coalesce(1))
+        self.replace(table, self.read(table).hint("rebalance"))
         return True
 
     def overwrite_partitions(self, table: str, df: DataFrame, column: str, values: list[str]) -> None:

@@ -5,7 +5,8 @@ each shard, vectors within half the linking angle of an earlier one join its
 ball; only the centres of balls become nodes of a hierarchical graph, so
 thousands of near copies cost one node. An audit compares links found through
 the graph with those of a full scan, for a sample of the vectors that have
-links, and the graph is built again with wider beams until enough are found.
+links, and the graph is built again with wider beams until enough are found. It
+looks vectors up as if they came from another shard.
 All vectors are then looked up in every shard of their label, block by block. A
 look-up widens its beam until it has seen every centre that can hold linked
 vectors; a vector's own ball is known and needs no search.
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.sources.tables import read_input
 
-SHARD_VECTORS = 4_000
+# A shard's graph goes to the vectors of every shard of its label, so larger shards move less data.
+SHARD_VECTORS = 16_000
 NEIGHBOURS = 16
 BEAM = 48
 AUDITED_VECTORS = 200
@@ -69,6 +71,7 @@ class SmallWorld:
                 self.points[len(balls)] = vector
                 self._insert(len(balls), int(levels[at]), ranked)
                 balls.append([at])
+        self.points = self.points[: len(balls)].copy()
         self.balls = []
         self.home = np.empty(len(ids), int)
         for centre, ball in enumerate(balls):
@@ -162,7 +165,10 @@ class SmallWorld:
         return count, centres
 
     def recall(self) -> float:
-        """The share of links to other vectors that look-ups find, for a sample of the vectors that have any."""
+        """The share of links to other vectors that look-ups find, for a sample of the vectors that have any.
+
+        The look-ups don't know the vectors' own balls, as those from other shards don't.
+        """
         parts = range(0, len(self.ids), SCANNED_TOGETHER)
         true = [(self.vectors[at : at + SCANNED_TOGETHER] @ self.vectors.T >= self.least).sum(axis=1) for at in parts]
         true = np.concatenate(true) - 1
@@ -170,7 +176,11 @@ class SmallWorld:
         sample = sample[:: max(1, len(sample) // AUDITED_VECTORS)]
         if not len(sample):
             return 1.0
-        return sum(self.linked(self.vectors[at], at)[0] for at in sample) / int(true[sample].sum())
+        found = 0
+        for at in sample:
+            count, centres = self.linked(self.vectors[at])
+            found += count - (int(self.ids[self.balls[self.home[at]][0]].min()) in centres)
+        return found / int(true[sample].sum())
 
 
 def build_graph(ids: np.ndarray, vectors: np.ndarray, least: float) -> SmallWorld:
@@ -188,10 +198,19 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return _unit(column.flatten().to_numpy(zero_copy_only=False).astype("f8").reshape(len(column), -1))
 
 
+def _distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in ascending order, each once, and their vectors. Of several vectors of an id, the smallest counts."""
+    ids, vectors = rows.column("vec_id").to_numpy(), _matrix(rows.column("vector"))
+    different, first = np.unique(ids, return_index=True)
+    if len(different) < len(ids):
+        order = np.lexsort([*vectors.T[::-1], ids])
+        first = order[np.unique(ids[order], return_index=True)[1]]
+    return different, vectors[first]
+
+
 def _build(least: float):
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        graph = build_graph(shard.column("vec_id").to_numpy(), _matrix(shard.column("vector")), least)
+        graph = build_graph(*_distinct(shard), least)
         keys = [shard.column(name)[:1] for name in ("label", "size", "shard")]
         return pa.table([*keys, pa.array([pickle.dumps(graph)], pa.binary())], ["label", "size", "shard", "graph"])
 
@@ -199,16 +218,17 @@ def _build(least: float):
 
 
 def _look_up(graphs: pa.Table, block: pa.Table) -> pa.Table:
-    found = []
-    if len(graphs):
+    ids, found = np.empty(0, "i8"), []
+    if len(graphs) and len(block):
         graph = pickle.loads(graphs.column("graph")[0].as_py())
-        own = np.full(len(block), -1)
+        ids, vectors = _distinct(block)
+        own = np.full(len(ids), -1)
         if graphs.column("shard")[0] == graphs.column("block")[0]:
-            own = np.searchsorted(graph.ids, block.column("vec_id").to_numpy())
-        found = [*map(graph.linked, _matrix(block.column("vector")), own)] if len(block) else []
+            own = np.searchsorted(graph.ids, ids)
+        found = [*map(graph.linked, vectors, own)]
     counts, centres = zip(*found) if found else ((), ())
     return pa.table(
-        [block.column("vec_id"), pa.array(counts, pa.int64()), pa.array(centres, pa.list_(pa.int64()))],
+        [pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(centres, pa.list_(pa.int64()))],
         ["vec_id", "found", "centres"],
     )
 
@@ -220,7 +240,10 @@ def link_vectors(embeddings: DataFrame, least: float, shard_vectors: int = SHARD
     component_id (the smallest vec_id reachable by links, itself included).
     Rows with a null id, label or vector, with vectors that are empty or zero
     or hold null or non-finite components link with nothing; neither do vectors
-    of different lengths. Ids are taken to be distinct.
+    of different lengths. An id is one vector: repeated rows count once, and
+    each is returned with the id's result. Of different vectors with one id,
+    label and length, the smallest by its components counts. An id under
+    several labels links under each of them, and its links add up.
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))

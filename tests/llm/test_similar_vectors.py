@@ -32,6 +32,27 @@ def test_links_and_groups_match_all_cosines(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA), 0.93).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    draw = np.random.default_rng(5)
+    base = draw.normal(size=8)
+    other = -base
+    close = [(base + draw.normal(scale=0.01, size=8)).tolist() for _ in range(3)]
+    rows = [(i, vector, 0, 1, "x") for i, vector in enumerate(close)]
+    rows += [rows[1]] * 3 + [(None, close[0], 0, 1, "x")] * 2
+    # An id with two vectors: the smaller one counts, in whatever order they come.
+    small, large = sorted([close[0], other.tolist()], key=lambda v: (np.array(v) / np.linalg.norm(v)).tolist())
+    rows += [(9, large, 0, 1, "x"), (9, small, 0, 1, "x")]
+    # An id under two labels has links in both.
+    rows += [(2, close[2], 1, 1, "x"), (7, close[0], 1, 1, "x")]
+    links = 3 if small == close[0] else 2
+    want = {0: (links, 0), 1: (links, 0), 2: (links + 1, 0), 7: (1, 0), None: (0, None)}
+    want[9] = (3, 0) if small == close[0] else (0, 9)
+    for shard_vectors in (100, 3):
+        found = link_vectors(spark.createDataFrame(rows, SCHEMA), 0.93, shard_vectors).collect()
+        assert len(found) == len(rows)
+        assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, *result) for i, result in want.items()}
+
+
 def test_vectors_that_the_graph_does_not_reach():
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(200, 32))

@@ -217,3 +217,22 @@ def test_versions_side_by_side_are_numbered_apart(spark, scratch):
     lines = read_landed_files(spark, scratch, version_names).where("line_no > 1")
     found = sorted((r.file_path, r.generation, r.line_no, r.line) for r in lines.collect())
     assert found == [("a", 1, 2, "x"), ("a", 1, 3, ""), ("a", 1, 4, "y\rz"), ("a", 2, 2, "new")]
+
+
+def test_large_files_give_the_same_lines_as_small_ones(spark, scratch):
+    # Made-up files; a carriage return that ends a file belongs to its last line.
+    contents = ["h\nx\r", "h\r\nx\r\n", "h\nx", "h\r\n\r", "\ufeffh\nx\r", "\ufeffh\nx\r\n", "h\n\u00e9\r\r\n"]
+    for at, text in enumerate(contents):
+        with open(os.path.join(scratch, f"{at}.txt"), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    # The versions have no generation, as in a read of named files.
+    names = lambda path: (F.regexp_extract(path, "([0-9]).txt$", 1), F.lit(None).cast("bigint"))
+    want = sorted(zip("0123456", ["x\r", "x", "x", "\r", "x\r", "x", "\u00e9\r"]))
+    for whole_file_bytes in (1000, 0):
+        lines = read_landed_files(spark, scratch, names, whole_file_bytes).where("line_no > 1")
+        assert sorted((r.file_path, r.line) for r in lines.collect()) == want
+    lines = stream_landed_files(spark, scratch, version_names=names)
+    found = []
+    keep = lambda batch, _: found.extend((r.file_path, r.line) for r in number_lines(batch).where("line_no > 1").collect())
+    lines.writeStream.foreachBatch(keep).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(found) == want

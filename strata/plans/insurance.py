@@ -279,8 +279,9 @@ def _logged(wh: Warehouse, load_id: str, step: str) -> bool:
 
 
 def _log(wh: Warehouse, load_id: str, step: str) -> None:
-    row = wh.spark.createDataFrame([(load_id, step)], "load_id string, step string")
-    wh.append(LOAD_LOG, row.withColumn("logged_at", F.current_timestamp()).coalesce(1))
+    row = wh.spark.range(0, 1, 1, numPartitions=1)
+    step = F.lit(step).alias("step")
+    wh.append(LOAD_LOG, row.select(F.lit(load_id).alias("load_id"), step, F.current_timestamp().alias("logged_at")))
     wh.compact(LOAD_LOG, BOOKKEEPING_MAX_FILES)
 
 
@@ -306,8 +307,11 @@ def load_core(wh: Warehouse, load_id: str) -> None:
         return
     typed = I.type_staged(staged_lines(wh, load_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.append_once(QUARANTINE, I.quarantine_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
-        wh.append_once(CORE, I.valid_core_rows(typed).withColumn("load_id", F.lit(load_id)), "load_id", load_id)
+        parts = {QUARANTINE: I.quarantine_rows(typed), CORE: I.valid_core_rows(typed)}
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rows = {table: part.withColumn("load_id", F.lit(load_id)) for table, part in parts.items()}
+            for done in [pool.submit(wh.append_once, table, part, "load_id", load_id) for table, part in rows.items()]:
+                done.result()
     finally:
         typed.unpersist()
     _remove_older_versions(wh, load_id)

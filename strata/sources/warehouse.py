@@ -87,6 +87,7 @@ class Warehouse:
         self._leases: set[tuple[str, int]] = set()
         self._made: set[str] = set()
         self._replaced: dict[str, tuple[str, float]] = {}
+        self._layouts: dict[str, tuple[list[str], str | None, int]] = {}
 
     def _ensure_database(self, layer: str) -> None:
         if layer not in self._databases:
@@ -180,8 +181,17 @@ class Warehouse:
         found = re.search("-([0-9]+)-buckets$", folder)
         return int(found[1]) if found else 0
 
-    def _bucket_column(self, table: str) -> str | None:
-        return next((column.name for column in self.spark.catalog.listColumns(self.name(table)) if column.isBucket), None)
+    def _layout(self, table: str) -> tuple[list[str], str | None, int]:
+        """The table's partition columns, bucketed column and number of buckets.
+
+        They never change, so the catalog is asked once.
+        """
+        if table not in self._layouts:
+            columns = self.spark.catalog.listColumns(self.name(table))
+            bucketed = next((column.name for column in columns if column.isBucket), None)
+            buckets = self._buckets(self._catalog_folder(table)) if bucketed else 0
+            self._layouts[table] = [column.name for column in columns if column.isPartition], bucketed, buckets
+        return self._layouts[table]
 
     def _arranged(self, table: str, df: DataFrame) -> DataFrame:
         """``df`` in the table's columns, with the rows of a bucket in one task, so that it gets one file.
@@ -189,10 +199,9 @@ class Warehouse:
         Rows without the bucketed column stay where they are: they may be many, and joins skip their files.
         """
         rows = df.select(*self.read(table).columns)
-        bucket = self._bucket_column(table)
+        _, bucket, buckets = self._layout(table)
         if not bucket:
             return rows
-        buckets = self._buckets(self._catalog_folder(table))
         return rows.where(F.col(bucket).isNotNull()).repartition(buckets, bucket).unionAll(rows.where(F.col(bucket).isNull()))
 
     def _catalog_folder(self, table: str) -> str:
@@ -276,7 +285,7 @@ class Warehouse:
         The partitions that a partitioned table gains must be new. With
         ``resume``, those that an earlier, stopped attempt added stay as they are.
         """
-        partition_by = self._partition_columns(table)
+        partition_by, *_ = self._layout(table)
         if not partition_by:
             df.select(*self.read(table).columns).write.insertInto(self.name(table))
             self._refresh(table)
@@ -304,9 +313,7 @@ class Warehouse:
 
     def _write_folder(self, table: str, df: DataFrame) -> str:
         """Write ``df`` in the layout of ``table`` to a new folder, which it returns."""
-        partition_by = self._partition_columns(table)
-        bucket = self._bucket_column(table)
-        buckets = self._buckets(self._catalog_folder(table)) if bucket else 0
+        partition_by, bucket, buckets = self._layout(table)
         folder = self._new_folder(table, buckets)
         self._made.add(folder)
         if not bucket:
@@ -340,9 +347,6 @@ class Warehouse:
         """Write ``df`` as new content of ``table`` that nobody reads until :meth:`publish`; return its folder."""
         return self._write_folder(table, df)
 
-    def _partition_columns(self, table: str) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self.name(table)) if column.isPartition]
-
     def publish(self, table: str, folder: str) -> None:
         """Let ``table`` read from ``folder``, which :meth:`write_replacement` returned."""
         before = self.table_location(table)
@@ -372,7 +376,7 @@ class Warehouse:
     def _read_from(self, table: str, folder: str) -> None:
         """Point the catalog's table, and its partitions if it has any, at ``folder``."""
         name = self.name(table)
-        partition_by = self._partition_columns(table)
+        partition_by, *_ = self._layout(table)
         if partition_by:
             old = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
             if old:

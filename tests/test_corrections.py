@@ -145,4 +145,4 @@ def test_only_the_named_files_are_read(spark, scratch):
     ]
     whole = read_landed_files(spark, scratch).select("line_no", "line")
     cut = read_landed_files(spark, scratch, whole_file_bytes=0).select("line_no", "line")
-    assert multiset(whole.where("line != 'z\r'").collect()) == multiset(cut.where("line != 'z'").collect())
+    assert multiset(whole.collect()) == multiset(cut.collect())

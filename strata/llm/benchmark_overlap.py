@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.rows import letter_words, per_process, per_value
+from strata.sources.scratch import materialize
 from strata.sources.tables import read_input
 
 WINDOW_WORDS = 10
@@ -120,9 +121,18 @@ def find_passages(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    for items in _blocks(benchmark, BLOCK_BYTES):
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The documents without any benchmark passage, with all their columns.
+
+    Documents with null or empty text stay, and repeated rows stay or go
+    together. What is left after a block is written before the next one is
+    searched, so a task holds one block at a time.
+    """
+    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+        if number:
+            documents = materialize(documents, "clean-documents")
         clean = F.size(_finder(items, size)(F.col("text").cast("binary"))["items"]) == 0
         documents = documents.where(clean)
     return documents

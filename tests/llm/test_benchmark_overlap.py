@@ -36,3 +36,12 @@ def test_documents_with_passages_are_dropped_whole(spark, documents):
     kept = drop_contaminated(documents(rows), benchmark)
     assert kept.columns == documents([]).columns and {r.doc_id for r in kept.collect()} == {2, 3}
     assert drop_contaminated(documents(rows), benchmark.limit(0)).count() == 3
+
+
+def test_the_same_documents_stay_whether_the_benchmark_is_searched_in_one_block_or_in_many(spark, documents):
+    items = [(i, f"item {i} has words") for i in range(6)]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    rows = [(i, f"before item {i} has words after") for i in range(9)] + [(9, None), (10, ""), (11, "item"), (11, "item")]
+    for block_bytes in (1 << 20, 40):
+        kept = drop_contaminated(documents(rows), benchmark, size=4, block_bytes=block_bytes)
+        assert sorted(r.doc_id for r in kept.collect()) == [6, 7, 8, 9, 10, 11, 11]

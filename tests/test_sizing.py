@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import ratings as R
 from strata.operators.sizing import spread
+from strata.plans import insurance as INS
 from strata.plans import ratings as P
 from strata.sources.warehouse import Warehouse
 from tests.helpers import multiset
@@ -42,6 +43,29 @@ def test_an_export_in_one_file_is_staged_by_several_tasks(spark):
     assert tasks(P.stage_records(records)) > 1
 
 
+def test_staged_lines_in_one_file_are_typed_by_several_tasks(spark, scratch, monkeypatch):
+    wh = Warehouse.fresh(spark, path.join(scratch, uuid.uuid4().hex[:8]))
+    INS.prepare(wh)
+    lines = one_task(spark, 20_000).select(
+        F.lit("a.csv").alias("file_path"),
+        F.lit(1).cast("bigint").alias("generation"),
+        F.current_timestamp().alias("landed_at"),
+        (F.col("id") + F.lit(1)).alias("line_no"),
+        F.col("text").alias("line"),
+    )
+    INS.stage_new_files(wh, lines, "load")
+    typed_by, type_staged = [], INS.I.type_staged
+
+    def typing(staged):
+        typed_by.append(tasks(staged))
+        return type_staged(staged)
+
+    monkeypatch.setattr(INS.I, "type_staged", typing)
+    INS.load_core(wh, "load")
+    assert typed_by[0] > 1
+    assert wh.read(INS.QUARANTINE).count() == 19_999
+
+
 def test_csv_exports_are_read_at_the_same_time(spark, scratch, monkeypatch):
     wh = Warehouse.fresh(spark, path.join(scratch, uuid.uuid4().hex[:8]))
     P.prepare(wh)

@@ -232,8 +232,9 @@ def insurance_quarantine_by_field(spark: SparkSession, folder: str) -> DataFrame
     wrong field count, else the first field that breaks its rule.
     """
     typed = I.type_staged(I.ingest_lines(read_input(spark, folder, "insurance_lines")))
+    # Valid lines are left out by their count: a filter on bad_field would move before the typing and repeat it.
     return (
         typed.groupBy(utc_date(F.col("landed_at")).alias("landed_date"), "bad_field")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .where(F.col("bad_field").isNotNull())
+        .agg(F.count("bad_field").alias("lines"))
+        .where(F.col("lines") > F.lit(0))
     )

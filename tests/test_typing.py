@@ -1,5 +1,6 @@
 """Typing rules of both core layouts on small rows built here, odd values included."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from strata.functions.numeric import to_decimal, to_long
 from strata.operators import insurance as I
 from strata.operators import ratings as R
+from strata.plans import audits
+from strata.sources.landing import LANDED_LINES_SCHEMA
 
 FIELDS = ", ".join(f"{c} string" for c in R.RATING_FIELDS)
 
@@ -133,3 +136,25 @@ def test_text_with_a_line_break_is_not_numeric(spark):
     texts = ["12", "12\n", "12\r", "12\r\n", "12.5\n", "\n12"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_long(F.col("t")), to_decimal(F.col("t"), 9, 2))
     assert [tuple(v is not None for v in row) for row in rows.collect()] == [(True, True)] + [(False, False)] * 5
+
+
+def typed_in_a_filter(df):
+    """Whether the plan of ``df`` parses numbers within a filter, and so once more than the typing itself."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any("Filter" in line and "RLIKE" in line for line in plan.splitlines())
+
+
+def landed_folder(spark, folder):
+    """One landed file of made-up policies, the second of them without a valid age, and a core of one row."""
+    lines = ["age,sex,bmi,children,smoker,region,charges", "19,female,31.5,0,yes,north,10.5", "old,male,20,1,no,north,1"]
+    rows = [("a.csv", 1, dt.datetime(2024, 1, 1, 12), i, line) for i, line in enumerate(lines, start=1)]
+    spark.createDataFrame(rows, LANDED_LINES_SCHEMA).write.parquet(f"{folder}/insurance_lines.parquet")
+    core = [(19, "male", None, 0, "no", "north", None, "seed", dt.date(2023, 1, 1))]
+    spark.createDataFrame(core, I.CORE_INSURANCE_SCHEMA).write.parquet(f"{folder}/insurance_core.parquet")
+
+
+def test_quarantined_lines_are_counted_without_typing_them_again(spark, scratch):
+    landed_folder(spark, scratch)
+    counts = audits.insurance_quarantine_by_field(spark, scratch)
+    assert [tuple(row) for row in counts.collect()] == [(dt.date(2024, 1, 1), "age", 1)]
+    assert not typed_in_a_filter(counts)

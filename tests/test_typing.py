@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from strata.functions.numeric import to_decimal, to_long
 from strata.operators import insurance as I
 from strata.operators import ratings as R
-from strata.plans import audits
+from strata.operators import reports
+from strata.plans import audits, insurance
 from strata.sources.landing import LANDED_LINES_SCHEMA
 
 FIELDS = ", ".join(f"{c} string" for c in R.RATING_FIELDS)
@@ -158,3 +159,22 @@ def test_quarantined_lines_are_counted_without_typing_them_again(spark, scratch)
     counts = audits.insurance_quarantine_by_field(spark, scratch)
     assert [tuple(row) for row in counts.collect()] == [(dt.date(2024, 1, 1), "age", 1)]
     assert not typed_in_a_filter(counts)
+
+
+def test_daily_reports_count_valid_lines_without_typing_them_again(spark, scratch, monkeypatch):
+    landed_folder(spark, scratch)
+    totals, write = [], reports.materialize
+
+    def written(df, label):
+        totals.append(df)
+        return write(df, label)
+
+    monkeypatch.setattr(reports, "materialize", written)
+    rows = insurance.insurance_reports_by_day(spark, scratch).collect()
+    day = dt.date(2024, 1, 1)
+    assert {tuple(row) for row in rows} == {
+        (day, "smokers_people", "north", 1, None),
+        (day, "obesity_people", "north", 1, None),
+        (day, "ins_pays", "19", None, Decimal("10.5")),
+    }
+    assert not typed_in_a_filter(totals[0])

@@ -48,6 +48,7 @@ RATING_RULES = [
     ColumnRule("extra_content_length", "decimal", precision=7, scale=2, if_absent=ZERO, if_blank=ZERO),
     ColumnRule("tags", "text", max_chars=2048),
 ]
+ID_RULES = [rule for rule in RATING_RULES if rule.name == "id"]
 
 RATINGS_SOURCE_TABLE = "stage.ratings_all"
 

@@ -30,6 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.dates import utc_date
 from strata.functions.schemas import layout
+from strata.functions.typing import apply_rules
 from strata.functions.variant import object_field, record_object
 from strata.operators import ratings as R
 from strata.plans import ratings_replay as RR
@@ -87,6 +88,11 @@ def typed_from_stage(stage: DataFrame) -> DataFrame:
     return R.type_ratings(stage, utc_date(F.col("received_at")), source=source)
 
 
+def identified(stage: DataFrame) -> DataFrame:
+    """Stage objects with their typed ``id``, which alone decides whether a record is new."""
+    return apply_rules(stage, R.ID_RULES, source={"id": object_field(F.col("all_data"), "id")}).drop("bad_column")
+
+
 def latest_export(rating_rows: DataFrame) -> DataFrame:
     """Records of the export that arrived last (the file name breaks ties).
 
@@ -151,7 +157,7 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     """One scheduled run of the ratings load on one export.
 
     1. Replace the stage with the export's records, in one overwrite.
-    2. Type the stage objects; keep records whose id is NULL or not in core.
+    2. Keep the stage objects whose id is NULL or not in core, and type them.
     3. Quarantine the invalid new records, append the valid ones to core and
        rewrite the yearly report for the whole core, also when it is empty.
 
@@ -160,8 +166,8 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
     quarantine and report as they were.
     """
     wh.replace(STAGE, stage_records(export_records))
-    typed = materialize(typed_from_stage(wh.read(STAGE)), "typed-ratings")
-    fresh = materialize(R.new_records(typed, wh.read(CORE)), "new-ratings")
+    unknown = materialize(R.new_records(identified(wh.read(STAGE)), wh.read(CORE)), "new-records")
+    fresh = materialize(typed_from_stage(unknown), "new-ratings")
     _change_tables(wh, _new_load_id(), fresh)
     return RunResult(R.valid_ratings(fresh).select("row_no", *R.CORE_RATING_COLUMNS), wh.read(REPORT))
 

@@ -228,3 +228,22 @@ def test_maxima_of_a_run_that_died_are_made_up_for(spark, scratch):
     wh.append(P.CORE, valid.withColumn("load_id", F.lit("died")))
     report = P.run_load(wh, spark.createDataFrame([], ROWS_SCHEMA)).report
     assert [tuple(r) for r in report.collect()] == [(2001, 50, 0)]
+
+
+def test_a_run_types_only_records_that_core_lacks(spark, scratch, monkeypatch):
+    wh = warehouse(spark, scratch)
+    first = export("e1.csv", 1, [{"id": "1", "year": "2001"}, {"id": "2", "year": "2002"}])
+    P.run_load(wh, spark.createDataFrame(first, ROWS_SCHEMA))
+    typed, typed_from_stage = [], P.typed_from_stage
+
+    def typing(stage):
+        typed.append(stage.count())
+        return typed_from_stage(stage)
+
+    monkeypatch.setattr(P, "typed_from_stage", typing)
+    # Made-up records: one known game, one known but invalid, a new one, one without id and one with a malformed id.
+    second = [{"id": "1", "year": "2010"}, {"id": "2.0", "year": "x"}, {"id": "3", "year": "2003"}, {"id": None, "year": "2004"}, {"id": "x"}]
+    P.run_load(wh, spark.createDataFrame(export("e2.csv", 2, second), ROWS_SCHEMA))
+    assert typed == [3]
+    assert sorted((row.id or 0, row.year) for row in core_rows(wh)) == [(0, 2004), (1, 2001), (2, 2002), (3, 2003)]
+    assert [(row.id_text, row.bad_column) for row in wh.read(P.QUARANTINE).collect()] == [("x", "id")]

@@ -114,13 +114,14 @@ def yearly_maxima(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def yearly_max_ratings(rows: DataFrame) -> DataFrame:
-    """The report of core rows, or of their :func:`yearly_maxima`: the highest scores per known year.
+def yearly_max_ratings(rows: DataFrame, *by: str) -> DataFrame:
+    """The report of core rows, or of their :func:`yearly_maxima`: the highest scores per known year (and ``by``).
 
     Year 0 and NULL are left out. The critic maximum turns NULL into 0, the user maximum stays NULL.
     """
-    return yearly_maxima(rows.where(F.col("year") != F.lit(0))).select(
+    return yearly_maxima(rows.where(F.col("year") != F.lit(0)), *by).select(
         "year",
+        *by,
         F.coalesce("metacritic_rating", F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
         F.col("reviewer_rating").alias("max_reviewer_rating"),
     )

@@ -129,7 +129,11 @@ def _change_tables(wh: Warehouse, load_id: str, new_records: DataFrame) -> None:
     with ThreadPoolExecutor(max_workers=4) as pool:
         report = pool.submit(wh.write_replacement, REPORT, yearly)
         written = {table: pool.submit(wh.write_addition, table, rows) for table, rows in additions.items()}
-    report, written = report.result(), {table: folder.result() for table, folder in written.items()}
+    _switch_tables(wh, load_id, {table: folder.result() for table, folder in written.items()}, report.result())
+
+
+def _switch_tables(wh: Warehouse, load_id: str, written: dict[str, str], report: str) -> None:
+    """Add the written rows of a run to their tables and switch to its report: all or nothing."""
     try:
         for table, folder in written.items():
             wh.add(table, folder)
@@ -174,11 +178,40 @@ def run_load(wh: Warehouse, export_records: DataFrame) -> RunResult:
 
 @one_run_at_a_time("ratings")
 def run_each_export(wh: Warehouse, rating_rows: DataFrame, attempts: int = 1) -> None:
-    """Run the load on every export in order of arrival, ``attempts`` times in a row each."""
+    """Run the load on every export in order of arrival, ``attempts`` times in a row each.
+
+    The tables go through the same states as with :func:`run_load` on each
+    export: every run replaces the stage, adds its rows to core and the
+    quarantine and rewrites the report, all or nothing. But what the runs write
+    is worked out for all of them together, so core is read once and not once
+    per export, and a run only has to switch its tables.
+    """
     exports = rating_rows.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    for export in exports.orderBy("received_at", "file_name").collect():
-        for _ in range(attempts):
-            run_load(wh, rating_rows.where(F.col("file_name") == F.lit(export.file_name)))
+    names = [export.file_name for export in exports.orderBy("received_at", "file_name").collect()]
+    if not names:
+        return
+    series = _new_load_id()
+    runs = [(name, number, f"{series}-{number:06d}") for number, name in enumerate((n for n in names for _ in range(attempts)), 1)]
+    runs_of = F.broadcast(wh.spark.createDataFrame(runs, "file_name string, run int, load_id string"))
+    first_runs = runs_of.groupBy("file_name").agg(F.min("run").alias("run"))
+    staged = stage_records(rating_rows).join(F.broadcast(first_runs), "file_name")
+    stages = wh.write_replacements(STAGE, staged, "run", range(1, len(runs) + 1, attempts))
+    stage = wh.spark.read.schema(STAGE_SCHEMA).parquet(*stages.values())
+    unknown = materialize(R.new_records(identified(stage), wh.read(CORE)), "new-records")
+    typed = materialize(typed_from_stage(unknown), "new-ratings")
+    fresh = materialize(RR.new_in_each_run(typed.join(runs_of, "file_name")).hint("rebalance", F.col("run")), "new-by-run")
+    valid = R.valid_ratings(fresh)
+    maxima = R.yearly_maxima(valid, "run", "load_id")
+    reports = RR.running_reports(_complete_maxima(wh).withColumn("run", F.lit(0)), maxima, len(runs))
+    additions = {CORE: valid, QUARANTINE: R.invalid_ratings(fresh), MAXIMA: maxima}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = {table: pool.submit(wh.write_additions, table, rows) for table, rows in additions.items()}
+        reports = pool.submit(wh.write_replacements, REPORT, reports, "run", range(1, len(runs) + 1)).result()
+    written = {table: folders.result() for table, folders in written.items()}
+    for _, run, load_id in runs:
+        wh.publish(STAGE, stages[run - (run - 1) % attempts])
+        added = {table: folders[load_id] for table, folders in written.items() if load_id in folders}
+        _switch_tables(wh, load_id, added, reports[run])
 
 
 @one_run_at_a_time("ratings")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators import ratings as R
@@ -121,22 +121,46 @@ def reports_by_run(rating_rows: DataFrame, result: Replay, runs: DataFrame | Non
         .withColumn("run", F.lit(0))
     )
     per_run = base.unionByName(appended)
+    running = _running_maxima(per_run, last_run)
+    return running.join(runs, on="run").select(
+        "file_name",
+        "year",
+        F.coalesce(F.col("mc"), F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
+        F.col("rv").alias("max_reviewer_rating"),
+    )
+
+
+def _running_maxima(per_run: DataFrame, last_run: Column) -> DataFrame:
+    """The highest ``mc`` and ``rv`` per year up to each run from 1 to ``last_run``, from those of single runs."""
     first_run = per_run.groupBy("year").agg(F.min("run").alias("first_run"))
     grid = first_run.select(
         "year", F.explode(F.sequence(F.greatest(F.col("first_run"), F.lit(1)), last_run)).alias("run")
     )
     upto = Window.partitionBy("year").orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
+    return (
         grid.join(per_run, on=["year", "run"], how="full_outer")
         .withColumns({"mc": F.max("mc").over(upto), "rv": F.max("rv").over(upto)})
         .where(F.col("run") > F.lit(0))
     )
-    return running.join(runs, on="run").select(
-        "file_name",
-        "year",
-        F.coalesce(F.col("mc"), F.lit(0).cast("bigint")).alias("max_metacritic_rating"),
-        F.col("rv").alias("max_reviewer_rating"),
-    )
+
+
+def new_in_each_run(typed: DataFrame) -> DataFrame:
+    """The records that are new when their ``run`` starts, of typed records that core lacks before the first run.
+
+    An id enters core in the first run that has a valid record of it. Records without id are always new.
+    """
+    valid = typed.where(F.col("bad_column").isNull() & F.col("id").isNotNull())
+    entered = valid.groupBy("id").agg(F.min("run").alias("entered"))
+    joined = join_on_nullable_key(typed, entered, "id", "left_outer", [F.col("file_name"), F.col("row_no")])
+    return joined.where(F.col("entered").isNull() | (F.col("entered") >= F.col("run"))).drop("entered")
+
+
+def running_reports(before: DataFrame, maxima: DataFrame, last_run: int) -> DataFrame:
+    """The yearly report after each ``run``, from the yearly maxima of core ``before`` (run 0) and of each run's new rows."""
+    per_run = R.yearly_maxima(before.unionByName(maxima).where(F.col("year") != F.lit(0)), "run")
+    per_run = per_run.withColumnsRenamed({"metacritic_rating": "mc", "reviewer_rating": "rv"})
+    running = _running_maxima(per_run, F.lit(last_run))
+    return R.yearly_max_ratings(running.withColumnsRenamed({"mc": "metacritic_rating", "rv": "reviewer_rating"}), "run")
 
 
 def delivery_stats(result: Replay) -> DataFrame:

@@ -247,3 +247,55 @@ def test_a_run_types_only_records_that_core_lacks(spark, scratch, monkeypatch):
     assert typed == [3]
     assert sorted((row.id or 0, row.year) for row in core_rows(wh)) == [(0, 2004), (1, 2001), (2, 2002), (3, 2003)]
     assert [(row.id_text, row.bad_column) for row in wh.read(P.QUARANTINE).collect()] == [("x", "id")]
+
+
+def test_catching_up_reads_core_once_and_passes_through_every_run(spark, scratch, monkeypatch):
+    # Made-up exports: an id that turns valid later, a repeated one, records without id, an export without new records.
+    rows = export("b.csv", 1, [{"id": "7", "year": "bad"}, {"id": "1", "year": "2001", "metacritic_rating": "50"}, {"id": None, "year": "0"}])
+    rows += export("a.csv", 2, [{"id": "7", "year": "2003"}, {"id": "7.0", "year": "2004"}, {"id": "1", "year": "2009"}])
+    rows += export("c.csv", 3, [{"id": "7", "year": "2010"}])
+    rows = spark.createDataFrame(rows, ROWS_SCHEMA)
+    one_by_one = warehouse(spark, scratch)
+    expected = sequential(one_by_one, rows)
+    wh = warehouse(spark, scratch)
+    reads, reports, new_records, publish = [], [], R.new_records, wh.publish
+
+    def reading(*args):
+        reads.append(args)
+        return new_records(*args)
+
+    def publishing(table, folder):
+        publish(table, folder)
+        if table == P.REPORT:
+            (name,) = {r.file_name for r in wh.read(P.STAGE).select("file_name").collect()}
+            reports.extend((name, *r) for r in wh.read(P.REPORT).collect())
+
+    monkeypatch.setattr(R, "new_records", reading)
+    monkeypatch.setattr(wh, "publish", publishing)
+    P.run_each_export(wh, rows)
+    assert len(reads) == 1
+    assert multiset(reports) == multiset(expected)
+    assert [r[0] for r in reports] == [r[0] for r in expected]
+    assert multiset(core_rows(wh)) == multiset(core_rows(one_by_one))
+    quarantine = ["file_name", "row_no", "id_text", "bad_column"]
+    assert multiset(wh.read(P.QUARANTINE).select(quarantine).collect()) == multiset(one_by_one.read(P.QUARANTINE).select(quarantine).collect())
+
+
+def test_a_run_that_fails_while_catching_up_keeps_those_before_it(spark, scratch, monkeypatch):
+    rows = export("e1.csv", 1, [{"id": "1", "year": "2001"}]) + export("e2.csv", 2, [{"id": "2", "year": "2002"}])
+    wh = warehouse(spark, scratch)
+    publish, published = wh.publish, []
+
+    def failing(table, folder):
+        published.append(table)
+        if published.count(P.REPORT) == 2:
+            raise OSError("storage unavailable")
+        publish(table, folder)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "publish", failing)
+        with pytest.raises(OSError):
+            P.run_each_export(wh, spark.createDataFrame(rows, ROWS_SCHEMA))
+    assert [r.year for r in core_rows(wh)] == [r.year for r in wh.read(P.REPORT).collect()] == [2001]
+    P.run_each_export(wh, spark.createDataFrame(rows, ROWS_SCHEMA))
+    assert sorted(r.year for r in core_rows(wh)) == sorted(r.year for r in wh.read(P.REPORT).collect()) == [2001, 2002]

@@ -1,6 +1,7 @@
 """Leases of running jobs, and what becomes of replaced and small files."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,30 @@ def test_large_tables_are_compacted_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert 1 < len(wh.read("stage.log").inputFiles()) < 8
     assert wh.read("stage.log").distinct().count() == 400_000
+
+
+def partitioned(spark, scratch):
+    wh = Warehouse.fresh(spark, scratch)
+    wh.create_if_absent("stage.t", layout("x string, load_id string"), partition_by=["load_id"])
+    return wh
+
+
+def test_adding_a_partition_gathers_no_rows_in_memory(spark, scratch, monkeypatch):
+    # With more than 200 partitions, each task of a shuffle holds its rows to sort them.
+    wh, plans, frame = partitioned(spark, scratch), [], type(spark.range(0))
+    hint = frame.hint
+
+    def hinting(*args):
+        rows = hint(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(frame, "hint", hinting)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        wh.append("stage.t", spark.range(5).selectExpr("string(id) x", "concat('load ', id % 2) load_id"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.findall(r"hashpartitioning\(load_id#\d+, (\d+)\)", plans[0]) == ["200"]
+    assert wh.read("stage.t").count() == 5

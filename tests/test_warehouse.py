@@ -3,6 +3,7 @@
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,13 @@ def test_adding_a_partition_gathers_no_rows_in_memory(spark, scratch, monkeypatc
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert re.findall(r"hashpartitioning\(load_id#\d+, (\d+)\)", plans[0]) == ["200"]
     assert wh.read("stage.t").count() == 5
+
+
+def test_tasks_can_share_a_large_file(spark, scratch):
+    wh = partitioned(spark, scratch)
+    # Text that hardly compresses.
+    digests = F.transform(F.sequence(F.lit(1), F.lit(160)), lambda i: F.sha2(F.concat("id", F.lit("-"), i), 256))
+    texts = spark.range(0, 4000, 1, 1).select(F.array_join(digests, "").alias("x"))
+    wh.append("stage.t", texts.withColumn("load_id", F.lit("one")))
+    (file,) = [path.removeprefix("file://") for path in wh.read("stage.t").inputFiles()]
+    assert pq.ParquetFile(file).metadata.num_row_groups > 1
